@@ -1,0 +1,219 @@
+"""Distances from every point to a small reference set of its group.
+
+Reference sets (centers, samples, anchors) have a size bounded by a parameter
+(k or the anchor budget) per group. They are collected once and shipped inside
+the task closure, like a broadcast; the points are never shuffled. Each Arrow
+batch is reduced by a NumPy kernel and only partial results leave the task.
+When a reference set is larger than ``ref_bytes`` it is split into chunks,
+each run as its own pass, and the exact partial results are merged by Spark.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.kernels import group_codes, matrix_of, sqdist
+from .pairs import _arrow_type
+
+REF_BYTES = 64 << 20   # largest reference payload shipped with one pass
+ROW_CHUNK_CELLS = 1 << 22  # rows x references handled at once inside a kernel
+
+MODES = ("nearest", "farthest", "reach", "spread")
+
+
+def collect_refs(refs: DataFrame, group_cols: list[str]) -> dict:
+    """{group tuple: (ids sorted ascending, matrix)} from a small (group..., id, v) DataFrame."""
+    out: dict = {}
+    for r in refs.select(*group_cols, "id", "v").collect():
+        out.setdefault(tuple(r[c] for c in group_cols), []).append((int(r["id"]), r["v"]))
+    return {k: _pack(v) for k, v in out.items()}
+
+
+def _pack(items):
+    items = sorted(items, key=lambda t: t[0])
+    ids = np.array([i for i, _ in items], dtype=np.int64)
+    mat = np.array([list(v) for _, v in items], dtype=np.float64)
+    return ids, mat
+
+
+def _chunks(payload: dict, limit: int):
+    """Split a payload into pieces of at most ``limit`` bytes of coordinates."""
+    piece: dict = {}
+    size = 0
+    for key, (ids, mat) in payload.items():
+        row_bytes = max(1, mat.shape[1] * 8) if mat.ndim == 2 else 8
+        per = max(1, limit // row_bytes)
+        for s in range(0, len(ids), per):
+            part = (ids[s:s + per], mat[s:s + per])
+            nbytes = part[1].nbytes
+            if piece and size + nbytes > limit:
+                yield piece
+                piece, size = {}, 0
+            piece.setdefault(key, []).append(part)
+            size += nbytes
+    if piece:
+        yield piece
+
+
+def _out_schema(points: DataFrame, group_cols: list[str], mode: str) -> T.StructType:
+    g = [points.schema[c] for c in group_cols]
+    extra = {
+        "nearest": [T.StructField("id", T.LongType()), T.StructField("ref_id", T.LongType()),
+                    T.StructField("d2", T.DoubleType())],
+        "farthest": [T.StructField("id", T.LongType()), T.StructField("d2", T.DoubleType()),
+                     T.StructField("v", T.ArrayType(T.DoubleType()))],
+        "reach": [T.StructField("d2", T.DoubleType())],
+        "spread": [T.StructField("dist_sum", T.DoubleType()), T.StructField("n_pairs", T.LongType())],
+    }[mode]
+    return T.StructType(g + extra)
+
+
+def _kernel(mode: str, group_cols: list[str], payload: dict, exclude: dict,
+            schema: T.StructType):
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            codes, uniques = group_codes(batch, group_cols)
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            v = batch.column("v")
+            out = {f.name: [] for f in schema.fields}
+            for code, key in enumerate(uniques):
+                pieces = payload.get(key)
+                rows = np.nonzero(codes == code)[0]
+                if pieces is None:
+                    if mode == "nearest":
+                        for c, val in zip(group_cols, key):
+                            out[c].extend([val] * len(rows))
+                        out["id"].extend(ids[rows].tolist())
+                        out["ref_id"].extend([None] * len(rows))
+                        out["d2"].extend([None] * len(rows))
+                    continue
+                ref_ids = np.concatenate([p[0] for p in pieces])
+                ref_mat = np.concatenate([p[1] for p in pieces])
+                order = np.argsort(ref_ids, kind="stable")
+                ref_ids, ref_mat = ref_ids[order], ref_mat[order]
+                taken = exclude.get(key, ref_ids)
+                x_all = matrix_of(v, rows)
+                step = max(1, ROW_CHUNK_CELLS // max(1, len(ref_ids)))
+                best = None  # farthest: (d2, id, row); reach: d2; spread: (sum, count)
+                acc_sum, acc_cnt = 0.0, 0
+                for s in range(0, len(rows), step):
+                    sl = slice(s, s + step)
+                    x = x_all[sl]
+                    pid = ids[rows[sl]]
+                    d2 = sqdist(x, ref_mat)
+                    if mode == "nearest":
+                        j = np.argmin(d2, axis=1)
+                        for c, val in zip(group_cols, key):
+                            out[c].extend([val] * len(pid))
+                        out["id"].extend(pid.tolist())
+                        out["ref_id"].extend(ref_ids[j].tolist())
+                        out["d2"].extend(d2[np.arange(len(pid)), j].tolist())
+                    elif mode == "farthest":
+                        m = d2.min(axis=1)
+                        free = ~np.isin(pid, taken)
+                        if not free.any():
+                            continue
+                        m_free, id_free = m[free], pid[free]
+                        top = m_free.max()
+                        tied = np.nonzero(m_free == top)[0]
+                        t = tied[np.argmin(id_free[tied])]
+                        cand = (float(top), int(id_free[t]), int(np.nonzero(free)[0][t]) + s)
+                        if best is None or (cand[0], -cand[1]) > (best[0], -best[1]):
+                            best = cand
+                    elif mode == "reach":
+                        free = ~np.isin(pid, taken)
+                        if free.any():
+                            top = float(d2[free].max())
+                            best = top if best is None else max(best, top)
+                    else:
+                        other = pid[:, None] != ref_ids[None, :]
+                        acc_sum += float(np.sqrt(d2[other]).sum())
+                        acc_cnt += int(other.sum())
+                if mode == "nearest":
+                    continue
+                if mode == "spread":
+                    if acc_cnt == 0:
+                        continue
+                    vals = {"dist_sum": acc_sum, "n_pairs": acc_cnt}
+                elif best is None:
+                    continue
+                elif mode == "farthest":
+                    vals = {"id": best[1], "d2": best[0], "v": x_all[best[2]].tolist()}
+                else:
+                    vals = {"d2": best}
+                for c, val in zip(group_cols, key):
+                    out[c].append(val)
+                for name, val in vals.items():
+                    out[name].append(val)
+            if out[schema.fields[-1].name]:
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return run
+
+
+def against_refs(points: DataFrame, payload: dict, group_cols: list[str], mode: str,
+                 ref_bytes: int = REF_BYTES) -> DataFrame:
+    """Run one reference kernel over ``points`` (group..., id, v) and merge partials.
+
+    nearest: per point (group..., id, ref_id, d2), the closest reference, ties to
+    the smallest reference id. farthest: per group the point outside the
+    references whose closest reference is farthest, ties to the smallest id
+    (group..., id, d2, v). reach: per group the largest distance from a point
+    outside the references to a reference (group..., d2). spread: per group the
+    sum and count of distances over (point, reference) pairs of distinct ids.
+    """
+    if mode not in MODES:
+        raise ValueError(f"unknown mode {mode!r}")
+    src = points.select(*group_cols, "id", "v")
+    chunks = list(_chunks(payload, ref_bytes)) or [{}]
+    exclude = {k: ids for k, (ids, _) in payload.items()}
+    if len(chunks) > 1 and mode == "farthest":
+        return _farthest_chunked(points, payload, group_cols, ref_bytes)
+    schema = _out_schema(points, group_cols, mode)
+    parts = [src.mapInArrow(_kernel(mode, group_cols, chunk, exclude, schema), schema)
+             for chunk in chunks]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    if mode == "nearest":
+        if len(chunks) == 1:
+            return union
+        best = F.min(F.struct("d2", "ref_id")).alias("b")
+        return union.groupBy(*group_cols, "id").agg(best).select(
+            *group_cols, "id", F.col("b.ref_id").alias("ref_id"), F.col("b.d2").alias("d2"))
+    if mode == "farthest":
+        best = F.min(F.struct((-F.col("d2")).alias("neg"), "id", "v")).alias("b")
+        return union.groupBy(*group_cols).agg(best).select(
+            *group_cols, F.col("b.id").alias("id"), (-F.col("b.neg")).alias("d2"),
+            F.col("b.v").alias("v"))
+    if mode == "reach":
+        return union.groupBy(*group_cols).agg(F.max("d2").alias("d2"))
+    return union.groupBy(*group_cols).agg(F.sum("dist_sum").alias("dist_sum"),
+                                          F.sum("n_pairs").cast("long").alias("n_pairs"))
+
+
+def _farthest_chunked(points: DataFrame, payload: dict, group_cols: list[str],
+                      ref_bytes: int) -> DataFrame:
+    """The farthest point from a reference set too large for one pass.
+
+    Each point's closest reference is merged over the chunks first (an exact
+    per-point minimum), then the farthest unchosen point of each group is taken.
+    """
+    spark = points.sparkSession
+    near = against_refs(points, payload, group_cols, "nearest", ref_bytes)
+    taken = spark.createDataFrame(
+        [k + (int(i),) for k, (ids, _) in payload.items() for i in ids],
+        T.StructType([points.schema[c] for c in group_cols] + [T.StructField("id", T.LongType())]))
+    free = near.join(taken, group_cols + ["id"], "left_anti")
+    best = F.min(F.struct((-F.col("d2")).alias("neg"), "id")).alias("b")
+    win = free.groupBy(*group_cols).agg(best).select(
+        *group_cols, F.col("b.id").alias("id"), (-F.col("b.neg")).alias("d2"))
+    return win.join(points.select(*group_cols, "id", "v"), group_cols + ["id"])
