@@ -14,9 +14,11 @@ import pyarrow as pa
 def sqdist(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Matrix of squared distances between the rows of x (n, d) and y (m, d)."""
     out = np.zeros((x.shape[0], y.shape[0]), dtype=np.float64)
+    tmp = np.empty_like(out)
     for j in range(x.shape[1]):
-        diff = x[:, j, None] - y[None, :, j]
-        out += diff * diff
+        np.subtract(x[:, j, None], y[None, :, j], out=tmp)
+        np.multiply(tmp, tmp, out=tmp)
+        out += tmp
     return out
 
 
@@ -72,14 +74,19 @@ def best_far(d2: np.ndarray, ids: np.ndarray):
     return int(tied[np.argmin(ids[tied])])
 
 
-def top_partners(d2: np.ndarray, ids_b: np.ndarray, m: int):
-    """Per row of d2, the m columns ranked by (d2 desc, id asc); -inf marks no pair."""
-    n_b = d2.shape[1]
-    m = min(m, n_b)
-    if m <= 0 or d2.shape[0] == 0:
-        return np.zeros((d2.shape[0], 0), dtype=np.int64)
-    order_ids = np.argsort(ids_b, kind="stable")
-    d2s = d2[:, order_ids]
-    # lexsort by (-d2, position in id order): a stable argsort of -d2 keeps id order.
-    idx = np.argsort(-d2s, axis=1, kind="stable")[:, :m]
-    return order_ids[idx]
+def top_columns(d2: np.ndarray, m: int) -> np.ndarray:
+    """Mask of the m best columns per row by (value desc, column asc); -inf never counts.
+
+    Columns must be in ascending id order, so ties at the cut go to smaller ids.
+    """
+    n_rows, n_cols = d2.shape
+    if m <= 0 or n_rows == 0 or n_cols == 0:
+        return np.zeros(d2.shape, dtype=bool)
+    if m >= n_cols:
+        return np.isfinite(d2)
+    cut = -np.partition(-d2, m - 1, axis=1)[:, m - 1]
+    above = d2 > cut[:, None]
+    at = d2 == cut[:, None]
+    room = m - above.sum(axis=1)
+    keep = above | (at & (np.cumsum(at, axis=1) <= room[:, None]))
+    return keep & np.isfinite(d2)

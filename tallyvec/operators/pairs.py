@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.kernels import matrix_of, sqdist
+from ..functions.kernels import matrix_of, sqdist, top_columns
 
 DEFAULT_BLOCK = 2048
 
@@ -28,12 +28,22 @@ def group_sizes(points: DataFrame, group_cols: list[str]) -> list:
     return points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()
 
 
+def block_count(n: int, block_size: int, spread: int, min_block: int = 256) -> int:
+    """Blocks for n points: at most block_size points each, and about ``spread`` blocks
+    (so spread * (spread + 1) / 2 block pairs keep every core busy) while blocks
+    stay above min_block points."""
+    need = math.ceil(n / block_size)
+    wide = min(spread, max(1, n // min_block))
+    return max(1, need, wide)
+
+
 def _blocked(points: DataFrame, group_cols: list[str], block_size: int, sizes=None):
     spark = points.sparkSession
     sizes = sizes if sizes is not None else group_sizes(points, group_cols)
     schema = T.StructType([points.schema[c] for c in group_cols]
                           + [T.StructField("_nb", T.IntegerType(), False)])
-    rows = [tuple(r[c] for c in group_cols) + (max(1, math.ceil(r["n"] / block_size)),)
+    spread = max(1, math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism)))
+    rows = [tuple(r[c] for c in group_cols) + (block_count(r["n"], block_size, spread),)
             for r in sizes]
     n_blocks = spark.createDataFrame(rows, schema)
     blk = F.pmod(F.xxhash64(F.col("id")), F.col("_nb")).cast("int")
@@ -140,14 +150,8 @@ def far_partners(points: DataFrame, group_cols: list[str], m: int,
 
     def best_of(d2, ids_rows, ids_cols):
         d2 = np.where(ids_cols[None, :] > ids_rows[:, None], d2, -np.inf)
-        k = min(m, d2.shape[1])
-        if k == 0:
-            return [], [], []
-        order = np.argsort(-d2, axis=1, kind="stable")[:, :k]
-        top = np.take_along_axis(d2, order, axis=1)
-        keep = np.isfinite(top)
-        rows = np.repeat(np.arange(d2.shape[0]), k).reshape(d2.shape[0], k)
-        return ids_rows[rows[keep]], ids_cols[order[keep]], top[keep]
+        r, c = np.nonzero(top_columns(d2, m))
+        return ids_rows[r], ids_cols[c], d2[r, c]
 
     def kernel(table: pa.Table) -> pa.Table:
         (ia, xa), (ib, xb), same = _sides(table)

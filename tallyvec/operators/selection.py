@@ -195,18 +195,7 @@ def matching(points: DataFrame, group_cols: list[str], k: int,
             big_sizes = [r for r in sizes if tuple(r[c] for c in group_cols) in set(big)]
             cands = Materialized(far_partners(big_pts, group_cols, k - 1, block_size, big_sizes))
             try:
-                for _ in range(k // 2):
-                    taken = _taken_df(spark, pts, group_cols, {key: picks[key] for key in big})
-                    live = cands.df
-                    if taken is not None:
-                        live = (live.join(F.broadcast(taken.withColumnRenamed("id", "a")),
-                                          group_cols + ["a"], "left_anti")
-                                .join(F.broadcast(taken.withColumnRenamed("id", "b")),
-                                      group_cols + ["b"], "left_anti"))
-                    best = F.min(F.struct((-F.col("d2")).alias("neg"), "a", "b")).alias("w")
-                    for r in live.groupBy(*group_cols).agg(best).collect():
-                        key = tuple(r[c] for c in group_cols)
-                        picks[key].extend([int(r["w"]["a"]), int(r["w"]["b"])])
+                _greedy_pairs(spark, pts, cands.df, group_cols, picks, big, k // 2)
             finally:
                 cands.release()
         if big and k % 2 == 1:
@@ -221,6 +210,49 @@ def matching(points: DataFrame, group_cols: list[str], k: int,
         held.release()
 
 
+def _greedy_pairs(spark, pts: DataFrame, cands: DataFrame, group_cols: list[str], picks: dict,
+                  groups: list, pairs_wanted: int, fetch: int | None = None) -> None:
+    """Accept pairs in global (d2 desc, a, b) order while both ends are free.
+
+    Each pass fetches the top ``fetch`` live candidates of every unfinished
+    group (a window with a group limit, so at most that many rows per group
+    leave the tasks) and scans them in order. The scan is exact: a skipped pair
+    touches a point already taken. A pass that runs out of candidates accepts at
+    least one pair, so the loop ends after at most ``pairs_wanted`` passes.
+    """
+    fetch = fetch or max(64, 16 * pairs_wanted)
+    need = {key: pairs_wanted for key in groups}
+    while any(v > 0 for v in need.values()):
+        todo = [key for key, v in need.items() if v > 0]
+        live = _only_groups(cands, group_cols, todo)
+        taken = _taken_df(spark, pts, group_cols, {key: picks[key] for key in todo})
+        if taken is not None:
+            live = (live.join(F.broadcast(taken.withColumnRenamed("id", "a")),
+                              group_cols + ["a"], "left_anti")
+                    .join(F.broadcast(taken.withColumnRenamed("id", "b")),
+                          group_cols + ["b"], "left_anti"))
+        w = Window.partitionBy(*group_cols).orderBy(F.col("d2").desc(), "a", "b")
+        top = (live.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= fetch)
+               .select(*group_cols, "a", "b", "d2", "_r").collect())
+        rows: dict = {}
+        for r in top:
+            rows.setdefault(tuple(r[c] for c in group_cols), []).append(r)
+        for key in todo:
+            got = sorted(rows.get(key, []), key=lambda r: r["_r"])
+            if not got:
+                raise RuntimeError(f"no candidate pair left for group {key}")
+            used = set(picks[key])
+            for r in got:
+                if need[key] == 0:
+                    break
+                a, b = int(r["a"]), int(r["b"])
+                if a in used or b in used:
+                    continue
+                picks[key].extend([a, b])
+                used.update((a, b))
+                need[key] -= 1
+
+
 def _taken_df(spark, points: DataFrame, group_cols: list[str], picks: dict):
     rows = [key + (int(i),) for key, ids in picks.items() for i in ids]
     if not rows:

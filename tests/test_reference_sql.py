@@ -1,0 +1,57 @@
+"""Every query with reference SQL equals that SQL, on sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyvec.plans import documents, points, records, shared
+
+from .helpers import duck_for, duck_rows, spark_rows
+
+CASES = [
+    (records, "class_count"), (records, "bucket_records"), (records, "class_count_sorted"),
+    (records, "top_class"), (records, "most_frequent_classes"), (records, "max_class_frequency"),
+    (records, "partition_sizes"), (records, "max_partition_size"), (records, "record_stats"),
+    (records, "class_count_report"), (records, "class_count_by_batch"),
+    (records, "load_label_records"), (records, "label_line_rejects"),
+    (documents, "load_documents"), (documents, "document_stats"),
+    (documents, "tokenize_documents"), (documents, "tokenize_reference_mode"),
+    (documents, "doc_term_counts"), (documents, "word_count"), (documents, "distinct_words"),
+    (documents, "avg_word_length"), (documents, "top_words"), (documents, "word_count_report"),
+    (points, "load_points"), (points, "point_line_rejects"), (points, "point_vector_rejects"),
+    (points, "assign_parts"), (points, "sample_points"), (points, "diameter_exact"),
+    (points, "diameter_sampled"), (points, "farthest_pair"), (points, "nearest_center_distance"),
+    (points, "avg_pairwise_distance"), (points, "embedding_pair_stats"),
+    (shared, "event_type_counts"), (shared, "event_top_type"),
+    (shared, "event_most_frequent_types"), (shared, "event_partition_sizes"),
+    (shared, "order_priority_most_frequent"), (shared, "document_word_count"),
+    (shared, "document_word_stats"),
+]
+
+SAME_AS = [
+    (records, "class_count_bucketed", "CLASS_COUNT_SQL"),
+    (records, "class_count_partitioned", "CLASS_COUNT_SQL"),
+    (documents, "word_count_salted", "WORD_COUNT_SQL"),
+    (documents, "word_count_partitioned", "WORD_COUNT_SQL"),
+]
+
+
+def _check(spark, folder, module, name, sql):
+    con = duck_for(folder)
+    want = con.execute(sql).df()
+    got = getattr(module, name)(spark, folder)
+    assert set(want.columns) == set(got.columns), (name, want.columns, got.columns)
+    cols = list(want.columns)
+    assert spark_rows(got, cols) == duck_rows(con, sql, cols), name
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, which, module, name):
+    folder = request.getfixturevalue(which)
+    _check(spark, folder, module, name, getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("module,name,sql", SAME_AS, ids=[c[1] for c in SAME_AS])
+def test_strategies_match_direct_sql(spark, sf001, module, name, sql):
+    _check(spark, sf001, module, name, getattr(module, sql))
