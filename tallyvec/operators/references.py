@@ -88,7 +88,7 @@ def _kernel(mode: str, group_cols: list[str], payload: dict, exclude: dict,
                 pieces = payload.get(key)
                 rows = np.nonzero(codes == code)[0]
                 if pieces is None:
-                    if mode == "nearest":
+                    if mode == "nearest" and key not in exclude:
                         for c, val in zip(group_cols, key):
                             out[c].extend([val] * len(rows))
                         out["id"].extend(ids[rows].tolist())
