@@ -73,7 +73,7 @@ def words_of(text: str | Column) -> Column:
 
 def rstrip_spaces(text: str | Column) -> Column:
     """The text without trailing U+0020 characters (no other white space)."""
-    return F.regexp_replace(col(text), " +\\z", "")
+    return F.rtrim(col(text), F.lit(" "))
 
 
 def java_space_split(text: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions.columns import DEFAULT_SEED, seeded_hash
 from ..session import Materialized
 from .counting import check_positive
-from .pairs import DEFAULT_BLOCK, far_partners, group_sizes
+from .pairs import DEFAULT_BLOCK, _arrow_type, far_partners, group_sizes
 from .references import against_refs, collect_refs
 
 
@@ -50,9 +50,12 @@ def require_more_than(sizes, group_cols: list[str], k: int) -> None:
         raise ValueError(f"k = {k} is not below the number of points of groups {small}")
 
 
+LOCAL_GROUP_POINTS = 50_000  # groups up to this size are traversed inside one task
+
+
 def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int = DEFAULT_SEED,
                    first_ids: dict | None = None, strict: bool = True,
-                   with_vectors: bool = False):
+                   with_vectors: bool = False, local_limit: int = LOCAL_GROUP_POINTS):
     """Farthest-first traversal in every group: {group: [id, ...]} in order of choice.
 
     The first center is the point of smallest h(id) (or ``first_ids[group]``);
@@ -60,8 +63,10 @@ def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int =
     ties to the smallest id. Each of the k - 1 rounds is one distributed pass:
     every task measures its points against the chosen centers (k per group at
     most, shipped with the task) and only each group's best candidate leaves the
-    task. With ``strict``, a group with at most k points is an error; otherwise
-    such a group contributes all of its points.
+    task. A group whose counted size is at most ``local_limit`` points is
+    instead traversed inside one task with the same arithmetic and tie rules,
+    which saves k - 1 jobs. With ``strict``, a group with at most k points is an
+    error; otherwise such a group contributes all of its points.
     """
     k = check_positive("k", k)
     spark = points.sparkSession
@@ -95,8 +100,12 @@ def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int =
                     key = tuple(r[c] for c in group_cols)
                     chosen[key] = [int(r["id"])]
                     vectors[key] = [list(r["v"])]
+        small = [key for key in chosen if sizes[key] <= local_limit]
+        if small and k > 1:
+            _traverse_in_task(pts, group_cols, small, k, chosen, vectors)
         for _ in range(k - 1):
-            active = [key for key in chosen if len(chosen[key]) < min(k, sizes[key])]
+            active = [key for key in chosen
+                      if key not in small and len(chosen[key]) < min(k, sizes[key])]
             if not active:
                 break
             payload = {key: _packed(chosen[key], vectors[key]) for key in active}
@@ -112,6 +121,52 @@ def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int =
         held.release()
 
 
+def _traverse_in_task(pts: DataFrame, group_cols: list[str], groups: list, k: int,
+                      chosen: dict, vectors: dict) -> None:
+    """Finish the traversal of each (size-checked, small) group in one applyInArrow task."""
+    import numpy as np
+    import pyarrow as pa
+
+    from ..functions.kernels import matrix_of, sqdist
+
+    starts = {key: ids[0] for key, ids in chosen.items() if key in set(groups)}
+    schema = T.StructType([pts.schema[c] for c in group_cols] + [
+        T.StructField("rank", T.IntegerType()), T.StructField("id", T.LongType()),
+        T.StructField("v", T.ArrayType(T.DoubleType()))])
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+
+    def kernel(table: pa.Table) -> pa.Table:
+        key = tuple(table.column(c)[0].as_py() for c in group_cols)
+        ids = table.column("id").to_numpy()
+        x = matrix_of(table.column("v"))
+        taken = np.zeros(len(ids), dtype=bool)
+        pick = int(np.nonzero(ids == starts[key])[0][0])
+        order = [pick]
+        taken[pick] = True
+        near = sqdist(x, x[pick:pick + 1])[:, 0]
+        while len(order) < min(k, len(ids)):
+            cand = np.where(taken, -np.inf, near)
+            top = cand.max()
+            tied = np.nonzero(cand == top)[0]
+            pick = int(tied[np.argmin(ids[tied])])
+            order.append(pick)
+            taken[pick] = True
+            near = np.minimum(near, sqdist(x, x[pick:pick + 1])[:, 0])
+        out = {c: [key[i]] * len(order) for i, c in enumerate(group_cols)}
+        out.update(rank=list(range(1, len(order) + 1)), id=[int(ids[i]) for i in order],
+                   v=[x[i].tolist() for i in order])
+        return pa.table(out, schema=arrow_schema)
+
+    rows = (_only_groups(pts, group_cols, groups).groupBy(*group_cols)
+            .applyInArrow(kernel, schema).collect())
+    for key in groups:
+        chosen[key], vectors[key] = [], []
+    for r in sorted(rows, key=lambda r: r["rank"]):
+        key = tuple(r[c] for c in group_cols)
+        chosen[key].append(int(r["id"]))
+        vectors[key].append(list(r["v"]))
+
+
 def _packed(ids, vecs):
     import numpy as np
     order = np.argsort(np.array(ids, dtype=np.int64), kind="stable")

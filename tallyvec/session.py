@@ -44,14 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 class Materialized:
     """A DataFrame computed once and kept for repeated passes.
 
-    With a checkpoint folder the data is written there (it survives executor
-    loss without recomputation and the plan above it is cut); otherwise it is
-    cached in memory and on disk.
+    By default it is cached in memory and on disk: the iterative operators re-read
+    the same base data on every pass, so their lineage stays short and a lost
+    block is recomputed from it. With ``reliable=True`` and a checkpoint folder
+    the data is written there instead, which survives executor loss without
+    recomputation and cuts the plan above it.
     """
 
-    def __init__(self, df: DataFrame):
+    def __init__(self, df: DataFrame, reliable: bool = False):
         spark = df.sparkSession
-        if checkpoint_dir(spark) and spark.sparkContext.getCheckpointDir():
+        if reliable and spark.sparkContext.getCheckpointDir():
             self._cached = None
             self.df = df.checkpoint(eager=True)
         else:

@@ -22,35 +22,38 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key where rows sharing the key are full copies."""
-    return df.dropDuplicates([key])
+    """Keep one row per key, for tables whose rows sharing a key are full copies.
 
+    A plain ``distinct`` is used: with copies being whole-row equal it keeps one
+    row per key, and unlike ``dropDuplicates`` (a sort-based aggregate of
+    ``first`` values) it runs as a hash aggregate, combined inside each task
+    before the shuffle.
+    """
+    del key
+    return df.distinct()
 
-# ---------------------------------------------------------------- records
-
-def _parse_record_line(line: Column):
-    fields = java_space_split(line)
-    n_fields = F.coalesce(F.size(fields), F.lit(0))
-    first = F.get(fields, 0)
-    record_id = F.when(first.rlike(RECORD_ID_PATTERN), first.try_cast("long"))
-    reason = (F.when(line.isNull(), F.lit("null"))
-              .when(n_fields < 2, F.lit("missing_class"))
-              .when(record_id.isNull(), F.lit("bad_id")))
-    return record_id, F.get(fields, 1), reason
 
+# ---------------------------------------------------------------- records
 
 def parse_record_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add record_id, label and reason (null when the line is a valid record).
 
     A line is split at every single space with trailing empty fields dropped; it
     needs two fields and a signed 64-bit decimal id first. The label is the
-    second field exactly as written, and may be empty.
+    second field exactly as written, and may be empty. The split is computed
+    once per row and every check reads it.
     """
-    record_id, label, reason = _parse_record_line(F.col(line))
-    return (df.withColumn("_reason", reason)
-            .withColumn("record_id", F.when(F.col("_reason").isNull(), record_id))
-            .withColumn("label", F.when(F.col("_reason").isNull(), label))
-            .withColumnRenamed("_reason", "reason"))
+    fields = df.withColumn("_f", java_space_split(F.col(line)))
+    first = F.get(F.col("_f"), 0)
+    checked = fields.withColumn(
+        "_id", F.when(first.rlike(RECORD_ID_PATTERN), first.try_cast("long")))
+    reason = (F.when(F.col(line).isNull(), F.lit("null"))
+              .when(F.coalesce(F.size("_f"), F.lit(0)) < 2, F.lit("missing_class"))
+              .when(F.col("_id").isNull(), F.lit("bad_id")))
+    return (checked.withColumn("reason", reason)
+            .withColumn("record_id", F.when(F.col("reason").isNull(), F.col("_id")))
+            .withColumn("label", F.when(F.col("reason").isNull(), F.get(F.col("_f"), 1)))
+            .drop("_f", "_id"))
 
 
 def parsed_label_lines(label_lines: DataFrame) -> DataFrame:
@@ -108,17 +111,18 @@ def parse_point_lines(df: DataFrame, dims: dict[str, int] | None = None,
     the dataset's dimension.
     """
     dims = dims or POINT_LINE_DIMS
-    fields = comma_fields(F.col(line))
-    cleaned = F.transform(fields, strip_white)
-    numeric = F.forall(cleaned, lambda s: s.rlike(NUMBER_PATTERN))
-    values = F.transform(cleaned, lambda s: s.try_cast("double"))
-    finite = F.forall(values, lambda x: is_finite(x))
+    staged = (df.withColumn("_f", comma_fields(F.col(line)))
+              .withColumn("_c", F.transform("_f", strip_white)))
+    staged = staged.withColumn("_x", F.transform("_c", lambda s: F.when(
+        s.rlike(NUMBER_PATTERN), s.try_cast("double"))))
+    ok_numbers = F.forall("_x", lambda x: is_finite(x))
     dim = dims_column(F.col(dataset), dims)
-    reason = (F.when(F.col(line).isNull() | (F.size(fields) == 0), F.lit("empty"))
-              .when(~numeric | ~finite, F.lit("bad_number"))
-              .when(dim.isNull() | (F.size(fields) != dim), F.lit("wrong_dimension")))
-    return (df.withColumn("reason", reason)
-            .withColumn("v", F.when(F.col("reason").isNull(), values)))
+    reason = (F.when(F.col(line).isNull() | (F.size("_f") == 0), F.lit("empty"))
+              .when(~ok_numbers, F.lit("bad_number"))
+              .when(dim.isNull() | (F.size("_f") != dim), F.lit("wrong_dimension")))
+    return (staged.withColumn("reason", reason)
+            .withColumn("v", F.when(F.col("reason").isNull(), F.col("_x")))
+            .drop("_f", "_c", "_x"))
 
 
 def parsed_point_lines(point_lines: DataFrame, dims: dict[str, int] | None = None) -> DataFrame:

@@ -243,3 +243,22 @@ def test_vector_reasons(spark):
     got = {r["point_id"]: r["reason"] for r in S.checked_point_vectors(df).collect()}
     assert got == {1: "missing", 2: "missing", 3: "bad_value", 4: "bad_value",
                    5: "wrong_dimension", 6: None}
+
+
+def test_in_task_and_distributed_traversals_agree(spark, sf001):
+    pts = PL.vector_points(spark, sf001).withColumn("part", part_of("id", 3))
+    for keys in (G, G + ["part"]):
+        local = Sel.farthest_first(pts, keys, 8, strict=False)
+        spread = Sel.farthest_first(pts, keys, 8, strict=False, local_limit=0)
+        assert local == spread, keys
+
+
+def test_distributed_traversal_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(size=(30, 2)), 1)
+    ids = list(range(100, 130))
+    pts = spark.createDataFrame([("s", ids[i], x[i].tolist()) for i in range(30)],
+                                "dataset string, id long, v array<double>")
+    first = ids[0]
+    got = Sel.farthest_first(pts, G, 6, first_ids={("s",): first}, local_limit=0)
+    assert _ids(got) == _brute_kcenter(x, ids, first, 6)
