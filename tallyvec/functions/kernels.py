@@ -11,14 +11,23 @@ import numpy as np
 import pyarrow as pa
 
 
-def sqdist(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Matrix of squared distances between the rows of x (n, d) and y (m, d)."""
-    out = np.zeros((x.shape[0], y.shape[0]), dtype=np.float64)
-    tmp = np.empty_like(out)
-    for j in range(x.shape[1]):
-        np.subtract(x[:, j, None], y[None, :, j], out=tmp)
-        np.multiply(tmp, tmp, out=tmp)
-        out += tmp
+def sqdist(x: np.ndarray, y: np.ndarray, rows: int = 128) -> np.ndarray:
+    """Matrix of squared distances between the rows of x (n, d) and y (m, d).
+
+    Coordinates are read column by column from transposed copies and the output
+    is filled in bands of ``rows`` rows, so each band stays in cache.
+    """
+    xt = np.ascontiguousarray(x.T, dtype=np.float64)
+    yt = np.ascontiguousarray(y.T, dtype=np.float64)
+    out = np.empty((x.shape[0], y.shape[0]), dtype=np.float64)
+    for start in range(0, x.shape[0], rows):
+        band = out[start:start + rows]
+        band[:] = 0.0
+        tmp = np.empty_like(band)
+        for j in range(x.shape[1]):
+            np.subtract.outer(xt[j, start:start + rows], yt[j], out=tmp)
+            np.multiply(tmp, tmp, out=tmp)
+            band += tmp
     return out
 
 

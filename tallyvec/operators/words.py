@@ -17,6 +17,20 @@ from .counting import check_positive, side_by_side
 WORD_STRATEGIES = ("direct", "salted", "partitioned")
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Hash documents over the cluster when the input has fewer splits than cores.
+
+    Tokenizing is the heavy per-row step. A large table is read in many splits
+    and needs nothing; a small file with one row group would otherwise be
+    tokenized by a single task.
+    """
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores, "doc_id")
+    return docs
+
+
 def tokenize(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
     """(doc_id, pos, word): one row per word occurrence, pos from 0 within the document.
 
@@ -116,3 +130,11 @@ def corpus_stats(docs: DataFrame, counts: DataFrame) -> DataFrame:
     return (side_by_side(n_docs, vocab)
             .select("n_documents", "n_words", "distinct_words", "avg_len",
                     F.floor("avg_len").cast("long").alias("avg_len_floor")))
+
+
+def corpus_term_stats(docs: DataFrame) -> DataFrame:
+    """corpus_stats plus n_doc_terms, all from one per-document term count."""
+    terms = doc_term_counts(docs)
+    counts = terms.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    n_terms = terms.agg(F.count(F.lit(1)).alias("n_doc_terms"))
+    return side_by_side(corpus_stats(docs, counts), n_terms)

@@ -53,7 +53,7 @@ def order_priority_most_frequent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return S.read_table(spark, folder, "documents").select("doc_id", "text")
+    return W.spread_documents(S.read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,11 +63,8 @@ def document_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_word_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, word occurrences, distinct (document, word) pairs, vocabulary, mean length."""
-    docs = _documents(spark, folder)
-    counts = W.word_count(docs)
-    terms = W.doc_term_counts(docs).agg(F.count(F.lit(1)).alias("n_doc_terms"))
-    stats = W.corpus_stats(docs, counts)
-    return C.side_by_side(stats, terms).select(
+    stats = W.corpus_term_stats(_documents(spark, folder))
+    return stats.select(
         "n_documents", "n_words", F.col("n_doc_terms").cast("long").alias("n_doc_terms"),
         "distinct_words", "avg_len", "avg_len_floor")
 

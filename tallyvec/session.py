@@ -44,21 +44,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 class Materialized:
     """A DataFrame computed once and kept for repeated passes.
 
-    By default it is cached in memory and on disk: the iterative operators re-read
+    By default it is cached in memory and on disk, filled by the first action that
+    reads it (``eager`` fills it at once): the iterative operators re-read
     the same base data on every pass, so their lineage stays short and a lost
     block is recomputed from it. With ``reliable=True`` and a checkpoint folder
     the data is written there instead, which survives executor loss without
     recomputation and cuts the plan above it.
     """
 
-    def __init__(self, df: DataFrame, reliable: bool = False):
+    def __init__(self, df: DataFrame, reliable: bool = False, eager: bool = False):
         spark = df.sparkSession
         if reliable and spark.sparkContext.getCheckpointDir():
             self._cached = None
             self.df = df.checkpoint(eager=True)
         else:
             self._cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._cached.count()
+            if eager:
+                self._cached.count()
             self.df = self._cached
 
     def release(self) -> None:
