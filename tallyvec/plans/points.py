@@ -385,9 +385,10 @@ def embedding_diverse_subset(spark: SparkSession, folder: str, k: int = K_DEFAUL
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the raw tables, registered as views by name.
 
-VALID_VECTORS_SQL = """
-WITH pv AS (SELECT point_id, any_value(dataset) AS dataset, any_value(coords) AS coords
-            FROM point_vectors GROUP BY point_id),
+# Validity of array points: one row per point_id with its reason (null when valid).
+_VECTOR_CHECKS = """
+pv AS (SELECT point_id, any_value(dataset) AS dataset, any_value(coords) AS coords
+       FROM point_vectors GROUP BY point_id),
 checked AS (SELECT point_id, dataset, coords,
                    CASE WHEN coords IS NULL OR len(coords) = 0 THEN 'missing'
                         WHEN NOT list_bool_and(list_transform(coords,
@@ -396,8 +397,9 @@ checked AS (SELECT point_id, dataset, coords,
                              CASE dataset WHEN 'ring2' THEN 2 WHEN 'emb32' THEN 32 END
                              THEN 'wrong_dimension' END AS reason
             FROM pv),
-pts AS (SELECT point_id AS id, dataset, coords AS v FROM checked WHERE reason IS NULL)
-"""
+pts AS (SELECT point_id AS id, dataset, coords AS v FROM checked WHERE reason IS NULL)"""
+
+VALID_VECTORS_SQL = "WITH " + _VECTOR_CHECKS.strip() + "\n"
 
 POINT_VECTOR_REJECTS_SQL = VALID_VECTORS_SQL + (
     "SELECT point_id, dataset, reason FROM checked WHERE reason IS NOT NULL")
@@ -444,9 +446,10 @@ NEAREST_CENTER_DISTANCE_SQL = VALID_VECTORS_SQL + _SAMPLE + """
 SELECT p.id AS point_id, p.dataset, min(list_distance(p.v, s.v)) AS dist
 FROM pts p JOIN sample s ON p.dataset = s.dataset GROUP BY p.id, p.dataset"""
 
-VALID_LINES_SQL = """
-WITH pl AS (SELECT point_line_id, any_value(dataset) AS dataset, any_value(line) AS line
-            FROM point_lines GROUP BY point_line_id),
+# Validity of text points: one row per point_line_id with its reason.
+_LINE_CHECKS = """
+pl AS (SELECT point_line_id, any_value(dataset) AS dataset, any_value(line) AS line
+       FROM point_lines GROUP BY point_line_id),
 split AS (SELECT *, CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
                          ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS raw
           FROM pl),
@@ -461,20 +464,23 @@ checked AS (SELECT point_line_id, dataset, line, f,
                              CASE dataset WHEN 'grid2' THEN 2 WHEN 'blobs8' THEN 8
                                           WHEN 'shell16' THEN 16 END THEN 'wrong_dimension'
                    END AS reason
-            FROM fields)
-"""
+            FROM fields),
+pts AS (SELECT point_line_id AS id, dataset, list_transform(f, lambda x: CAST(x AS DOUBLE)) AS v
+        FROM checked WHERE reason IS NULL)"""
+
+VALID_LINES_SQL = "WITH " + _LINE_CHECKS.strip() + "\n"
 
-LOAD_POINTS_SQL = VALID_LINES_SQL + """
-SELECT point_line_id AS point_id, dataset,
-       list_transform(f, lambda x: CAST(x AS DOUBLE)) AS v FROM checked WHERE reason IS NULL"""
+LOAD_POINTS_SQL = VALID_LINES_SQL + "SELECT id AS point_id, dataset, v FROM pts"
 
 POINT_LINE_REJECTS_SQL = VALID_LINES_SQL + (
     "SELECT point_line_id, dataset, line, reason FROM checked WHERE reason IS NOT NULL")
 
-EMBEDDING_PAIR_STATS_SQL = """
-WITH pts AS (SELECT vec_id AS id, embedding::DOUBLE[] AS v FROM embeddings
-             WHERE embedding IS NOT NULL AND len(embedding) = 64
-               AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))),
+_EMBEDDINGS = """
+pts AS (SELECT 'embeddings' AS dataset, vec_id AS id, embedding::DOUBLE[] AS v FROM embeddings
+        WHERE embedding IS NOT NULL AND len(embedding) = 64
+          AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x))))"""
+
+EMBEDDING_PAIR_STATS_SQL = "WITH " + _EMBEDDINGS.strip() + """,
 pairs AS (SELECT a.id AS id_a, b.id AS id_b, list_distance(a.v, b.v) AS d
           FROM pts a JOIN pts b ON a.id < b.id),
 best AS (SELECT id_a, id_b, d FROM pairs ORDER BY d DESC, id_a, id_b LIMIT 1)
@@ -482,3 +488,175 @@ SELECT (SELECT count(*) FROM pts)::BIGINT AS n_points,
        coalesce((SELECT d FROM best), 0.0) AS diameter,
        (SELECT id_a FROM best) AS id_a, (SELECT id_b FROM best) AS id_b,
        (SELECT avg(d) FROM pairs) AS avg_dist"""
+
+
+# The iterative jobs as recursive CTEs. ``groups`` is a relation (g, id, v) of
+# valid points with g the point set (dataset, or dataset and part for coresets).
+# Both generators handle even k.
+
+def _groups_cte(group_expr: str) -> str:
+    return f"""
+groups AS (SELECT {group_expr} AS g, dataset, id, v, h, part FROM (
+             SELECT dataset, id, v, md5('1238164:' || id) AS h,
+                    (('0x' || substr(md5('1238164:part:' || id), 1, 8))::BIGINT % 4)::INTEGER AS part
+             FROM pts))"""
+
+
+def _traversal_ctes(source: str, k: int, name: str, walk: str = "walk") -> str:
+    """Farthest-first traversal of every g in ``source`` (g, id, v, h), as CTE ``name``(g, ids)."""
+    return f"""
+{walk}(g, ids) AS (
+  SELECT g, [arg_min(id, h)] FROM {source} GROUP BY g
+  UNION ALL
+  SELECT g, list_append(ids, first(id ORDER BY d DESC, id))
+  FROM (SELECT w.g, w.ids, p.id, min(list_distance(p.v, c.v)) AS d
+        FROM {walk} w
+        JOIN {source} p ON p.g = w.g AND NOT list_contains(w.ids, p.id)
+        JOIN {source} c ON c.g = w.g AND list_contains(w.ids, c.id)
+        WHERE len(w.ids) < {k} GROUP BY ALL)
+  GROUP BY g, ids),
+{name} AS (SELECT g, ids FROM {walk}
+           QUALIFY row_number() OVER (PARTITION BY g ORDER BY len(ids) DESC) = 1)"""
+
+
+def _matching_ctes(source: str, k: int) -> str:
+    """Greedy farthest-pair matching of every g in ``source`` (g, id, v), as CTE chosen(g, ids)."""
+    return f"""
+pairs AS (SELECT a.g, a.id AS a, b.id AS b, list_distance(a.v, b.v) AS d
+          FROM {source} a JOIN {source} b ON a.g = b.g AND a.id < b.id),
+picked(g, ids) AS (
+  SELECT DISTINCT g, []::BIGINT[] FROM {source}
+  UNION ALL
+  SELECT p.g, ids || first([q.a, q.b] ORDER BY q.d DESC, q.a, q.b)
+  FROM picked p JOIN pairs q ON p.g = q.g
+  WHERE len(ids) + 2 <= {k} AND NOT list_contains(ids, q.a) AND NOT list_contains(ids, q.b)
+  GROUP BY p.g, ids),
+chosen AS (SELECT g, ids FROM picked
+           QUALIFY row_number() OVER (PARTITION BY g ORDER BY len(ids) DESC) = 1)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH RECURSIVE " + ",".join(c.strip("\n") for c in ctes) + "\n"
+
+
+_K = K_DEFAULT
+_VECTOR_CENTERS = _with(_VECTOR_CHECKS, _groups_cte("dataset"),
+                        _traversal_ctes("groups", _K, "centers"))
+
+KCENTER_SQL = _VECTOR_CENTERS + """
+SELECT g AS dataset, i::INTEGER AS rank, ids[i] AS point_id FROM centers, range(1, len(ids) + 1) r(i)"""
+
+DIAMETER_KCENTER_SQL = _VECTOR_CENTERS + """
+SELECT c.g AS dataset, max(list_distance(a.v, b.v)) AS diameter
+FROM centers c JOIN groups a ON a.g = c.g AND list_contains(c.ids, a.id)
+JOIN groups b ON b.g = c.g AND list_contains(c.ids, b.id) AND a.id < b.id GROUP BY c.g"""
+
+KCENTER_CLUSTERS_SQL = _VECTOR_CENTERS + """
+SELECT p.id AS point_id, p.g AS dataset,
+       first(c.id ORDER BY list_distance(p.v, c.v), c.id) AS center_id,
+       min(list_distance(p.v, c.v)) AS dist
+FROM groups p JOIN centers w ON w.g = p.g
+JOIN groups c ON c.g = p.g AND list_contains(w.ids, c.id)
+GROUP BY p.id, p.g"""
+
+KCENTER_RADIUS_SQL = _VECTOR_CENTERS + """,
+near AS (SELECT p.g, p.id, min(list_distance(p.v, c.v)) AS d
+         FROM groups p JOIN centers w ON w.g = p.g
+         JOIN groups c ON c.g = p.g AND list_contains(w.ids, c.id) GROUP BY p.g, p.id)
+SELECT g AS dataset, max(d) AS radius, first(id ORDER BY d DESC, id) AS farthest_id
+FROM near GROUP BY g"""
+
+_VECTOR_CORESET = _with(_VECTOR_CHECKS, _groups_cte("dataset || '/' || part"),
+                        _traversal_ctes("groups", _K, "coresets"))
+
+KCENTER_CORESET_SQL = _VECTOR_CORESET + """
+SELECT split_part(g, '/', 1) AS dataset, split_part(g, '/', 2)::INTEGER AS part,
+       i::INTEGER AS rank, ids[i] AS point_id FROM coresets, range(1, len(ids) + 1) r(i)"""
+
+_CORE_POINTS = """
+core AS (SELECT p.dataset AS g, p.id, p.v FROM groups p JOIN coresets c ON c.g = p.g
+         AND list_contains(c.ids, p.id))"""
+
+_VECTOR_SUBSET = _with(_VECTOR_CHECKS, _groups_cte("dataset || '/' || part"),
+                       _traversal_ctes("groups", _K, "coresets"), _CORE_POINTS,
+                       _matching_ctes("core", _K))
+
+DIVERSE_SUBSET_SQL = _VECTOR_SUBSET + """
+SELECT g AS dataset, i::INTEGER AS rank, ids[i] AS point_id FROM chosen, range(1, len(ids) + 1) r(i)"""
+
+VECTOR_DIVERSITY_REPORT_SQL = _VECTOR_SUBSET + """,
+sel AS (SELECT p.dataset AS g, p.id, p.v FROM pts p JOIN chosen c ON c.g = p.dataset
+        AND list_contains(c.ids, p.id))
+SELECT n.dataset, n.n_points, 8 AS k, 4 AS n_parts, s.avg_dist
+FROM (SELECT dataset, count(*)::BIGINT AS n_points FROM pts GROUP BY dataset) n
+LEFT JOIN (SELECT a.g, avg(list_distance(a.v, b.v)) AS avg_dist
+           FROM sel a JOIN sel b ON a.g = b.g AND a.id < b.id GROUP BY a.g) s ON s.g = n.dataset"""
+
+DIVERSE_MATCHING_SQL = _with(_VECTOR_CHECKS, _groups_cte("dataset"),
+                             _matching_ctes("groups", _K)) + """
+SELECT g AS dataset, i::INTEGER AS rank, ids[i] AS point_id FROM chosen, range(1, len(ids) + 1) r(i)"""
+
+KCENTER_TWO_ROUND_SQL = _with(_VECTOR_CHECKS, _groups_cte("dataset || '/' || part"),
+                              _traversal_ctes("groups", _K, "coresets"), _CORE_POINTS + """,
+core_h AS (SELECT g, id, v, md5('1238164:' || id) AS h FROM core)""",
+                              _traversal_ctes("core_h", _K, "centers", walk="walk2")) + """
+SELECT g AS dataset, i::INTEGER AS rank, ids[i] AS point_id FROM centers, range(1, len(ids) + 1) r(i)"""
+
+EMBEDDING_KCENTER_SQL = _with(_EMBEDDINGS, _groups_cte("dataset"),
+                              _traversal_ctes("groups", _K, "centers")) + """
+SELECT i::INTEGER AS rank, ids[i] AS vec_id FROM centers, range(1, len(ids) + 1) r(i)"""
+
+EMBEDDING_DIVERSE_SUBSET_SQL = _with(_EMBEDDINGS, _groups_cte("dataset || '/' || part"),
+                                     _traversal_ctes("groups", _K, "coresets"), _CORE_POINTS,
+                                     _matching_ctes("core", _K)) + """,
+sel AS (SELECT i AS rank, ids[i] AS id FROM chosen, range(1, len(ids) + 1) r(i)),
+vecs AS (SELECT s.rank, s.id, p.v FROM sel s JOIN pts p ON p.id = s.id)
+SELECT rank::INTEGER AS rank, id AS vec_id,
+       (SELECT avg(list_distance(a.v, b.v)) FROM vecs a JOIN vecs b ON a.id < b.id) AS avg_dist
+FROM vecs"""
+
+
+def _diameter_report_ctes(k: int = K_DEFAULT) -> str:
+    """exact, sampled and kcenter diameters per dataset of ``pts``, as CTE report."""
+    return f"""
+samp AS (SELECT * FROM groups QUALIFY row_number() OVER (PARTITION BY g ORDER BY h, id) <= {k}),
+report AS (
+  SELECT d.g AS dataset, 'exact' AS method,
+         coalesce((SELECT max(list_distance(a.v, b.v)) FROM groups a JOIN groups b
+                   ON a.g = b.g AND a.id < b.id WHERE a.g = d.g), 0.0) AS diameter
+  FROM (SELECT DISTINCT g FROM groups) d
+  UNION ALL
+  SELECT s.g, 'sampled', max(list_distance(s.v, p.v))
+  FROM samp s JOIN groups p ON p.g = s.g AND p.id NOT IN (SELECT id FROM samp) GROUP BY s.g
+  UNION ALL
+  SELECT c.g, 'kcenter', max(list_distance(a.v, b.v))
+  FROM centers c JOIN groups a ON a.g = c.g AND list_contains(c.ids, a.id)
+  JOIN groups b ON b.g = c.g AND list_contains(c.ids, b.id) AND a.id < b.id GROUP BY c.g)"""
+
+
+VECTOR_DIAMETER_REPORT_SQL = _with(_VECTOR_CHECKS, _groups_cte("dataset"),
+                                   _traversal_ctes("groups", _K, "centers"),
+                                   _diameter_report_ctes()) + """
+SELECT r.dataset, r.method, 8 AS k, r.diameter,
+       CASE WHEN e.diameter = 0 THEN NULL ELSE r.diameter / e.diameter END AS ratio
+FROM report r JOIN report e ON e.dataset = r.dataset AND e.method = 'exact'"""
+
+DIAMETER_REPORT_SQL = _with(_LINE_CHECKS, _groups_cte("dataset"),
+                            _traversal_ctes("groups", _K, "centers"),
+                            _diameter_report_ctes()) + """
+SELECT dataset, method, 8 AS k, diameter FROM report"""
+
+EMBEDDING_DIAMETER_REPORT_SQL = _with(_EMBEDDINGS, _groups_cte("dataset"),
+                                      _traversal_ctes("groups", _K, "centers"),
+                                      _diameter_report_ctes()) + """
+SELECT method, 8 AS k, diameter FROM report"""
+
+DIVERSITY_REPORT_SQL = _with(_LINE_CHECKS, _groups_cte("dataset || '/' || part"),
+                             _traversal_ctes("groups", _K, "coresets"), _CORE_POINTS,
+                             _matching_ctes("core", _K)) + """,
+sel AS (SELECT p.dataset AS g, p.id, p.v FROM pts p JOIN chosen c ON c.g = p.dataset
+        AND list_contains(c.ids, p.id))
+SELECT n.dataset, n.n_points, 8 AS k, 4 AS n_parts, s.avg_dist
+FROM (SELECT dataset, count(*)::BIGINT AS n_points FROM pts GROUP BY dataset) n
+LEFT JOIN (SELECT a.g, avg(list_distance(a.v, b.v)) AS avg_dist
+           FROM sel a JOIN sel b ON a.g = b.g AND a.id < b.id GROUP BY a.g) s ON s.g = n.dataset"""

@@ -22,6 +22,12 @@ CASES = [
     (points, "assign_parts"), (points, "sample_points"), (points, "diameter_exact"),
     (points, "diameter_sampled"), (points, "farthest_pair"), (points, "nearest_center_distance"),
     (points, "avg_pairwise_distance"), (points, "embedding_pair_stats"),
+    (points, "kcenter"), (points, "diameter_kcenter"), (points, "kcenter_clusters"),
+    (points, "kcenter_radius"), (points, "kcenter_coreset"), (points, "kcenter_two_round"),
+    (points, "diverse_matching"), (points, "diverse_subset"), (points, "vector_diversity_report"),
+    (points, "vector_diameter_report"), (points, "diameter_report"), (points, "diversity_report"),
+    (points, "embedding_diameter_report"), (points, "embedding_kcenter"),
+    (points, "embedding_diverse_subset"),
     (shared, "event_type_counts"), (shared, "event_top_type"),
     (shared, "event_most_frequent_types"), (shared, "event_partition_sizes"),
     (shared, "order_priority_most_frequent"), (shared, "document_word_count"),
