@@ -17,13 +17,13 @@ from ..sources import landing as S
 K_DEFAULT = 4
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return S.load_label_records(S.read_table(spark, folder, "label_lines"))
+def _records(spark: SparkSession, folder: str, keep=()) -> DataFrame:
+    return S.load_label_records(S.read_table(spark, folder, "label_lines"), keep)
 
 
 def load_label_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records, one per entry with a valid line."""
-    return _records(spark, folder)
+    return _records(spark, folder, S.RECORD_EXTRAS)
 
 
 def label_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def max_partition_size(spark: SparkSession, folder: str, K: int = K_DEFAULT,
 def record_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Row, entry and validity totals of the landing table."""
     raw = S.read_table(spark, folder, "label_lines")
-    parsed = S.parsed_label_lines(raw)
+    parsed = S.parsed_label_lines(raw, ())
     valid = F.col("reason").isNull()
     rows = raw.agg(F.count(F.lit(1)).alias("n_rows"))
     entries = parsed.agg(
@@ -109,7 +109,7 @@ def class_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT) ->
 
 def class_count_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts per hourly batch; late lines count in their own batch."""
-    recs = _records(spark, folder)
+    recs = _records(spark, folder, ("batch_id",))
     return recs.groupBy("batch_id", "label").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -56,20 +56,27 @@ def parse_record_lines(df: DataFrame, line: str = "line") -> DataFrame:
             .drop("_f", "_id"))
 
 
-def parsed_label_lines(label_lines: DataFrame) -> DataFrame:
-    """One parsed row per entry: entry_id, batch_id, arrived_at, line, record_id, label, reason."""
-    return parse_record_lines(one_per_key(label_lines, "entry_id"))
+RECORD_EXTRAS = ("batch_id", "arrived_at")
 
 
-def load_label_records(label_lines: DataFrame) -> DataFrame:
-    """Typed records, one per entry with a valid line."""
-    return (parsed_label_lines(label_lines).where(F.col("reason").isNull())
-            .select("entry_id", "record_id", "label", "batch_id", "arrived_at"))
+def parsed_label_lines(label_lines: DataFrame, keep=RECORD_EXTRAS) -> DataFrame:
+    """One parsed row per entry: entry_id, line, the ``keep`` columns, record_id, label, reason.
+
+    Only the needed columns enter the copy removal, so the scan reads just those.
+    """
+    entries = one_per_key(label_lines.select("entry_id", "line", *keep), "entry_id")
+    return parse_record_lines(entries)
+
+
+def load_label_records(label_lines: DataFrame, keep=RECORD_EXTRAS) -> DataFrame:
+    """Typed records, one per entry with a valid line: entry_id, record_id, label, keep..."""
+    return (parsed_label_lines(label_lines, keep).where(F.col("reason").isNull())
+            .select("entry_id", "record_id", "label", *keep))
 
 
 def label_line_rejects(label_lines: DataFrame) -> DataFrame:
     """Entries whose line is not a record, with the first reason that applies."""
-    return (parsed_label_lines(label_lines).where(F.col("reason").isNotNull())
+    return (parsed_label_lines(label_lines, ("batch_id",)).where(F.col("reason").isNotNull())
             .select("entry_id", "batch_id", "line", "reason"))
 
 
@@ -126,7 +133,8 @@ def parse_point_lines(df: DataFrame, dims: dict[str, int] | None = None,
 
 
 def parsed_point_lines(point_lines: DataFrame, dims: dict[str, int] | None = None) -> DataFrame:
-    return parse_point_lines(one_per_key(point_lines, "point_line_id"), dims)
+    entries = one_per_key(point_lines.select("point_line_id", "dataset", "line"), "point_line_id")
+    return parse_point_lines(entries, dims)
 
 
 def load_points(point_lines: DataFrame, dims: dict[str, int] | None = None) -> DataFrame:
@@ -149,7 +157,7 @@ def vector_reason(coords: Column, dim: Column) -> Column:
 
 def checked_point_vectors(point_vectors: DataFrame, dims: dict[str, int] | None = None) -> DataFrame:
     dims = dims or POINT_VECTOR_DIMS
-    df = one_per_key(point_vectors, "point_id")
+    df = one_per_key(point_vectors.select("point_id", "dataset", "coords"), "point_id")
     return df.withColumn("reason", vector_reason(F.col("coords"), dims_column(F.col("dataset"), dims)))
 
 
