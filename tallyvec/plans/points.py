@@ -52,19 +52,23 @@ def _rows_df(spark: SparkSession, rows: list, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------- operators
 
-def exact_pairs(points: DataFrame) -> DataFrame:
-    """Per dataset: n, diameter, farthest pair, mean distance over all pairs."""
-    stats = P.pair_stats(points, G)
+def exact_pairs(points: DataFrame, sizes=None) -> DataFrame:
+    """Per dataset: n, diameter, farthest pair, mean distance over all pairs.
+
+    ``sizes`` (rows of dataset, n) saves counting the points again.
+    """
+    stats = P.pair_stats(points, G, sizes=sizes)
     return stats.select(
         "dataset", "n", F.coalesce(F.sqrt("max_d2"), F.lit(0.0)).alias("diameter"),
         "id_a", "id_b", F.sqrt("max_d2").alias("dist"), "n_pairs",
         F.when(F.col("n_pairs") > 0, F.col("dist_sum") / F.col("n_pairs")).alias("avg_dist"))
 
 
-def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED,
+                     sizes=None) -> DataFrame:
     """Per dataset the largest distance between the k sampled points and all others."""
     k = check_positive("k", k)
-    Sel.require_more_than(P.group_sizes(points, G), G, k)
+    Sel.require_more_than(sizes if sizes is not None else P.group_sizes(points, G), G, k)
     payload = collect_refs(Sel.sample_points(points, G, k, seed), G)
     reach = against_refs(points, payload, G, "reach")
     return reach.select("dataset", F.sqrt("d2").alias("diameter"))
@@ -77,7 +81,8 @@ def kcenter_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Dat
     rows = [(key[0], int(i), [float(x) for x in v]) for key in picks
             for i, v in zip(picks[key], vecs[key])]
     centers = _rows_df(spark, rows, "dataset string, id long, v array<double>")
-    return exact_pairs(centers).select("dataset", "diameter")
+    counts = [{"dataset": key[0], "n": len(ids)} for key, ids in picks.items()]
+    return exact_pairs(centers, counts).select("dataset", "diameter")
 
 
 def nearest_to_sample(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -177,8 +182,10 @@ def avg_pairwise_distance_approx(spark: SparkSession, folder: str,
 
 
 def _diameter_rows(points: DataFrame, k: int, seed: int) -> list:
-    exact = {r["dataset"]: r["diameter"] for r in exact_pairs(points).select("dataset", "diameter").collect()}
-    sampled = {r["dataset"]: r["diameter"] for r in sampled_diameter(points, k, seed).collect()}
+    sizes = P.group_sizes(points, G)
+    exact = {r["dataset"]: r["diameter"]
+             for r in exact_pairs(points, sizes).select("dataset", "diameter").collect()}
+    sampled = {r["dataset"]: r["diameter"] for r in sampled_diameter(points, k, seed, sizes).collect()}
     kc = {r["dataset"]: r["diameter"] for r in kcenter_diameter(points, k, seed).collect()}
     rows = []
     for d in sorted(exact):
@@ -233,9 +240,9 @@ def diverse_subset(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: int
     return Sel.diverse_subset(_with_parts(vector_points(spark, folder), L, seed), G, k, L, seed)
 
 
-def _subset_avg(points: DataFrame, selection: DataFrame) -> dict:
+def _subset_avg(points: DataFrame, selection: DataFrame, counts=None) -> dict:
     chosen = Sel.selected_vectors(points, selection, G).select("dataset", "id", "v")
-    return {r["dataset"]: r["avg_dist"] for r in exact_pairs(chosen).collect()}
+    return {r["dataset"]: r["avg_dist"] for r in exact_pairs(chosen, counts).collect()}
 
 
 def diversity_rows(points: DataFrame, k: int, L: int, seed: int):
@@ -245,7 +252,10 @@ def diversity_rows(points: DataFrame, k: int, L: int, seed: int):
     sel = Sel.diverse_subset(_with_parts(points, L, seed), G, k, L, seed)
     sel_rows = sel.collect()
     sel = spark.createDataFrame(sel_rows, sel.schema)
-    avg = _subset_avg(points, sel)
+    picked: dict = {}
+    for r in sel_rows:
+        picked[r["dataset"]] = picked.get(r["dataset"], 0) + 1
+    avg = _subset_avg(points, sel, [{"dataset": d, "n": n} for d, n in picked.items()])
     rows = [(d, n, k, L, avg.get(d)) for d, n in sorted(sizes.items())]
     return rows, sel
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyvec.plans import documents, points, records, shared
+from tallyvec.plans import documents, points, quality, records, shared
 
 from .helpers import duck_for, duck_rows, spark_rows
 
@@ -32,6 +32,8 @@ CASES = [
     (shared, "event_most_frequent_types"), (shared, "event_partition_sizes"),
     (shared, "order_priority_most_frequent"), (shared, "document_word_count"),
     (shared, "document_word_stats"),
+    (quality, "redelivered_files"), (quality, "label_case_variants"),
+    (quality, "shared_coordinates"),
 ]
 
 SAME_AS = [
@@ -52,7 +54,7 @@ def _check(spark, folder, module, name, sql):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf0001"])
 def test_matches_reference_sql(spark, request, which, module, name):
     folder = request.getfixturevalue(which)
     _check(spark, folder, module, name, getattr(module, name.upper() + "_SQL"))
