@@ -48,6 +48,11 @@ def keyed_count(df: DataFrame, key: str, strategy: str = "direct", K: int = 4,
     return per_bucket.groupBy(key).agg(F.sum("_n").cast("long").alias(out))
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: n, the number of rows (documents, records or points)."""
+    return df.agg(F.count(F.lit(1)).alias("n"))
+
+
 def class_count(records: DataFrame, strategy: str = "direct", K: int = 4) -> DataFrame:
     """(label, n): records per class. Repeated record ids all count."""
     return keyed_count(records, "label", strategy, K, bucket_col="record_id")

@@ -181,26 +181,36 @@ def avg_pairwise_distance_approx(spark: SparkSession, folder: str,
         return mean_distance_estimate(held, anchors)
 
 
-def _diameter_rows(points: DataFrame, k: int, seed: int) -> list:
+DIAMETER_METHODS = ("exact", "sampled", "kcenter")
+
+
+def _diameter_rows(points: DataFrame, k: int, seed: int, methods=DIAMETER_METHODS) -> list:
+    """(dataset, method, k, diameter) rows; leave 'exact' out of ``methods`` to skip the quadratic pass."""
+    unknown = set(methods) - set(DIAMETER_METHODS)
+    if unknown:
+        raise ValueError(f"unknown diameter methods {sorted(unknown)}")
     sizes = P.group_sizes(points, G)
-    exact = {r["dataset"]: r["diameter"]
-             for r in exact_pairs(points, sizes).select("dataset", "diameter").collect()}
-    sampled = {r["dataset"]: r["diameter"] for r in sampled_diameter(points, k, seed, sizes).collect()}
-    kc = {r["dataset"]: r["diameter"] for r in kcenter_diameter(points, k, seed).collect()}
-    rows = []
-    for d in sorted(exact):
-        for method, val in (("exact", exact[d]), ("sampled", sampled.get(d)), ("kcenter", kc.get(d))):
-            rows.append((d, method, k, val))
-    return rows
+    found: dict = {}
+    if "exact" in methods:
+        found["exact"] = {r["dataset"]: r["diameter"]
+                          for r in exact_pairs(points, sizes).select("dataset", "diameter").collect()}
+    if "sampled" in methods:
+        found["sampled"] = {r["dataset"]: r["diameter"]
+                            for r in sampled_diameter(points, k, seed, sizes).collect()}
+    if "kcenter" in methods:
+        found["kcenter"] = {r["dataset"]: r["diameter"]
+                            for r in kcenter_diameter(points, k, seed).collect()}
+    return [(r["dataset"], m, k, found[m].get(r["dataset"]))
+            for r in sorted(sizes, key=lambda r: r["dataset"]) for m in DIAMETER_METHODS if m in found]
 
 
 def vector_diameter_report(spark: SparkSession, folder: str, k: int = K_DEFAULT,
-                           seed: int = DEFAULT_SEED) -> DataFrame:
+                           seed: int = DEFAULT_SEED, methods=DIAMETER_METHODS) -> DataFrame:
     """Exact, sampled and k-center diameters per dataset, with their ratio to the exact one."""
     with Materialized(vector_points(spark, folder)) as pts:
-        rows = _diameter_rows(pts, k, seed)
+        rows = _diameter_rows(pts, k, seed, methods)
     exact = {r[0]: r[3] for r in rows if r[1] == "exact"}
-    out = [r + ((r[3] / exact[r[0]]) if exact[r[0]] else None,) for r in rows]
+    out = [r + ((r[3] / exact[r[0]]) if exact.get(r[0]) else None,) for r in rows]
     return _rows_df(spark, out, "dataset string, method string, k int, diameter double, ratio double")
 
 
@@ -333,10 +343,10 @@ def point_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diameter_report(spark: SparkSession, folder: str, k: int = K_DEFAULT,
-                    seed: int = DEFAULT_SEED) -> DataFrame:
+                    seed: int = DEFAULT_SEED, methods=DIAMETER_METHODS) -> DataFrame:
     """Exact, sampled and k-center diameters per text point set."""
     with Materialized(line_points(spark, folder)) as pts:
-        rows = _diameter_rows(pts, k, seed)
+        rows = _diameter_rows(pts, k, seed, methods)
     return _rows_df(spark, rows, "dataset string, method string, k int, diameter double")
 
 
@@ -366,10 +376,10 @@ def embedding_pair_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_diameter_report(spark: SparkSession, folder: str, k: int = K_DEFAULT,
-                              seed: int = DEFAULT_SEED) -> DataFrame:
+                              seed: int = DEFAULT_SEED, methods=DIAMETER_METHODS) -> DataFrame:
     """Exact, sampled and k-center diameters of the embeddings."""
     with Materialized(embedding_points(spark, folder)) as pts:
-        rows = _diameter_rows(pts, k, seed)
+        rows = _diameter_rows(pts, k, seed, methods)
     return _rows_df(spark, [r[1:] for r in rows], "method string, k int, diameter double")
 
 

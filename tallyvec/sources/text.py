@@ -9,8 +9,6 @@ one small row per split is aggregated; lines are never gathered in one task.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,9 +119,7 @@ def read_point_files(spark: SparkSession, folder: str, dims: dict[str, int] | No
     return points, rejects
 
 
-def is_local_folder(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def basename(path: str) -> str:
-    return os.path.basename(path.rstrip("/"))
+# Shorter names for the three readers.
+read_documents = read_document_files
+read_labeled_records = read_record_files
+read_points = read_point_files

@@ -262,3 +262,11 @@ def test_distributed_traversal_matches_brute_force(spark):
     first = ids[0]
     got = Sel.farthest_first(pts, G, 6, first_ids={("s",): first}, local_limit=0)
     assert _ids(got) == _brute_kcenter(x, ids, first, 6)
+
+
+def test_diameter_report_methods(spark, sf001):
+    rows = PL.vector_diameter_report(spark, sf001, methods=("sampled", "kcenter")).collect()
+    assert {r["method"] for r in rows} == {"sampled", "kcenter"}
+    assert all(r["ratio"] is None for r in rows)
+    with pytest.raises(ValueError):
+        PL.vector_diameter_report(spark, sf001, methods=("median",))
