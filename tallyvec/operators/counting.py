@@ -3,8 +3,8 @@
 One counting core serves every strategy. ``direct`` is a plain group-by: Spark
 counts each key inside every task (partial aggregation) and shuffles one row
 per key and task, so a hot key never overloads a reducer. ``bucketed`` and
-``partitioned`` are the two-round forms of the original job, kept because their
-results must agree with ``direct`` for every K.
+``partitioned`` are explicit two-round forms that spread the work over K
+buckets or partitions by hand; their results agree with ``direct`` for every K.
 """
 
 from __future__ import annotations
@@ -29,8 +29,9 @@ def keyed_count(df: DataFrame, key: str, strategy: str = "direct", K: int = 4,
     """Rows per distinct value of ``key`` as (key, n).
 
     bucketed: count per (bucket, key) with bucket = ``bucket_col`` mod K, then sum.
-    partitioned: spread rows over K partitions (hash of ``bucket_col`` or of the key),
-    count per (partition, key), then sum.
+    partitioned: count per (input partition, key) inside each task, then combine
+    the partial counts over K partitions hashed by key. Only one partial row per
+    key and input partition crosses the network.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {STRATEGIES}")
@@ -41,10 +42,9 @@ def keyed_count(df: DataFrame, key: str, strategy: str = "direct", K: int = 4,
         bucket = bucket_of(bucket_col, K) if bucket_col else F.pmod(F.xxhash64(key), F.lit(K))
         per_bucket = df.groupBy(bucket.alias("_bucket"), F.col(key)).agg(F.count(F.lit(1)).alias("_n"))
     else:
-        spread = df.select(key, *([bucket_col] if bucket_col and bucket_col != key else []))
-        spread = spread.repartition(K, F.col(bucket_col or key))
-        per_bucket = (spread.groupBy(F.spark_partition_id().alias("_bucket"), F.col(key))
-                      .agg(F.count(F.lit(1)).alias("_n")))
+        per_bucket = (df.groupBy(F.spark_partition_id().alias("_bucket"), F.col(key))
+                      .agg(F.count(F.lit(1)).alias("_n"))
+                      .repartition(K, key))
     return per_bucket.groupBy(key).agg(F.sum("_n").cast("long").alias(out))
 
 

@@ -34,8 +34,8 @@ def spread_documents(docs: DataFrame) -> DataFrame:
 def tokenize(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
     """(doc_id, pos, word): one row per word occurrence, pos from 0 within the document.
 
-    keep_empty=True splits the way the original programs did: at single spaces,
-    trailing empty pieces dropped, other empty pieces kept as empty words.
+    keep_empty=True splits the way Java's String.split(" ") does: at single
+    spaces, trailing empty pieces dropped, other empty pieces kept as empty words.
     """
     pieces = java_space_split("text") if keep_empty else words_of("text")
     return (docs.select("doc_id", F.posexplode(pieces).alias("pos", "word"))
@@ -64,8 +64,8 @@ def word_count(docs: DataFrame, strategy: str = "direct", K: int = 4,
 
     direct: one group-by on word. salted: per (document, word) counts spread over
     K seeded buckets, summed per (bucket, word), then per word. partitioned:
-    documents spread over K partitions by doc_id, counted per (partition, word),
-    then summed.
+    counted per (input partition, word) inside each task, then the partial
+    counts are combined over K partitions hashed by word.
     """
     if strategy not in WORD_STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; use one of {WORD_STRATEGIES}")
@@ -76,9 +76,9 @@ def word_count(docs: DataFrame, strategy: str = "direct", K: int = 4,
         salted = salt_terms(doc_term_counts(docs), K, seed)
         per_bucket = salted.groupBy("bucket", "word").agg(F.sum("n").alias("_n"))
     else:
-        spread = docs.select("doc_id", "text").repartition(K, "doc_id")
-        per_bucket = (words(spread).groupBy(F.spark_partition_id().alias("bucket"), "word")
-                      .agg(F.count(F.lit(1)).alias("_n")))
+        per_bucket = (words(docs).groupBy(F.spark_partition_id().alias("bucket"), "word")
+                      .agg(F.count(F.lit(1)).alias("_n"))
+                      .repartition(K, "word"))
     return per_bucket.groupBy("word").agg(F.sum("_n").cast("long").alias("n"))
 
 

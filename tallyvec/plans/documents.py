@@ -47,7 +47,7 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces split at single spaces, empty pieces kept as the original programs did."""
+    """Pieces split at single spaces with trailing empty pieces dropped and other empty pieces kept."""
     return W.tokenize(_docs(spark, folder), keep_empty=True)
 
 
