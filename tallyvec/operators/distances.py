@@ -1,10 +1,10 @@
-"""Distances from every point to a small reference set of its group.
+"""Distances from every point to a small set of chosen points of its group.
 
-Reference sets (centers, samples, anchors) have a size bounded by a parameter
+Chosen sets (centers, samples, anchors) have a size bounded by a parameter
 (k or the anchor budget) per group. They are collected once and shipped inside
 the task closure, like a broadcast; the points are never shuffled. Each Arrow
 batch is reduced by a NumPy kernel and only partial results leave the task.
-When a reference set is larger than ``ref_bytes`` it is split into chunks,
+When a chosen set is larger than ``ref_bytes`` it is split into chunks,
 each run as its own pass, and the exact partial results are merged by Spark.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from ..functions.kernels import group_codes, matrix_of, sqdist
 from .pairs import _arrow_type
 
-REF_BYTES = 64 << 20   # largest reference payload shipped with one pass
-ROW_CHUNK_CELLS = 1 << 22  # rows x references handled at once inside a kernel
+REF_BYTES = 64 << 20   # largest payload of chosen points shipped with one pass
+ROW_CHUNK_CELLS = 1 << 22  # rows x chosen points handled at once inside a kernel
 
 MODES = ("nearest", "farthest", "reach", "spread")
 
@@ -161,14 +161,14 @@ def _kernel(mode: str, group_cols: list[str], payload: dict, exclude: dict,
 
 def against_refs(points: DataFrame, payload: dict, group_cols: list[str], mode: str,
                  ref_bytes: int = REF_BYTES) -> DataFrame:
-    """Run one reference kernel over ``points`` (group..., id, v) and merge partials.
-
-    nearest: per point (group..., id, ref_id, d2), the closest reference, ties to
-    the smallest reference id. farthest: per group the point outside the
-    references whose closest reference is farthest, ties to the smallest id
-    (group..., id, d2, v). reach: per group the largest distance from a point
-    outside the references to a reference (group..., d2). spread: per group the
-    sum and count of distances over (point, reference) pairs of distinct ids.
+    """Measure ``points`` (group..., id, v) against the chosen points and merge partials.
+
+    nearest: per point (group..., id, ref_id, d2), the closest chosen point, ties
+    to the smallest chosen id. farthest: per group the unchosen point whose
+    closest chosen point is farthest, ties to the smallest id (group..., id, d2,
+    v). reach: per group the largest distance from an unchosen point to a chosen
+    one (group..., d2). spread: per group the sum and count of distances over
+    (point, chosen point) pairs of distinct ids.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
@@ -202,9 +202,9 @@ def against_refs(points: DataFrame, payload: dict, group_cols: list[str], mode:
 
 def _farthest_chunked(points: DataFrame, payload: dict, group_cols: list[str],
                       ref_bytes: int) -> DataFrame:
-    """The farthest point from a reference set too large for one pass.
+    """The farthest point from a chosen set too large for one pass.
 
-    Each point's closest reference is merged over the chunks first (an exact
+    Each point's closest chosen point is merged over the chunks first (an exact
     per-point minimum), then the farthest unchosen point of each group is taken.
     """
     spark = points.sparkSession

@@ -16,7 +16,7 @@ from ..functions.columns import DEFAULT_SEED, seeded_hash
 from ..session import Materialized
 from .counting import check_positive
 from .pairs import DEFAULT_BLOCK, _arrow_type, far_partners, group_sizes
-from .references import against_refs, collect_refs
+from .distances import against_refs, collect_refs
 
 
 def _selection_df(spark, points: DataFrame, group_cols: list[str], picks: dict,

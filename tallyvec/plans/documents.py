@@ -46,7 +46,7 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     return W.tokenize(_docs(spark, folder))
 
 
-def tokenize_reference_mode(spark: SparkSession, folder: str) -> DataFrame:
+def tokenize_single_spaces(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces split at single spaces with trailing empty pieces dropped and other empty pieces kept."""
     return W.tokenize(_docs(spark, folder), keep_empty=True)
 
@@ -105,7 +105,7 @@ def word_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT) -> D
     return W.corpus_stats(docs, W.word_count(docs))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the raw tables, registered as views by name.
 
 DOCUMENTS_SQL = """
@@ -143,7 +143,7 @@ pieces AS (SELECT doc_id, list_filter(string_split_regex(coalesce(text, ''), '[
 SELECT doc_id, (i - 1)::INTEGER AS pos, ws[i] AS word
 FROM pieces, range(1, len(ws) + 1) r(i)"""
 
-TOKENIZE_REFERENCE_MODE_SQL = """
+TOKENIZE_SINGLE_SPACES_SQL = """
 WITH docs AS (SELECT line_id AS doc_id, text FROM doc_lines
               QUALIFY row_number() OVER (PARTITION BY file_name, line_no
                                          ORDER BY loaded_at, line_id) = 1),

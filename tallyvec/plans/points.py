@@ -18,7 +18,7 @@ from ..functions.columns import DEFAULT_SEED, POINT_LINE_DIMS, POINT_VECTOR_DIMS
 from ..operators import pairs as P
 from ..operators import selection as Sel
 from ..operators.counting import check_positive
-from ..operators.references import against_refs, collect_refs
+from ..operators.distances import against_refs, collect_refs
 from ..session import Materialized
 from ..sources import landing as S
 
@@ -402,7 +402,7 @@ def embedding_diverse_subset(spark: SparkSession, folder: str, k: int = K_DEFAUL
     return _rows_df(spark, out, "rank int, vec_id long, avg_dist double")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the raw tables, registered as views by name.
 
 # Validity of array points: one row per point_id with its reason (null when valid).

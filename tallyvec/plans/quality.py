@@ -58,7 +58,7 @@ def shared_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return pts.join(groups, ["dataset", "v"]).select("point_id", "dataset", "first_id", "n_ids")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 
 REDELIVERED_FILES_SQL = """
 WITH per_line AS (SELECT file_name, line_no, count(*) AS copies, min(loaded_at) AS f,

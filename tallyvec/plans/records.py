@@ -113,7 +113,7 @@ def class_count_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return recs.groupBy("batch_id", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the raw tables, registered as views by name. They state
 # the same results independently of the Spark code and are used by the tests.
 

@@ -69,7 +69,7 @@ def document_word_stats(spark: SparkSession, folder: str) -> DataFrame:
         "distinct_words", "avg_len", "avg_len_floor")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB statements
 
 EVENT_TYPE_COUNTS_SQL = """
 SELECT event_type, count(*)::BIGINT AS n FROM events WHERE event_type IS NOT NULL

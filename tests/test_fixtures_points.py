@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyvec.functions.columns import part_of, seeded_hash
 from tallyvec.operators import pairs as P
-from tallyvec.operators import references as R
+from tallyvec.operators import distances as R
 from tallyvec.operators import selection as Sel
 from tallyvec.plans import points as PL
 from tallyvec.sources import landing as S

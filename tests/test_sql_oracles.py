@@ -1,4 +1,4 @@
-"""Every query with reference SQL equals that SQL, on sf0.01 and on the odd tables."""
+"""Every query with a DuckDB statement equals it, on sf0.01, sf0.001 and the odd tables."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ CASES = [
     (records, "class_count_report"), (records, "class_count_by_batch"),
     (records, "load_label_records"), (records, "label_line_rejects"),
     (documents, "load_documents"), (documents, "document_stats"),
-    (documents, "tokenize_documents"), (documents, "tokenize_reference_mode"),
+    (documents, "tokenize_documents"), (documents, "tokenize_single_spaces"),
     (documents, "doc_term_counts"), (documents, "word_count"), (documents, "distinct_words"),
     (documents, "avg_word_length"), (documents, "top_words"), (documents, "word_count_report"),
     (points, "load_points"), (points, "point_line_rejects"), (points, "point_vector_rejects"),
