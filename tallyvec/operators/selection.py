@@ -50,12 +50,12 @@ def require_more_than(sizes, group_cols: list[str], k: int) -> None:
         raise ValueError(f"k = {k} is not below the number of points of groups {small}")
 
 
-LOCAL_GROUP_POINTS = 50_000  # groups up to this size are traversed inside one task
+LOCAL_GROUP_BYTES = 32 << 20  # groups whose coordinates fit in this are traversed in one task
 
 
 def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int = DEFAULT_SEED,
                    first_ids: dict | None = None, strict: bool = True,
-                   with_vectors: bool = False, local_limit: int = LOCAL_GROUP_POINTS):
+                   with_vectors: bool = False, local_limit: int = LOCAL_GROUP_BYTES):
     """Farthest-first traversal in every group: {group: [id, ...]} in order of choice.
 
     The first center is the point of smallest h(id) (or ``first_ids[group]``);
@@ -63,9 +63,9 @@ def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int =
     ties to the smallest id. Each of the k - 1 rounds is one distributed pass:
     every task measures its points against the chosen centers (k per group at
     most, shipped with the task) and only each group's best candidate leaves the
-    task. A group whose counted size is at most ``local_limit`` points is
-    instead traversed inside one task with the same arithmetic and tie rules,
-    which saves k - 1 jobs. With ``strict``, a group with at most k points is an
+    task. A group whose counted coordinates take at most ``local_limit`` bytes
+    (points x dimension x 8) is instead traversed inside one task with the same
+    arithmetic and tie rules, which saves k - 1 jobs. With ``strict``, a group with at most k points is an
     error; otherwise such a group contributes all of its points.
     """
     k = check_positive("k", k)
@@ -100,7 +100,8 @@ def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int =
                     key = tuple(r[c] for c in group_cols)
                     chosen[key] = [int(r["id"])]
                     vectors[key] = [list(r["v"])]
-        small = [key for key in chosen if sizes[key] <= local_limit]
+        small = [key for key in chosen
+                 if sizes[key] * len(vectors[key][0]) * 8 <= local_limit]
         if small and k > 1:
             _traverse_in_task(pts, group_cols, small, k, chosen, vectors)
         for _ in range(k - 1):
