@@ -210,7 +210,7 @@ def coreset_points(points: DataFrame, selection: DataFrame, group_cols: list[str
 
 
 def matching(points: DataFrame, group_cols: list[str], k: int,
-             block_size: int = DEFAULT_BLOCK) -> dict:
+             block_size: int = DEFAULT_BLOCK, sizes=None) -> dict:
     """Greedy farthest-pair matching per group: {group: [id, ...]} in rank order.
 
     floor(k/2) times the farthest pair of unchosen points (ties to the smallest
@@ -220,14 +220,14 @@ def matching(points: DataFrame, group_cols: list[str], k: int,
     One blocked pass keeps, for every point a, its k - 1 farthest partners above
     a. At most k - 2 points are removed before the last pair is taken, so each
     winning pair is always among these candidates; the rounds then scan only
-    them.
+    them. ``sizes`` (rows of group values and n) saves counting the points.
     """
     k = check_positive("k", k)
     spark = points.sparkSession
     held = Materialized(points.select(*group_cols, "id", "v"))
     try:
         pts = held.df
-        sizes = group_sizes(pts, group_cols)
+        sizes = sizes if sizes is not None else group_sizes(pts, group_cols)
         picks: dict = {}
         big = []
         for r in sizes:
@@ -330,10 +330,18 @@ def diverse_subset(points: DataFrame, group_cols: list[str], k: int, L: int,
     """Two-round diversity maximization: per-part coresets, then matching on their union."""
     k = check_positive("k", k)
     check_positive("L", L)
-    core_sel = coreset(points, group_cols, k, L, seed, part_col)
+    spark = points.sparkSession
+    keys = group_cols + [part_col]
+    core_picks = farthest_first(points, keys, k, seed, strict=False)
+    core_sel = _selection_df(spark, points, keys, core_picks)
+    counts: dict = {}
+    for key, ids in core_picks.items():
+        group = key[:len(group_cols)]
+        counts[group] = counts.get(group, 0) + len(ids)
+    sizes = [{**dict(zip(group_cols, g)), "n": n} for g, n in counts.items()]
     core = coreset_points(points.drop(part_col), core_sel, group_cols)
-    picks = matching(core, group_cols, k)
-    return _selection_df(points.sparkSession, points, group_cols, picks, id_name)
+    picks = matching(core, group_cols, k, sizes=sizes)
+    return _selection_df(spark, points, group_cols, picks, id_name)
 
 
 def selected_vectors(points: DataFrame, selection: DataFrame, group_cols: list[str],
