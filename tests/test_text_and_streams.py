@@ -115,3 +115,17 @@ def test_word_count_stream_counts_redeliveries_once(spark, sf001):
     got = sorted(map(tuple, SC.word_counts(spark, sink).collect()))
     want = sorted(map(tuple, documents.word_count(spark, sf001).collect()))
     assert got == want
+
+
+def test_stream_starts_on_an_empty_folder(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "label_lines.parquet"))
+    work = tempfile.mkdtemp(prefix="empty-stream-")
+    source = os.path.join(work, "landing")
+    os.makedirs(source)
+    sink, ckpt = os.path.join(work, "counts"), os.path.join(work, "ckpt")
+    SC.run_to_end(SC.start_class_count_stream(spark, source, sink, ckpt, schema=lines.schema))
+    assert SC.class_counts(spark, sink).count() == 0
+    _land(spark, lines, source + "/a", 2, ["arrived_at", "entry_id"])
+    SC.run_to_end(SC.start_class_count_stream(spark, source + "/*", sink, ckpt, schema=lines.schema))
+    got = sorted(map(tuple, SC.class_counts(spark, sink).collect()))
+    assert got == sorted(map(tuple, records.class_count(spark, sf001).collect()))
