@@ -31,15 +31,6 @@ def sqdist(x: np.ndarray, y: np.ndarray, rows: int = 128) -> np.ndarray:
     return out
 
 
-def sqdist_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Squared distance between matching rows of x and y, both (n, d)."""
-    out = np.zeros(x.shape[0], dtype=np.float64)
-    for j in range(x.shape[1]):
-        diff = x[:, j] - y[:, j]
-        out += diff * diff
-    return out
-
-
 def matrix_of(arr: pa.Array, rows: np.ndarray | None = None) -> np.ndarray:
     """Dense (n, d) float64 matrix of a list<double> Arrow column of equal lengths."""
     if isinstance(arr, pa.ChunkedArray):
@@ -74,15 +65,6 @@ def group_codes(table: pa.Table | pa.RecordBatch, keys: list[str]):
     return codes, uniques
 
 
-def best_far(d2: np.ndarray, ids: np.ndarray):
-    """Index of the largest value, ties to the smallest id; None when empty."""
-    if d2.size == 0:
-        return None
-    top = d2.max()
-    tied = np.nonzero(d2 == top)[0]
-    return int(tied[np.argmin(ids[tied])])
-
-
 def top_columns(d2: np.ndarray, m: int) -> np.ndarray:
     """Mask of the m best columns per row by (value desc, column asc); -inf never counts.
 

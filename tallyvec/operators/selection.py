@@ -16,7 +16,7 @@ from ..functions.columns import DEFAULT_SEED, seeded_hash
 from ..session import Materialized
 from .counting import check_positive
 from .pairs import DEFAULT_BLOCK, _arrow_type, far_partners, group_sizes
-from .distances import against_refs, collect_refs
+from .distances import against_refs
 
 
 def _selection_df(spark, points: DataFrame, group_cols: list[str], picks: dict,
@@ -348,8 +348,4 @@ def selected_vectors(points: DataFrame, selection: DataFrame, group_cols: list[s
                      id_name: str = "point_id") -> DataFrame:
     """Join a small selection back to its vectors: (group..., rank, id, v)."""
     sel = selection.withColumnRenamed(id_name, "id")
-    return points.join(F.broadcast(sel), group_cols + ["id"]).select(*group_cols, "rank", "id", "v")
-
-
-def refs_of(selection_with_v: DataFrame, group_cols: list[str]) -> dict:
-    return collect_refs(selection_with_v, group_cols)
+    return points.join(F.broadcast(sel), group_cols + ["id"]).select(*group_cols, "rank", "id", "v")
\ No newline at end of file

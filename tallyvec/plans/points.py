@@ -12,7 +12,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.columns import DEFAULT_SEED, POINT_LINE_DIMS, POINT_VECTOR_DIMS, part_of
 from ..operators import pairs as P

@@ -1,9 +1,9 @@
 """Parse raw landing tables into typed inputs, with quarantine of bad rows.
 
 Each landing table may hold full copies of a delivered row. Copies are removed
-with an aggregation keyed on the delivery id, so Spark combines them map-side
-before the shuffle: even a single id repeated across a third of the table
-reaches the exchange as one row per task.
+with a hash aggregation over the needed columns (copies are whole-row equal),
+which Spark combines map-side before the shuffle: even a single id repeated
+across a third of the table reaches the exchange as one row per task.
 """
 
 from __future__ import annotations
@@ -80,12 +80,6 @@ def label_line_rejects(label_lines: DataFrame) -> DataFrame:
             .select("entry_id", "batch_id", "line", "reason"))
 
 
-def labeled_records(df: DataFrame, id_col: str, label_col: str) -> DataFrame:
-    """Any table as (record_id, label) records; rows with a null label are ignored."""
-    return (df.where(F.col(label_col).isNotNull())
-            .select(F.col(id_col).alias("record_id"), F.col(label_col).alias("label")))
-
-
 # -------------------------------------------------------------- documents
 
 def load_documents(doc_lines: DataFrame) -> DataFrame:
