@@ -54,6 +54,13 @@ def group_codes(table: pa.Table | pa.RecordBatch, keys: list[str]):
     """Integer code per row for the distinct combinations of the key columns."""
     if len(keys) == 0:
         return np.zeros(table.num_rows, dtype=np.int64), [()]
+    if len(keys) == 1:
+        column = table.column(keys[0])
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        encoded = column.dictionary_encode(null_encoding="encode")
+        codes = encoded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        return codes, [(value,) for value in encoded.dictionary.to_pylist()]
     cols = [table.column(k).to_pylist() for k in keys]
     tuples = list(zip(*cols))
     index: dict = {}
