@@ -679,3 +679,18 @@ SELECT n.dataset, n.n_points, 8 AS k, 4 AS n_parts, s.avg_dist
 FROM (SELECT dataset, count(*)::BIGINT AS n_points FROM pts GROUP BY dataset) n
 LEFT JOIN (SELECT a.g, avg(list_distance(a.v, b.v)) AS avg_dist
            FROM sel a JOIN sel b ON a.g = b.g AND a.id < b.id GROUP BY a.g) s ON s.g = n.dataset"""
+
+POINT_STATS_SQL = "WITH " + _LINE_CHECKS.strip() + """,
+line_stats AS (SELECT 'point_lines' AS source, dataset, count(*)::BIGINT AS n_ids,
+                      count(*) FILTER (WHERE reason IS NULL)::BIGINT AS n_valid
+               FROM checked GROUP BY dataset),
+""" + _VECTOR_CHECKS.strip().replace("checked AS", "vchecked AS").replace(
+    "FROM checked WHERE", "FROM vchecked WHERE").replace("pts AS", "vpts AS") + """,
+vector_stats AS (SELECT 'point_vectors' AS source, dataset, count(*)::BIGINT AS n_ids,
+                        count(*) FILTER (WHERE reason IS NULL)::BIGINT AS n_valid
+                 FROM vchecked GROUP BY dataset)
+SELECT source, dataset,
+       (CASE dataset WHEN 'grid2' THEN 2 WHEN 'blobs8' THEN 8 WHEN 'shell16' THEN 16
+                     WHEN 'ring2' THEN 2 WHEN 'emb32' THEN 32 END)::INTEGER AS dim,
+       n_ids, n_valid
+FROM (SELECT * FROM line_stats UNION ALL SELECT * FROM vector_stats)"""

@@ -19,6 +19,7 @@ CASES = [
     (documents, "doc_term_counts"), (documents, "word_count"), (documents, "distinct_words"),
     (documents, "avg_word_length"), (documents, "top_words"), (documents, "word_count_report"),
     (points, "load_points"), (points, "point_line_rejects"), (points, "point_vector_rejects"),
+    (points, "point_stats"),
     (points, "assign_parts"), (points, "sample_points"), (points, "diameter_exact"),
     (points, "diameter_sampled"), (points, "farthest_pair"), (points, "nearest_center_distance"),
     (points, "avg_pairwise_distance"), (points, "embedding_pair_stats"),
