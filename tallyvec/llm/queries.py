@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyvec.llm.language import fit_languages, identify_language
 from tallyvec.llm.main_text import extract_main_text
+from tallyvec.llm.mixing import mix_documents
 from tallyvec.llm.packing import pack_documents
+from tallyvec.llm.personal_data import FORMS, find_personal_data, spelled
 from tallyvec.llm.token_counts import count_tokens
 from tallyvec.llm.winnowing import fingerprint_documents
 
@@ -50,3 +52,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)))
     model = fit_languages(documents.where(~F.col("held_out")))
     return identify_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+#: Sources and languages are evened out somewhat, topics keep their shares.
+MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's sampling probability for the target mixture, and whether it is drawn."""
+    return mix_documents(table(spark, folder, "documents"), MIXTURE).drop("text", "n_chars")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the personal data in every document."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = (F.size(F.filter(kinds, lambda k: k == F.lit(i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(FORMS))
+    return found.select("doc_id", *counts, F.sha2(spelled(F.col("known")), 256).alias("base_sha256"),
+                        spelled(F.col("found")).alias("spans"))
