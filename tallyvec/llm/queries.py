@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyvec.llm.language import fit_languages, identify_language
 from tallyvec.llm.main_text import extract_main_text
 from tallyvec.llm.mixing import mix_documents
+from tallyvec.llm.near_duplicates import near_duplicate_groups
 from tallyvec.llm.packing import pack_documents
 from tallyvec.llm.personal_data import FORMS, find_personal_data, spelled
 from tallyvec.llm.token_counts import count_tokens
@@ -71,3 +72,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
               for i, kind in enumerate(FORMS))
     return found.select("doc_id", *counts, F.sha2(spelled(F.col("known")), 256).alias("base_sha256"),
                         spelled(F.col("found")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicate_groups(table(spark, folder, "documents")).drop("row")
