@@ -36,3 +36,36 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     ends = np.cumsum(lengths)
     shift = np.repeat(starts - (ends - lengths), lengths)
     return values[shift + np.arange(total)]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that hold whole groups, and where each group begins (and the last ends).
+
+    The rows must come sorted by the integer ``columns``; a group that reaches into the next
+    batch waits for it.
+    """
+
+    def edges(rows: pa.RecordBatch) -> np.ndarray:
+        change = np.zeros(max(rows.num_rows - 1, 0), bool)
+        for column in columns:
+            values = rows[column].to_numpy()
+            change |= values[1:] != values[:-1]
+        return np.concatenate([[0], np.flatnonzero(change) + 1, [rows.num_rows]])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held and any(held[-1][c][-1] != batch[c][0] for c in columns):
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            yield rows, edges(rows)
+            held = []
+        last = int(edges(batch)[-2])
+        if last:
+            rows = pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()[0]
+            yield rows, edges(rows)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        yield rows, edges(rows)

@@ -11,6 +11,7 @@ from tallyvec.llm.language import fit_languages, identify_language
 from tallyvec.llm.main_text import extract_main_text
 from tallyvec.llm.mixing import mix_documents
 from tallyvec.llm.near_duplicates import near_duplicate_groups
+from tallyvec.llm.neighbours import link_vectors
 from tallyvec.llm.packing import pack_documents
 from tallyvec.llm.personal_data import FORMS, find_personal_data, spelled
 from tallyvec.llm.token_counts import count_tokens
@@ -77,3 +78,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicate_groups(table(spark, folder, "documents")).drop("row")
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of the embeddings."""
+    return link_vectors(table(spark, folder, "embeddings"))
