@@ -14,6 +14,7 @@ from tallyvec.llm.near_duplicates import near_duplicate_groups
 from tallyvec.llm.neighbours import link_vectors
 from tallyvec.llm.packing import pack_documents
 from tallyvec.llm.personal_data import FORMS, find_personal_data, spelled
+from tallyvec.llm.repeats import remove_repeats
 from tallyvec.llm.token_counts import count_tokens
 from tallyvec.llm.winnowing import fingerprint_documents
 
@@ -83,3 +84,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of the embeddings."""
     return link_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    found = remove_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
