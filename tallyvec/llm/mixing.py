@@ -53,7 +53,7 @@ def rake(cells: DataFrame, names: list[str], rounds: int = 30, tolerance: float
             cells = cells.withColumn("weight", F.col("weight") * F.col(f"_{name}_target") / F.col("_sum")).drop("_sum")
             misses.append(f"_{name}_miss")
         cells = cells.checkpoint()
-        if cells.agg(F.max(F.greatest(*misses))).first()[0] <= tolerance:
+        if (cells.agg(F.max(F.greatest(*misses))).first()[0] or 0) <= tolerance:
             break
         cells = cells.drop(*misses)
     return cells

@@ -1,11 +1,4 @@
-"""Token ids of whole texts, cut into pieces that fit a sequence.
-
-A byte-level tokenizer never merges across the gap between a word and the space
-that follows it, so a text's ids are those of its words, each with the space
-before it, put together. Each distinct word of a batch is encoded once. Texts
-where a space touches other white space go through the tokenizer whole, as runs of
-white space are split by what follows them.
-"""
+"""Token ids of whole texts, cut into pieces that fit a sequence."""
 
 from __future__ import annotations
 
@@ -14,61 +7,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyvec.llm.batches import gather, slices, texts_of
+from tallyvec.llm.batches import slices, texts_of
 
-SPACE_RUN = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
-             r"| [\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
-REMEMBERED_WORDS = 300_000
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
 
 
-class WordEncoder:
-    """Token ids of short strings as bytes; remembers a bounded number of them."""
+class TextEncoder:
+    """A byte-level tokenizer file's ids, from a merge loop that is several times as fast.
+
+    In such a vocabulary the ids of merged tokens follow the order of the merges, so it
+    can be read as a table of ranks. Texts that hold the string of a special token go
+    through the tokenizer itself, which gives them that token.
+    """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def words(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, np.uint32).tobytes()
-        return [self.known[w] for w in words]
-
-
-def encode_texts(texts: pa.Array, encoder: WordEncoder) -> Iterator[np.ndarray]:
-    """The ids of each text, as the tokenizer gives them for the whole text."""
-    odd = pc.match_substring_regex(texts, SPACE_RUN)
-    for special in encoder.specials:
-        odd = pc.or_(odd, pc.match_substring(texts, special))
-    odd = odd.to_numpy(zero_copy_only=False)
-    words = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")
-    coded = words.flatten().dictionary_encode()
-    codes, spelled = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    ends = np.cumsum(pc.list_value_length(words).to_numpy())
-    starts = np.concatenate([[0], ends[:-1]])
-    # a text's first word has no space before it: those words follow the others in the table
-    first, first_codes = np.unique(codes[starts], return_inverse=True)
-    codes = codes.copy()
-    codes[starts] = len(spelled) + first_codes
-    ids = encoder.words([" " + w for w in spelled] + [spelled[i] for i in first])
-    lengths = np.array([len(x) // 4 for x in ids], np.int64)
-    flat = gather(np.frombuffer(b"".join(ids), np.uint32), (np.cumsum(lengths) - lengths)[codes], lengths[codes])
-    cuts = np.cumsum(lengths[codes])[ends - 1]
-    begin = 0
-    for i, end in enumerate(cuts):
-        yield encoder.whole(texts[i].as_py()) if odd[i] else flat[begin:end]
-        begin = end
+        # printable bytes stand for themselves in the file, the others for the characters from 256 on
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in plain]
+        byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+        assert set(byte_of) == set(pre_tokenizers.ByteLevel.alphabet())
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()
+                 if token not in self.specials}
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        if any(special in text for special in self.specials):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.fast.encode_ordinary(text), np.uint32)
 
 
 def cut(ids: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -91,12 +64,12 @@ def token_pieces(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text:
     """
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         for batch in batches:
             for part in slices(batch, text):
                 rows = []
-                for i, ids in enumerate(encode_texts(texts_of(part[text]), encoder)):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                for i, value in enumerate(texts_of(part[text]).to_pylist()):
+                    ids = np.append(encoder.ids(value), np.uint32(end_id)).astype("<u4")
                     rows += [(i, n, start, len(x), zlib.crc32(x)) for n, (start, x) in enumerate(cut(ids, size))]
                 owner, piece, start, length, crc = (pa.array(x) for x in np.array(rows, np.int64).T)
                 yield pa.RecordBatch.from_arrays([part[key].take(owner), piece.cast(pa.int32()), start, length, crc],
