@@ -23,8 +23,7 @@ def rank_rows(df: DataFrame, order: list, name: str = "rank", partitions: int |
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    held = Materialized(ranged)
-    stable = held.df
+    stable = Materialized(ranged, reliable=True).df
     per_part = (stable.groupBy(F.shiftright("_mid", _LOCAL_BITS).alias("_pid"))
                 .agg(F.count("*").alias("_cnt")).collect())
     offsets, total = [], 0

@@ -42,7 +42,9 @@ def read_lines(spark: SparkSession, folder: str, strip_cr: bool = False) -> Data
     text = F.col("text")
     if strip_cr:
         text = F.regexp_replace(text, "\r\\z", "")
-    rel = F.expr(f"substring(_path, {len(root) + 2})")
+    # paths come percent-encoded, where a plus sign stands for itself
+    decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    rel = F.substring(decoded, len(root) + 2, 1 << 30)
     return (raw.join(offsets.select("_path", "_start", "_first", "_off"), ["_path", "_start"])
             .select(rel.alias("file"),
                     (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),

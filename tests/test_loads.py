@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tallyvec.sources.tables import append_new
 from tallyvec.plans import documents, loads, points, records
 
 
@@ -57,3 +58,11 @@ def test_documents_and_points_loads(spark, sf001):
     loads.load_points(point_lines, out)
     got = spark.read.parquet(os.path.join(out, "points"))
     assert _rows(got, ["point_id"]) == _rows(points.load_points(spark, sf001), ["point_id"])
+
+
+def test_restart_after_a_first_write_that_committed_nothing(spark, tmp_path):
+    (tmp_path / "table" / "_temporary" / "0").mkdir(parents=True)
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, text string")
+    append_new(rows.limit(1), str(tmp_path / "table"), ["id"])
+    append_new(rows, str(tmp_path / "table"), ["id"])
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "table")).collect()) == [1, 2]

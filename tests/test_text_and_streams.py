@@ -31,6 +31,21 @@ def test_documents_numbering_and_cr(spark):
                    (5, "b/x.txt", 3, "tab\there"), (6, "b/x.txt", 4, "last")]
 
 
+def test_file_names_keep_their_characters(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="names-"), "in put+é%20")
+    names = ["a b/x y.txt", "a+b/é%41.txt", "x.txt"]
+    for name in names:
+        _write(folder, name, ["1 a"])
+    assert sorted(r.file for r in T.read_document_files(spark, folder).collect()) == sorted(names)
+
+
+def test_points_of_a_file_with_a_space_in_its_name(spark):
+    folder = tempfile.mkdtemp(prefix="points-")
+    _write(folder, "my set.txt", ["1,2"])
+    points, rejects = T.read_point_files(spark, folder, dims={"my set": 2})
+    assert [(r.dataset, r.v) for r in points.collect()] == [("my set", [1.0, 2.0])] and not rejects.count()
+
+
 def test_line_numbers_do_not_depend_on_splits(spark):
     folder = tempfile.mkdtemp(prefix="split-")
     lines = [f"{i} {'w' * (i % 37)}" for i in range(20000)]
