@@ -22,7 +22,7 @@ from .pairs import _arrow_type
 REF_BYTES = 64 << 20   # largest payload of chosen points shipped with one pass
 ROW_CHUNK_CELLS = 1 << 22  # rows x chosen points handled at once inside a kernel
 
-MODES = ("nearest", "farthest", "reach", "spread")
+MODES = ("nearest", "reach", "spread")
 
 
 def collect_refs(refs: DataFrame, group_cols: list[str]) -> dict:
@@ -64,8 +64,6 @@ def _out_schema(points: DataFrame, group_cols: list[str], mode: str) -> T.Struct
     extra = {
         "nearest": [T.StructField("id", T.LongType()), T.StructField("ref_id", T.LongType()),
                     T.StructField("d2", T.DoubleType())],
-        "farthest": [T.StructField("id", T.LongType()), T.StructField("d2", T.DoubleType()),
-                     T.StructField("v", T.ArrayType(T.DoubleType()))],
         "reach": [T.StructField("d2", T.DoubleType())],
         "spread": [T.StructField("dist_sum", T.DoubleType()), T.StructField("n_pairs", T.LongType())],
     }[mode]
@@ -102,7 +100,7 @@ def _kernel(mode: str, group_cols: list[str], payload: dict, exclude: dict,
                 taken = exclude.get(key, ref_ids)
                 x_all = matrix_of(v, rows)
                 step = max(1, ROW_CHUNK_CELLS // max(1, len(ref_ids)))
-                best = None  # farthest: (d2, id, row); reach: d2; spread: (sum, count)
+                best = None
                 acc_sum, acc_cnt = 0.0, 0
                 for s in range(0, len(rows), step):
                     sl = slice(s, s + step)
@@ -116,18 +114,6 @@ def _kernel(mode: str, group_cols: list[str], payload: dict, exclude: dict,
                         out["id"].extend(pid.tolist())
                         out["ref_id"].extend(ref_ids[j].tolist())
                         out["d2"].extend(d2[np.arange(len(pid)), j].tolist())
-                    elif mode == "farthest":
-                        m = d2.min(axis=1)
-                        free = ~np.isin(pid, taken)
-                        if not free.any():
-                            continue
-                        m_free, id_free = m[free], pid[free]
-                        top = m_free.max()
-                        tied = np.nonzero(m_free == top)[0]
-                        t = tied[np.argmin(id_free[tied])]
-                        cand = (float(top), int(id_free[t]), int(np.nonzero(free)[0][t]) + s)
-                        if best is None or (cand[0], -cand[1]) > (best[0], -best[1]):
-                            best = cand
                     elif mode == "reach":
                         free = ~np.isin(pid, taken)
                         if free.any():
@@ -145,8 +131,6 @@ def _kernel(mode: str, group_cols: list[str], payload: dict, exclude: dict,
                     vals = {"dist_sum": acc_sum, "n_pairs": acc_cnt}
                 elif best is None:
                     continue
-                elif mode == "farthest":
-                    vals = {"id": best[1], "d2": best[0], "v": x_all[best[2]].tolist()}
                 else:
                     vals = {"d2": best}
                 for c, val in zip(group_cols, key):
@@ -164,9 +148,7 @@ def against_refs(points: DataFrame, payload: dict, group_cols: list[str], mode:
     """Measure ``points`` (group..., id, v) against the chosen points and merge partials.
 
     nearest: per point (group..., id, ref_id, d2), the closest chosen point, ties
-    to the smallest chosen id. farthest: per group the unchosen point whose
-    closest chosen point is farthest, ties to the smallest id (group..., id, d2,
-    v). reach: per group the largest distance from an unchosen point to a chosen
+    to the smallest chosen id. reach: per group the largest distance from an unchosen point to a chosen
     one (group..., d2). spread: per group the sum and count of distances over
     (point, chosen point) pairs of distinct ids.
     """
@@ -175,8 +157,6 @@ def against_refs(points: DataFrame, payload: dict, group_cols: list[str], mode:
     src = points.select(*group_cols, "id", "v")
     chunks = list(_chunks(payload, ref_bytes)) or [{}]
     exclude = {k: ids for k, (ids, _) in payload.items()}
-    if len(chunks) > 1 and mode == "farthest":
-        return _farthest_chunked(points, payload, group_cols, ref_bytes)
     schema = _out_schema(points, group_cols, mode)
     parts = [src.mapInArrow(_kernel(mode, group_cols, chunk, exclude, schema), schema)
              for chunk in chunks]
@@ -189,31 +169,7 @@ def against_refs(points: DataFrame, payload: dict, group_cols: list[str], mode:
         best = F.min(F.struct("d2", "ref_id")).alias("b")
         return union.groupBy(*group_cols, "id").agg(best).select(
             *group_cols, "id", F.col("b.ref_id").alias("ref_id"), F.col("b.d2").alias("d2"))
-    if mode == "farthest":
-        best = F.min(F.struct((-F.col("d2")).alias("neg"), "id", "v")).alias("b")
-        return union.groupBy(*group_cols).agg(best).select(
-            *group_cols, F.col("b.id").alias("id"), (-F.col("b.neg")).alias("d2"),
-            F.col("b.v").alias("v"))
     if mode == "reach":
         return union.groupBy(*group_cols).agg(F.max("d2").alias("d2"))
     return union.groupBy(*group_cols).agg(F.sum("dist_sum").alias("dist_sum"),
                                           F.sum("n_pairs").cast("long").alias("n_pairs"))
-
-
-def _farthest_chunked(points: DataFrame, payload: dict, group_cols: list[str],
-                      ref_bytes: int) -> DataFrame:
-    """The farthest point from a chosen set too large for one pass.
-
-    Each point's closest chosen point is merged over the chunks first (an exact
-    per-point minimum), then the farthest unchosen point of each group is taken.
-    """
-    spark = points.sparkSession
-    near = against_refs(points, payload, group_cols, "nearest", ref_bytes)
-    taken = spark.createDataFrame(
-        [k + (int(i),) for k, (ids, _) in payload.items() for i in ids],
-        T.StructType([points.schema[c] for c in group_cols] + [T.StructField("id", T.LongType())]))
-    free = near.join(taken, group_cols + ["id"], "left_anti")
-    best = F.min(F.struct((-F.col("d2")).alias("neg"), "id")).alias("b")
-    win = free.groupBy(*group_cols).agg(best).select(
-        *group_cols, F.col("b.id").alias("id"), (-F.col("b.neg")).alias("d2"))
-    return win.join(points.select(*group_cols, "id", "v"), group_cols + ["id"])

@@ -8,15 +8,16 @@ the smallest id, and no id is ever picked twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import DEFAULT_SEED, seeded_hash
+from ..functions.columns import DEFAULT_SEED, seeded_hash, squared_distance
 from ..session import Materialized
 from .counting import check_positive
-from .pairs import DEFAULT_BLOCK, _arrow_type, far_partners, group_sizes
-from .distances import against_refs
+from .pairs import DEFAULT_BLOCK, far_partners, group_sizes
 
 
 def _selection_df(spark, points: DataFrame, group_cols: list[str], picks: dict,
@@ -50,128 +51,47 @@ def require_more_than(sizes, group_cols: list[str], k: int) -> None:
         raise ValueError(f"k = {k} is not below the number of points of groups {small}")
 
 
-LOCAL_GROUP_BYTES = 32 << 20  # groups whose coordinates fit in this are traversed in one task
-
-
 def farthest_first(points: DataFrame, group_cols: list[str], k: int, seed: int = DEFAULT_SEED,
-                   first_ids: dict | None = None, strict: bool = True,
-                   with_vectors: bool = False, local_limit: int = LOCAL_GROUP_BYTES):
-    """Farthest-first traversal in every group: {group: [id, ...]} in order of choice.
+                   first_by: Column | None = None, strict: bool = True) -> DataFrame:
+    """Farthest-first traversal in every group: (group..., rank, id, v, d2).
 
-    The first center is the point of smallest h(id) (or ``first_ids[group]``);
+    The first center is the point of smallest h(id) (or of smallest ``first_by``);
     each next one is the unchosen point farthest from its closest chosen center,
-    ties to the smallest id. Each of the k - 1 rounds is one distributed pass:
-    every task measures its points against the chosen centers (k per group at
-    most, shipped with the task) and only each group's best candidate leaves the
-    task. A group whose counted coordinates take at most ``local_limit`` bytes
-    (points x dimension x 8) is instead traversed inside one task with the same
-    arithmetic and tie rules, which saves k - 1 jobs. With ``strict``, a group with at most k points is an
-    error; otherwise such a group contributes all of its points.
+    ties to the smallest id. d2 is that squared distance, null for the first.
+
+    Every point carries its distance to the closest center so far, so a round
+    measures it against the newest center alone. Only that center, one row per group,
+    is sent to the points, and one row per group and task comes back; nothing is
+    gathered by group. With ``strict``, a group with at most k points is an error;
+    otherwise such a group contributes all of its points.
     """
     k = check_positive("k", k)
-    spark = points.sparkSession
-    held = Materialized(points.select(*group_cols, "id", "v"))
-    try:
-        pts = held.df
-        first = (pts.groupBy(*group_cols)
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.min(F.struct(seeded_hash("id", seed).alias("h"), "id", "v")).alias("b"))
-                 .collect())
-        if strict:
-            require_more_than(first, group_cols, k)
-        chosen: dict = {}
-        vectors: dict = {}
-        sizes = {}
-        for r in first:
-            key = tuple(r[c] for c in group_cols)
-            sizes[key] = r["n"]
-            chosen[key] = [int(r["b"]["id"])]
-            vectors[key] = [list(r["b"]["v"])]
-        if first_ids:
-            pinned = [(key, int(i)) for key, i in first_ids.items() if key in chosen]
-            if pinned:
-                cond = None
-                for key, i in pinned:
-                    c = F.col("id") == F.lit(i)
-                    for col_name, val in zip(group_cols, key):
-                        c = c & (F.col(col_name) == F.lit(val))
-                    cond = c if cond is None else cond | c
-                for r in pts.where(cond).collect():
-                    key = tuple(r[c] for c in group_cols)
-                    chosen[key] = [int(r["id"])]
-                    vectors[key] = [list(r["v"])]
-        small = [key for key in chosen
-                 if sizes[key] * len(vectors[key][0]) * 8 <= local_limit]
-        if small and k > 1:
-            _traverse_in_task(pts, group_cols, small, k, chosen, vectors)
-        for _ in range(k - 1):
-            active = [key for key in chosen
-                      if key not in small and len(chosen[key]) < min(k, sizes[key])]
-            if not active:
-                break
-            payload = {key: _packed(chosen[key], vectors[key]) for key in active}
-            subset = _only_groups(pts, group_cols, active)
-            for r in against_refs(subset, payload, group_cols, "farthest").collect():
-                key = tuple(r[c] for c in group_cols)
-                chosen[key].append(int(r["id"]))
-                vectors[key].append(list(r["v"]))
-        if with_vectors:
-            return chosen, vectors
-        return chosen
-    finally:
+    if strict:
+        require_more_than(group_sizes(points, group_cols), group_cols, k)
+    left = points.select(*group_cols, "id", "v", F.lit(None).cast("double").alias("d2"))
+    order = seeded_hash("id", seed) if first_by is None else first_by
+    newest = _smallest(left, group_cols, order)
+    chosen, held = [newest], None
+    for _ in range(k - 1):
+        center = newest.select(*group_cols, F.col("id").alias("_id"), F.col("v").alias("_v"))
+        nearer = Materialized(left.join(F.broadcast(center), group_cols).where("id != _id").select(
+            *group_cols, "id", "v", F.least("d2", squared_distance("v", "_v")).alias("d2")))
+        left = nearer.df
+        newest = _smallest(left, group_cols, -F.col("d2"))
+        chosen.append(newest)
+        if held:
+            held.release()
+        held = nearer
+    if held:
         held.release()
+    ranked = [c.withColumn("rank", F.lit(i)) for i, c in enumerate(chosen, 1)]
+    return reduce(DataFrame.unionByName, ranked).select(*group_cols, "rank", "id", "v", "d2")
 
 
-def _traverse_in_task(pts: DataFrame, group_cols: list[str], groups: list, k: int,
-                      chosen: dict, vectors: dict) -> None:
-    """Finish the traversal of each (size-checked, small) group in one applyInArrow task."""
-    import numpy as np
-    import pyarrow as pa
-
-    from ..functions.kernels import matrix_of, sqdist
-
-    starts = {key: ids[0] for key, ids in chosen.items() if key in set(groups)}
-    schema = T.StructType([pts.schema[c] for c in group_cols] + [
-        T.StructField("rank", T.IntegerType()), T.StructField("id", T.LongType()),
-        T.StructField("v", T.ArrayType(T.DoubleType()))])
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-
-    def kernel(table: pa.Table) -> pa.Table:
-        key = tuple(table.column(c)[0].as_py() for c in group_cols)
-        ids = table.column("id").to_numpy()
-        x = matrix_of(table.column("v"))
-        taken = np.zeros(len(ids), dtype=bool)
-        pick = int(np.nonzero(ids == starts[key])[0][0])
-        order = [pick]
-        taken[pick] = True
-        near = sqdist(x, x[pick:pick + 1])[:, 0]
-        while len(order) < min(k, len(ids)):
-            cand = np.where(taken, -np.inf, near)
-            top = cand.max()
-            tied = np.nonzero(cand == top)[0]
-            pick = int(tied[np.argmin(ids[tied])])
-            order.append(pick)
-            taken[pick] = True
-            near = np.minimum(near, sqdist(x, x[pick:pick + 1])[:, 0])
-        out = {c: [key[i]] * len(order) for i, c in enumerate(group_cols)}
-        out.update(rank=list(range(1, len(order) + 1)), id=[int(ids[i]) for i in order],
-                   v=[x[i].tolist() for i in order])
-        return pa.table(out, schema=arrow_schema)
-
-    rows = (_only_groups(pts, group_cols, groups).groupBy(*group_cols)
-            .applyInArrow(kernel, schema).collect())
-    for key in groups:
-        chosen[key], vectors[key] = [], []
-    for r in sorted(rows, key=lambda r: r["rank"]):
-        key = tuple(r[c] for c in group_cols)
-        chosen[key].append(int(r["id"]))
-        vectors[key].append(list(r["v"]))
-
-
-def _packed(ids, vecs):
-    import numpy as np
-    order = np.argsort(np.array(ids, dtype=np.int64), kind="stable")
-    return (np.array(ids, dtype=np.int64)[order], np.array(vecs, dtype=np.float64)[order])
+def _smallest(points: DataFrame, group_cols: list[str], order: Column) -> DataFrame:
+    """The point of each group with the smallest ``order``, then id, computed once."""
+    best = points.groupBy(*group_cols).agg(F.min(F.struct(order.alias("by"), "id", "v", "d2")).alias("b"))
+    return Materialized(best.select(*group_cols, "b.id", "b.v", "b.d2"), reliable=True, eager=True).df
 
 
 def _only_groups(points: DataFrame, group_cols: list[str], keys: list) -> DataFrame:
@@ -183,30 +103,20 @@ def _only_groups(points: DataFrame, group_cols: list[str], keys: list) -> DataFr
 
 
 def kcenter(points: DataFrame, group_cols: list[str], k: int, seed: int = DEFAULT_SEED,
-            first_ids: dict | None = None, id_name: str = "point_id") -> DataFrame:
+            id_name: str = "point_id") -> DataFrame:
     """k farthest-first centers per group: (group..., rank, id). Needs more than k points."""
-    picks = farthest_first(points, group_cols, k, seed, first_ids, strict=True)
-    return _selection_df(points.sparkSession, points, group_cols, picks, id_name)
+    return farthest_first(points, group_cols, k, seed).select(*group_cols, "rank", F.col("id").alias(id_name))
 
 
 def coreset(points: DataFrame, group_cols: list[str], k: int, L: int,
             seed: int = DEFAULT_SEED, part_col: str = "part") -> DataFrame:
     """Farthest-first traversal inside every (group, part) of ``points`` (part given).
 
-    Returns (group..., part, rank, point_id); a part with at most k points
+    Returns (group..., part, rank, id, v); a part with at most k points
     contributes all of them.
     """
-    k = check_positive("k", k)
     check_positive("L", L)
-    keys = group_cols + [part_col]
-    picks = farthest_first(points, keys, k, seed, strict=False)
-    return _selection_df(points.sparkSession, points, keys, picks)
-
-
-def coreset_points(points: DataFrame, selection: DataFrame, group_cols: list[str]) -> DataFrame:
-    """The points (group..., id, v) chosen in a coreset selection."""
-    ids = selection.select(*group_cols, F.col("point_id").alias("id"))
-    return points.join(ids, group_cols + ["id"], "left_semi")
+    return farthest_first(points, group_cols + [part_col], k, seed, strict=False).drop("d2")
 
 
 def matching(points: DataFrame, group_cols: list[str], k: int,
@@ -330,22 +240,13 @@ def diverse_subset(points: DataFrame, group_cols: list[str], k: int, L: int,
     """Two-round diversity maximization: per-part coresets, then matching on their union."""
     k = check_positive("k", k)
     check_positive("L", L)
-    spark = points.sparkSession
-    keys = group_cols + [part_col]
-    core_picks = farthest_first(points, keys, k, seed, strict=False)
-    core_sel = _selection_df(spark, points, keys, core_picks)
-    counts: dict = {}
-    for key, ids in core_picks.items():
-        group = key[:len(group_cols)]
-        counts[group] = counts.get(group, 0) + len(ids)
-    sizes = [{**dict(zip(group_cols, g)), "n": n} for g, n in counts.items()]
-    core = coreset_points(points.drop(part_col), core_sel, group_cols)
-    picks = matching(core, group_cols, k, sizes=sizes)
-    return _selection_df(spark, points, group_cols, picks, id_name)
+    core = coreset(points, group_cols, k, L, seed, part_col).select(*group_cols, "id", "v")
+    picks = matching(core, group_cols, k)
+    return _selection_df(points.sparkSession, points, group_cols, picks, id_name)
 
 
 def selected_vectors(points: DataFrame, selection: DataFrame, group_cols: list[str],
                      id_name: str = "point_id") -> DataFrame:
     """Join a small selection back to its vectors: (group..., rank, id, v)."""
     sel = selection.withColumnRenamed(id_name, "id")
-    return points.join(F.broadcast(sel), group_cols + ["id"]).select(*group_cols, "rank", "id", "v")
\ No newline at end of file
+    return points.join(F.broadcast(sel), group_cols + ["id"]).select(*group_cols, "rank", "id", "v")

@@ -8,6 +8,8 @@ so the hot word costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,20 +19,6 @@ from .counting import check_positive, side_by_side
 WORD_STRATEGIES = ("direct", "salted", "partitioned")
 
 
-def spread_documents(docs: DataFrame) -> DataFrame:
-    """Hash documents over the cluster when the input has fewer splits than cores.
-
-    Tokenizing is the heavy per-row step. A large table is read in many splits
-    and needs nothing; a small file with one row group would otherwise be
-    tokenized by a single task.
-    """
-    spark = docs.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores, "doc_id")
-    return docs
-
-
 def tokenize(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
     """(doc_id, pos, word): one row per word occurrence, pos from 0 within the document.
 
@@ -82,6 +70,13 @@ def word_count(docs: DataFrame, strategy: str = "direct", K: int = 4,
     return per_bucket.groupBy("word").agg(F.sum("_n").cast("long").alias("n"))
 
 
+def differing_counts(*counts: DataFrame) -> DataFrame:
+    """(word): words that some of the tables (word, n) lack or count differently."""
+    every = reduce(DataFrame.unionByName, counts)
+    same = (F.count(F.lit(1)) == len(counts)) & (F.min("n") == F.max("n"))
+    return every.groupBy("word").agg(same.alias("same")).where("not same").select("word")
+
+
 def vocabulary_stats(counts: DataFrame) -> DataFrame:
     """From (word, n): distinct_words, avg_len and avg_len_floor (code points, distinct words)."""
     return (counts.agg(F.count(F.lit(1)).alias("distinct_words"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import DEFAULT_SEED, words_of
 from ..operators import counting as C
 from ..operators import words as W
+from ..session import new_folder
 from ..sources import landing as S
 
 K_DEFAULT = 4
@@ -98,11 +99,23 @@ def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
     return W.distinct_words_approx(_docs(spark, folder))
 
 
-def word_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT) -> DataFrame:
-    """Documents, word occurrences, vocabulary size and mean distinct-word length."""
+def word_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT,
+                      out: str | None = None) -> DataFrame:
+    """Documents, word occurrences, vocabulary size and mean distinct-word length.
+
+    Writes the table ``word_counts`` (word, n) into ``out``, by default a new folder in
+    shared storage, and checks that every counting strategy gives the same counts.
+    ``out`` must not hold that table yet.
+    """
     C.check_positive("K", K)
     docs = _docs(spark, folder)
-    return W.corpus_stats(docs, W.word_count(docs))
+    table = f"{out or new_folder(spark, 'word_count_report')}/word_counts"
+    W.word_count(docs).write.parquet(table)
+    counts = spark.read.parquet(table)
+    differing = W.differing_counts(counts, W.word_count(docs, "salted", K), W.word_count(docs, "partitioned", K))
+    if wrong := differing.take(5):
+        raise RuntimeError(f"counting strategies disagree on {[r['word'] for r in wrong]}")
+    return W.corpus_stats(docs, counts)
 
 
 # ------------------------------------------------------------ DuckDB statements

@@ -10,20 +10,23 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_SEED, POINT_LINE_DIMS, POINT_VECTOR_DIMS, part_of
+from ..functions.kernels import sqdist
 from ..operators import pairs as P
 from ..operators import selection as Sel
 from ..operators.counting import check_positive
 from ..operators.distances import against_refs, collect_refs
-from ..session import Materialized
+from ..session import Materialized, new_folder
 from ..sources import landing as S
 
 K_DEFAULT = 8
 L_DEFAULT = 4
-ANCHORS = 2048  # expected anchor points per dataset for the mean-distance estimate
+TOLERANCE = 0.01  # allowed relative error of the mean-distance estimate
+FIRST_SAMPLE, LEAST_ANCHORS = 1024, 256  # points that show the spread of distances; anchors for any spread
 G = ["dataset"]
 
 
@@ -75,13 +78,7 @@ def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED,
 
 def kcenter_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per dataset the exact diameter of the k farthest-first centers."""
-    picks, vecs = Sel.farthest_first(points, G, k, seed, strict=True, with_vectors=True)
-    spark = points.sparkSession
-    rows = [(key[0], int(i), [float(x) for x in v]) for key in picks
-            for i, v in zip(picks[key], vecs[key])]
-    centers = _rows_df(spark, rows, "dataset string, id long, v array<double>")
-    counts = [{"dataset": key[0], "n": len(ids)} for key, ids in picks.items()]
-    return exact_pairs(centers, counts).select("dataset", "diameter")
+    return exact_pairs(Sel.farthest_first(points, G, k, seed).select("dataset", "id", "v")).select("dataset", "diameter")
 
 
 def nearest_to_sample(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,43 +86,48 @@ def nearest_to_sample(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Da
     return against_refs(points, payload, G, "nearest")
 
 
-def centers_with_vectors(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> dict:
-    picks, vecs = Sel.farthest_first(points, G, k, seed, strict=True, with_vectors=True)
-    return {key: Sel._packed(picks[key], vecs[key]) for key in picks}
-
-
-def mean_distance_estimate(points: DataFrame, anchors: int = ANCHORS,
+def mean_distance_estimate(points: DataFrame, tolerance: float = TOLERANCE,
                            seed: int = DEFAULT_SEED) -> DataFrame:
     """Per dataset with two or more points: exact n_pairs and an estimated mean distance.
 
-    About ``anchors`` points per dataset are drawn by a seeded hash (each point
-    independently, so the draw ignores row order and partitioning), and the
-    mean is taken over all (anchor, other point) pairs: O(n * anchors) work
-    instead of O(n^2). A dataset with at most ``anchors`` points is measured
-    exactly.
+    The mean is taken over all pairs of an anchor and another point. How many
+    anchors that needs follows from how much the mean distance differs from point to
+    point, which a first sample shows: as many as keep four standard errors within
+    ``tolerance`` of the mean. Anchors are drawn without replacement by a seeded hash, so
+    the draw ignores row order and partitioning, and their number stays below that
+    of the points and below a bound that does not grow with them.
     """
     spark = points.sparkSession
     sizes = {r["dataset"]: int(r["n"]) for r in P.group_sizes(points, G)}
-    rate = _rows_df(spark, [(d, min(1.0, anchors / n)) for d, n in sizes.items()],
-                    "dataset string, rate double")
-    u = (F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:anchor:"), F.col("id").cast("string"))),
-                            1, 8), 16, 10).cast("double") / F.lit(float(2 ** 32)))
-    picked = points.join(F.broadcast(rate), "dataset").where((u < F.col("rate")) | (F.col("rate") >= 1.0))
-    payload = collect_refs(picked.select("dataset", "id", "v"), G)
-    spread = against_refs(points, payload, G, "spread").collect()
-    rows = []
-    for r in spread:
-        n = sizes[r["dataset"]]
-        if n >= 2 and r["n_pairs"]:
-            rows.append((r["dataset"], n * (n - 1) // 2, float(r["dist_sum"]) / r["n_pairs"]))
-    return _rows_df(spark, rows, "dataset string, n_pairs long, avg_dist double")
+    anchors = {}
+    for (dataset,), (_, first) in collect_refs(Sel.sample_points(points, G, FIRST_SAMPLE, seed), G).items():
+        if len(first) > 1:
+            means = np.sqrt(sqdist(first, first)).sum(axis=1) / (len(first) - 1)
+            errors = 4 * means.std() / (tolerance * means.mean()) if means.any() else 0.0
+            wanted = max(float(errors) ** 2, LEAST_ANCHORS)
+            anchors[dataset] = math.ceil(wanted / (1 + wanted / sizes[dataset]))
+    none = _rows_df(spark, [], "dataset string, n_pairs long, avg_dist double")
+    if not anchors:
+        return none
+    drawn = Sel.sample_points(points, G, max(anchors.values()), seed)
+    limits = _rows_df(spark, list(anchors.items()), "dataset string, anchors int")
+    payload = collect_refs(drawn.join(F.broadcast(limits), "dataset").where("rank <= anchors"), G)
+    rows = [(r["dataset"], sizes[r["dataset"]] * (sizes[r["dataset"]] - 1) // 2, r["dist_sum"] / r["n_pairs"])
+            for r in against_refs(points, payload, G, "spread").collect()]
+    return _rows_df(spark, rows, none.schema)
 
 
 # ------------------------------------------------------------ array jobs
 
-def point_vector_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Array points no distance job may use, with the reason."""
-    return S.point_vector_rejects(S.read_table(spark, folder, "point_vectors"))
+def point_vector_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Array points no distance job may use, with the reason.
+
+    They are written to the table ``rejects`` in ``out``, by default a new folder in shared
+    storage, and read from there. ``out`` must not hold that table yet.
+    """
+    table = f"{out or new_folder(spark, 'point_vector_rejects')}/rejects"
+    S.point_vector_rejects(S.read_table(spark, folder, "point_vectors")).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def assign_parts(spark: SparkSession, folder: str, L: int = L_DEFAULT,
@@ -173,11 +175,10 @@ def avg_pairwise_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_pairwise_distance_approx(spark: SparkSession, folder: str,
-                                 anchors: int = ANCHORS) -> DataFrame:
+                                 tolerance: float = TOLERANCE) -> DataFrame:
     """Mean pairwise distance per dataset, estimated from seeded anchor points."""
-    pts = vector_points(spark, folder)
-    with Materialized(pts) as held:
-        return mean_distance_estimate(held, anchors)
+    with Materialized(vector_points(spark, folder)) as pts:
+        return mean_distance_estimate(pts, tolerance)
 
 
 DIAMETER_METHODS = ("exact", "sampled", "kcenter")
@@ -234,7 +235,7 @@ def kcenter_coreset(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: int
     """Farthest-first traversal inside each of L reproducible parts of every dataset."""
     L = check_positive("L", L)
     pts = _with_parts(vector_points(spark, folder), L, seed)
-    return Sel.coreset(pts, G, k, L, seed).select("dataset", "part", "rank", "point_id")
+    return Sel.coreset(pts, G, k, L, seed).select("dataset", "part", "rank", F.col("id").alias("point_id"))
 
 
 def diverse_matching(spark: SparkSession, folder: str, k: int = K_DEFAULT) -> DataFrame:
@@ -282,9 +283,8 @@ def vector_diversity_report(spark: SparkSession, folder: str, k: int = K_DEFAULT
 def kcenter_clusters(spark: SparkSession, folder: str, k: int = K_DEFAULT,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Every point's closest center (ties to the smaller center id) and the distance."""
-    with Materialized(vector_points(spark, folder)) as pts:
-        payload = centers_with_vectors(pts, k, seed)
     pts = vector_points(spark, folder)
+    payload = collect_refs(Sel.farthest_first(pts, G, k, seed), G)
     near = against_refs(pts, payload, G, "nearest")
     return near.select(F.col("id").alias("point_id"), "dataset", F.col("ref_id").alias("center_id"),
                        F.sqrt("d2").alias("dist"))
@@ -293,11 +293,11 @@ def kcenter_clusters(spark: SparkSession, folder: str, k: int = K_DEFAULT,
 def kcenter_radius(spark: SparkSession, folder: str, k: int = K_DEFAULT,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """The k-center objective per dataset and the point attaining it."""
+    k = check_positive("k", k)
     with Materialized(vector_points(spark, folder)) as pts:
-        payload = centers_with_vectors(pts, k, seed)
-        far = against_refs(pts, payload, G, "farthest").select("dataset", "id", "d2").collect()
-    rows = [(r["dataset"], math.sqrt(r["d2"]), int(r["id"])) for r in far]
-    return _rows_df(spark, rows, "dataset string, radius double, farthest_id long")
+        Sel.require_more_than(P.group_sizes(pts, G), G, k)
+        picks = Sel.farthest_first(pts, G, k + 1, seed, strict=False)
+    return picks.where(F.col("rank") == k + 1).select("dataset", F.sqrt("d2").alias("radius"), F.col("id").alias("farthest_id"))
 
 
 def kcenter_two_round(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: int = L_DEFAULT,
@@ -305,11 +305,9 @@ def kcenter_two_round(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: i
     """Farthest-first traversal on the union of the per-part coresets."""
     k = check_positive("k", k)
     L = check_positive("L", L)
-    with Materialized(_with_parts(vector_points(spark, folder), L, seed)) as pts:
-        sel = Sel.coreset(pts, G, k, L, seed)
-        core = Sel.coreset_points(pts.drop("part"), sel, G)
-        picks = Sel.farthest_first(core, G, k, seed, strict=False)
-    return Sel._selection_df(spark, core, G, picks)
+    core = Sel.coreset(_with_parts(vector_points(spark, folder), L, seed), G, k, L, seed)
+    picks = Sel.farthest_first(core.select("dataset", "id", "v"), G, k, seed, strict=False)
+    return picks.select("dataset", "rank", F.col("id").alias("point_id"))
 
 
 # ------------------------------------------------------------- text jobs
@@ -342,20 +340,33 @@ def point_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diameter_report(spark: SparkSession, folder: str, k: int = K_DEFAULT,
-                    seed: int = DEFAULT_SEED, methods=DIAMETER_METHODS) -> DataFrame:
-    """Exact, sampled and k-center diameters per text point set."""
+                    seed: int = DEFAULT_SEED, methods=DIAMETER_METHODS, out: str | None = None) -> DataFrame:
+    """Exact, sampled and k-center diameters per text point set.
+
+    Invalid lines go to the table ``rejects`` in ``out``, by default a new folder in shared
+    storage. ``out`` must not hold that table yet.
+    """
+    point_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'diameter_report')}/rejects")
     with Materialized(line_points(spark, folder)) as pts:
         rows = _diameter_rows(pts, k, seed, methods)
     return _rows_df(spark, rows, "dataset string, method string, k int, diameter double")
 
 
 def diversity_report(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: int = L_DEFAULT,
-                     seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per text point set: points, k, L and the mean distance of the diverse subset."""
+                     seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """Per text point set: points, k, L and the mean distance of the diverse subset.
+
+    Writes two tables into ``out``, by default a new folder in shared storage: ``rejects``
+    (invalid lines with the reason) and ``chosen_points`` (dataset, rank, point_id).
+    ``out`` must not hold them yet.
+    """
     k = check_positive("k", k)
     L = check_positive("L", L)
+    out = out or new_folder(spark, "diversity_report")
+    point_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
     with Materialized(line_points(spark, folder)) as pts:
-        rows, _ = diversity_rows(pts, k, L, seed)
+        rows, chosen = diversity_rows(pts, k, L, seed)
+    chosen.write.parquet(f"{out}/chosen_points")
     return _rows_df(spark, rows, "dataset string, n_points long, k int, n_parts int, avg_dist double")
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import DEFAULT_SEED
+from ..functions.columns import DEFAULT_SEED, part_of
 from ..operators import counting as C
+from ..session import Materialized, new_folder
 from ..sources import landing as S
 
 K_DEFAULT = 4
@@ -101,10 +102,23 @@ def record_stats(spark: SparkSession, folder: str) -> DataFrame:
           ("n_rows", "n_entries", "n_valid", "n_invalid", "n_record_ids", "n_labels")])
 
 
-def class_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT) -> DataFrame:
-    """Class counts with rank, is_most_frequent and is_top."""
+def class_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT,
+                       out: str | None = None) -> DataFrame:
+    """Class counts with rank, is_most_frequent and is_top.
+
+    Writes three tables into ``out``, by default a new folder in shared storage: ``rejects``
+    (invalid lines with the reason), ``class_counts`` and ``largest_partition`` (of K
+    partitions by entry). ``out`` must not hold them yet.
+    """
     C.check_positive("K", K)
-    return C.class_report(C.class_count(_records(spark, folder)))
+    out = out or new_folder(spark, "class_count_report")
+    label_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
+    by_part = (_records(spark, folder).groupBy("label", part_of("entry_id", K).alias("part"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    with Materialized(by_part) as cells:
+        cells.groupBy("label").agg(F.sum("n").alias("n")).write.parquet(f"{out}/class_counts")
+        C.max_partition(cells.groupBy("part").agg(F.sum("n").alias("n"))).write.parquet(f"{out}/largest_partition")
+    return C.class_report(spark.read.parquet(f"{out}/class_counts"))
 
 
 def class_count_by_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ executor is lost.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return conf or None
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A path for the tables of one run of ``job``, in the storage that all executors share."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
 class Materialized:
     """A DataFrame computed once and kept for repeated passes.
 

@@ -69,15 +69,18 @@ def parsed_label_lines(label_lines: DataFrame, keep=RECORD_EXTRAS) -> DataFrame:
 
 
 def load_label_records(label_lines: DataFrame, keep=RECORD_EXTRAS) -> DataFrame:
-    """Typed records, one per entry with a valid line: entry_id, record_id, label, keep..."""
-    return (parsed_label_lines(label_lines, keep).where(F.col("reason").isNull())
-            .select("entry_id", "record_id", "label", *keep))
+    """Typed records, one per entry with a valid line: entry_id, record_id, label, keep...
+
+    Lines are parsed where they are read, so copies are removed from the short typed rows.
+    """
+    parsed = parse_record_lines(label_lines.select("entry_id", "line", *keep))
+    return one_per_key(parsed.where(F.col("reason").isNull()).select("entry_id", "record_id", "label", *keep), "entry_id")
 
 
 def label_line_rejects(label_lines: DataFrame) -> DataFrame:
     """Entries whose line is not a record, with the first reason that applies."""
-    return (parsed_label_lines(label_lines, ("batch_id",)).where(F.col("reason").isNotNull())
-            .select("entry_id", "batch_id", "line", "reason"))
+    parsed = parse_record_lines(label_lines.select("entry_id", "batch_id", "line"))
+    return one_per_key(parsed.where(F.col("reason").isNotNull()).select("entry_id", "batch_id", "line", "reason"), "entry_id")
 
 
 # -------------------------------------------------------------- documents

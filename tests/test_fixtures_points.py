@@ -29,6 +29,14 @@ def _ids(picks, key=("s",)):
     return list(picks[key])
 
 
+def _traversal(points, keys, k, **options):
+    """{group: [id, ...]} in order of choice."""
+    picks = {}
+    for r in Sel.farthest_first(points, keys, k, **options).orderBy("rank").collect():
+        picks.setdefault(tuple(r[c] for c in keys), []).append(r["id"])
+    return picks
+
+
 def test_f4_pairs(spark):
     pts = _points(spark, F4)
     for block in (1, 2, 4, 2048):
@@ -63,7 +71,7 @@ def test_f4_sampled_diameter(spark):
 
 def test_f4_kcenter_and_matching(spark):
     pts = _points(spark, F4)
-    assert _ids(Sel.farthest_first(pts, G, 4)) == [0, 2, 3, 4]
+    assert _ids(_traversal(pts, G, 4)) == [0, 2, 3, 4]
     want = {1: [0], 2: [0, 2], 3: [0, 2, 1], 4: [0, 2, 3, 4], 5: [0, 2, 3, 4, 1]}
     for k, ids in want.items():
         assert _ids(Sel.matching(pts, G, k, block_size=2)) == ids, k
@@ -73,14 +81,14 @@ def test_f4_kcenter_and_matching(spark):
 def test_f5_identical_points(spark):
     pts = _points(spark, [(1, 1)] * 4)
     assert P.pair_stats(pts, G).first()["max_d2"] == 0.0
-    assert _ids(Sel.farthest_first(pts, G, 3, first_ids={("s",): 0})) == [0, 1, 2]
+    assert _ids(_traversal(pts, G, 3, first_by=F.col("id"))) == [0, 1, 2]
     assert _ids(Sel.matching(pts, G, 2)) == [0, 1]
 
 
 def test_f6_small_parts(spark):
     pts = _points(spark, F4).withColumn("part", part_of("id", 4))
     core = Sel.coreset(pts, G, 2, 4).collect()
-    assert sorted(r["point_id"] for r in core) == [0, 1, 2, 3, 4, 5]
+    assert sorted(r["id"] for r in core) == [0, 1, 2, 3, 4, 5]
     got = Sel.diverse_subset(pts, G, 2, 4).orderBy("rank").collect()
     assert [r["point_id"] for r in got] == [0, 2]
 
@@ -157,24 +165,24 @@ def test_random_sets_match_brute_force(spark):
         first = min(ids, key=lambda i: pts.sparkSession.range(1).select(
             seeded_hash(F.lit(i)).alias("h")).first()["h"])
         for k in (2, 5):
-            assert _ids(Sel.farthest_first(pts, G, k)) == _brute_kcenter(x, ids, first, k)
+            assert _ids(_traversal(pts, G, k)) == _brute_kcenter(x, ids, first, k)
             assert _ids(Sel.matching(pts, G, k, block_size=7)) == _brute_matching(x, ids, k)
 
 
 def test_kcenter_prefix_and_l1_coreset(spark, sf001):
     pts = PL.vector_points(spark, sf001)
-    k7 = Sel.farthest_first(pts, G, 7)
-    k8 = Sel.farthest_first(pts, G, 8)
+    k7 = _traversal(pts, G, 7)
+    k8 = _traversal(pts, G, 8)
     for key in k8:
         assert k8[key][:7] == k7[key]
     core = Sel.coreset(pts.withColumn("part", F.lit(0)), G, 8, 1).orderBy("dataset", "rank").collect()
     for key in k8:
-        assert [r["point_id"] for r in core if r["dataset"] == key[0]] == k8[key]
+        assert [r["id"] for r in core if r["dataset"] == key[0]] == k8[key]
 
 
 def test_radius_point_is_next_center(spark, sf001):
     radius = {r["dataset"]: r["farthest_id"] for r in PL.kcenter_radius(spark, sf001).collect()}
-    nine = Sel.farthest_first(PL.vector_points(spark, sf001), G, 9)
+    nine = _traversal(PL.vector_points(spark, sf001), G, 9)
     for (dataset,), ids in nine.items():
         assert radius[dataset] == ids[8]
 
@@ -189,21 +197,31 @@ def test_diameter_estimates_within_bounds(spark, sf001):
 
 def test_mean_distance_estimate_within_one_percent(spark, sf001):
     exact = {r["dataset"]: r["avg_dist"] for r in PL.avg_pairwise_distance(spark, sf001).collect()}
-    pts = PL.vector_points(spark, sf001)
-    est = {r["dataset"]: r["avg_dist"] for r in PL.mean_distance_estimate(pts, anchors=64).collect()}
-    for key, value in exact.items():
-        assert abs(est[key] - value) <= 0.05 * value
     full = {r["dataset"]: r["avg_dist"] for r in PL.avg_pairwise_distance_approx(spark, sf001).collect()}
     for key, value in exact.items():
         assert abs(full[key] - value) <= 0.01 * value
 
 
+def test_mean_distance_estimate_holds_for_many_points_and_seeds(spark):
+    rng = np.random.default_rng(8)
+    n = 12000
+    turn = np.where(rng.random(n) < 0.3, rng.uniform(0, 0.2, n), rng.uniform(0, 2 * np.pi, n))
+    x = np.stack([np.cos(turn), np.sin(turn)], axis=1)
+    true = sum(np.sqrt(((x[i:i + 1000, None] - x[None]) ** 2).sum(-1)).sum() for i in range(0, n, 1000)) / (n * (n - 1))
+    pts = _points(spark, x).repartition(8).cache()
+    for seed in range(12):
+        r = PL.mean_distance_estimate(pts, seed=seed).first()
+        assert r["n_pairs"] == n * (n - 1) // 2
+        assert abs(r["avg_dist"] - true) <= 0.01 * true, seed
+    pts.unpersist()
+
+
 def test_reference_chunks_agree(spark, sf001):
     pts = PL.vector_points(spark, sf001)
     payload = R.collect_refs(Sel.sample_points(pts, G, 8), G)
-    for mode in ("nearest", "farthest", "reach", "spread"):
-        whole = sorted(map(tuple, R.against_refs(pts, payload, G, mode).drop("v").collect()))
-        split = sorted(map(tuple, R.against_refs(pts, payload, G, mode, ref_bytes=64).drop("v").collect()))
+    for mode in ("nearest", "reach", "spread"):
+        whole = sorted(map(tuple, R.against_refs(pts, payload, G, mode).collect()))
+        split = sorted(map(tuple, R.against_refs(pts, payload, G, mode, ref_bytes=64).collect()))
         if mode == "spread":
             assert [r[:1] + r[2:] for r in whole] == [r[:1] + r[2:] for r in split]
             assert all(abs(a[1] - b[1]) < 1e-9 * a[1] for a, b in zip(whole, split))
@@ -214,7 +232,7 @@ def test_reference_chunks_agree(spark, sf001):
 def test_results_ignore_row_order(spark, sf001):
     pts = PL.vector_points(spark, sf001)
     shuffled = pts.repartition(7, "id").sortWithinPartitions(F.rand(3))
-    assert Sel.farthest_first(pts, G, 5) == Sel.farthest_first(shuffled, G, 5)
+    assert _traversal(pts, G, 5) == _traversal(shuffled, G, 5)
     assert Sel.matching(pts, G, 5) == Sel.matching(shuffled, G, 5)
 
 
@@ -245,12 +263,12 @@ def test_vector_reasons(spark):
                    5: "wrong_dimension", 6: None}
 
 
-def test_in_task_and_distributed_traversals_agree(spark, sf001):
+def test_traversal_of_parts_equals_that_of_each_part_alone(spark, sf001):
     pts = PL.vector_points(spark, sf001).withColumn("part", part_of("id", 3))
-    for keys in (G, G + ["part"]):
-        local = Sel.farthest_first(pts, keys, 8, strict=False)
-        spread = Sel.farthest_first(pts, keys, 8, strict=False, local_limit=0)
-        assert local == spread, keys
+    together = _traversal(pts, G + ["part"], 8, strict=False)
+    for part in range(3):
+        alone = _traversal(pts.where(F.col("part") == part), G, 8, strict=False)
+        assert alone == {key[:1]: ids for key, ids in together.items() if key[1] == part}
 
 
 def test_distributed_traversal_matches_brute_force(spark):
@@ -260,7 +278,7 @@ def test_distributed_traversal_matches_brute_force(spark):
     pts = spark.createDataFrame([("s", ids[i], x[i].tolist()) for i in range(30)],
                                 "dataset string, id long, v array<double>")
     first = ids[0]
-    got = Sel.farthest_first(pts, G, 6, first_ids={("s",): first}, local_limit=0)
+    got = _traversal(pts, G, 6, first_by=F.col("id"))
     assert _ids(got) == _brute_kcenter(x, ids, first, 6)
 
 
