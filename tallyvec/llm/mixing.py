@@ -22,6 +22,9 @@ TOPICS = {
     "contact": r"[\w.]@[\w-]+\.|\+[0-9]{1,3} ",
 }
 
+#: Up to so many combinations are sent to all tasks (some 10 MB); beyond that, documents are shuffled to them.
+MOST_SENT = 100_000
+
 
 def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
     """The first topic whose pattern occurs in the text, else 'general'."""
@@ -88,6 +91,8 @@ def mix_documents(df: DataFrame, powers: dict[str, float], key: str = "doc_id",
     fitted = rake(fitted, [f"_{n}" for n in names]).withColumn("_need", F.col("weight") / F.col("tokens"))
     most = fitted.agg(F.max("_need").alias("_most"))
     chances = fitted.join(F.broadcast(most)).select(*(f"_{n}" for n in names), (F.col("_need") / F.col("_most")).alias("probability"))
+    if cells.count() <= MOST_SENT:
+        chances = F.broadcast(chances)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)
     return (rows.drop("probability", "sampled").select("*", *groups)
             .join(chances, [f"_{n}" for n in names], "left").drop(*(f"_{n}" for n in names))
