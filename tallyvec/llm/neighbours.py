@@ -8,8 +8,8 @@ holds. Lists are not searched further for it; instead its list is enlarged to al
 vectors that such links connect it with, which are compared exactly, block by block.
 
 Copies of a vector are one node of the graph. A sample of vectors is compared with all
-others at the end, and if too many of their links were missed, the search is repeated
-with longer lists.
+others at the end, and as long as too many of their links were missed, the search is
+repeated with longer lists.
 """
 
 from __future__ import annotations
@@ -188,13 +188,13 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
 
     fields = ", ".join(f"{c} {t}" for c, t in nodes.dtypes)
     nodes = nodes.mapInArrow(prepare, f"{fields}, packed binary, line array<double>").checkpoint()
-    size = NEIGHBOURS
+    size, most = NEIGHBOURS, nodes.count()
     while True:
         graph = neighbour_graph(nodes, threshold, size)
         near = connected_components(graph.where(F.col("near") >= threshold - ROUNDING))
         links = exact_links(near.join(nodes.select("node", "vector", "copies"), "node"), threshold).checkpoint()
         counts = links.groupBy("node").agg(F.sum("n").alias("n"))
-        if missed_links(nodes, counts, threshold) <= most_missed or size > 8 * NEIGHBOURS:
+        if missed_links(nodes, counts, threshold) <= most_missed or size >= most:
             break
         size *= 2
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
