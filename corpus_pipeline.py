@@ -17,6 +17,7 @@ from tallyvec.llm.near_duplicates import drop_near_duplicates
 from tallyvec.llm.packing import pack_documents
 from tallyvec.llm.personal_data import find_personal_data, redacted
 from tallyvec.llm.queries import MIXTURE
+from tallyvec.session import new_folder
 
 #: Below this probability a text is in none of the known languages more than in the others.
 LEAST_SCORE = 0.5
@@ -60,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the table ``documents`` in ``folder``, each checkpointed before the next."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = stage(spark, docs, folder).checkpoint()
+    """All stages over the table ``documents`` in ``folder``.
+
+    Each stage but the last is written as Parquet to the storage that all executors share, and the next one
+    reads that, so a lost executor costs no more than the stage that runs. The files stay, as the result is
+    computed from them.
+    """
+    docs, work = spark.read.parquet(f"{folder}/documents.parquet"), new_folder(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES[:-1]):
+        stage(spark, docs, folder).write.parquet(f"{work}/{number}")
+        docs = spark.read.parquet(f"{work}/{number}")
     return STAGES[-1][1](spark, docs, folder)
