@@ -21,15 +21,25 @@ TOPICS = {
     "access": r"(?i)\b(?:password|token|secret)\s*=",
     "contact": r"[\w.]@[\w-]+\.|\+[0-9]{1,3} ",
 }
+#: One of these is in the lower-cased text wherever the topic's pattern occurs. They are looked for first, as that is much cheaper.
+HINTS = {"legal": ["license", "copyright", "warranty"], "access": ["password", "token", "secret"], "contact": ["@", "+"]}
 
 #: Up to so many combinations are sent to all tasks (some 10 MB); beyond that, documents are shuffled to them.
 MOST_SENT = 100_000
 
 
-def topic_of(text: Column, topics: dict[str, str] = TOPICS) -> Column:
+def topic_of(text: Column, topics: dict[str, str] = TOPICS, hints: dict[str, list[str]] = HINTS) -> Column:
     """The first topic whose pattern occurs in the text, else 'general'."""
-    choice = reduce(lambda c, t: c.when(text.rlike(t[1]), t[0]), topics.items(), F.when(text.isNull(), "general"))
-    return choice.otherwise("general")
+
+    def choose(lowered: Column) -> Column:
+        choice = F.when(text.isNull(), "general")
+        for topic, pattern in topics.items():
+            hinted = reduce(Column.__or__, (lowered.contains(h) for h in hints.get(topic, [""])))
+            choice = choice.when(hinted & text.rlike(pattern), topic)
+        return choice.otherwise("general")
+
+    # as an argument of a lambda function, the lower-cased text is made once
+    return F.get(F.transform(F.array(F.lower(text)), choose), F.lit(0))
 
 
 def damped_targets(cells: DataFrame, name: str, power: float) -> DataFrame:
