@@ -119,9 +119,3 @@ def read_point_files(spark: SparkSession, folder: str, dims: dict[str, int] | No
     rejects = parsed.where(F.col("reason").isNotNull()).select("dataset", "point_id", "line", "reason")
     _check_errors(rejects, on_error, folder)
     return points, rejects
-
-
-# Shorter names for the three readers.
-read_documents = read_document_files
-read_labeled_records = read_record_files
-read_points = read_point_files
