@@ -17,7 +17,7 @@ from tallyvec.llm.mixing import mix_documents
 from tallyvec.llm.near_duplicates import drop_near_duplicates
 from tallyvec.llm.packing import pack_documents
 from tallyvec.llm.personal_data import find_personal_data, redacted
-from tallyvec.llm.queries import MIXTURE
+from tallyvec.llm.queries import MIXTURE, MIXTURE_BUDGET
 from tallyvec.session import new_folder
 
 #: Below this probability a text is in none of the known languages more than in the others.
@@ -56,7 +56,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Samples documents so that sources and languages are more even; null ones are groups of their own."""
-    return opened(mix_documents(sealed(docs), MIXTURE).where("sampled"), docs)
+    return opened(mix_documents(sealed(docs), MIXTURE, budget=MIXTURE_BUDGET).where("sampled"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ proportional fitting then rakes these weights: all weights of a source are scale
 that they add up to the source's target share, then the same for languages and for
 topics, again and again until all three hold. A combination's weight over its own
 share of the tokens says how much more or less of it the mixture needs; documents are
-kept with a probability in proportion to that.
+kept with a probability in proportion to that, scaled to a budget of tokens. Combinations
+that the mixture needs more of than there is are kept whole and do not lower the others.
 """
 
 from __future__ import annotations
@@ -72,16 +73,39 @@ def rake(cells: DataFrame, names: list[str], rounds: int = 30, tolerance: float
     return cells
 
 
+def scale_of(fitted: DataFrame, budget: float) -> float:
+    """The factor c for which ``min(1, c * _need)`` keeps the share ``budget`` of the tokens.
+
+    Each pass takes the combinations that the last factor keeps whole out of the sum. The
+    factor only grows, so it is exact as soon as no further combination is kept whole.
+    """
+    scale, whole = 0.0, -1
+    while True:
+        full = F.col("_need") * scale >= 1
+        every, kept, rest, count = fitted.agg(
+            F.sum("tokens"), F.sum(F.when(full, F.col("tokens")).otherwise(0)),
+            F.sum(F.when(full, 0.0).otherwise(F.col("weight"))), F.count_if(full)).first()
+        if count == whole or not rest:
+            return scale
+        scale, whole = max(scale, (budget * every - kept) / rest), count
+
+
 def mix_documents(df: DataFrame, powers: dict[str, float], key: str = "doc_id", text: str = "text",
-                  seed: int = 17) -> DataFrame:
+                  seed: int = 17, budget: float | None = None) -> DataFrame:
     """Adds topic, n_tokens, probability and sampled to every document.
 
     powers: for each marginal ('source', 'lang', 'topic'), the power that turns its
     present shares into target shares (see ``damped_targets``). n_tokens counts the words
-    between white space. The combination that the mixture needs most keeps all its
-    documents, the others a part in exact proportion, so the expected shares are the
-    fitted ones. Whether a document is sampled depends on its key, its text and the seed
-    alone.
+    between white space.
+
+    budget: the share of all tokens to keep, 0 to 1. Combinations too small for their
+    fitted share of it keep all their documents, the others a part in exact proportion.
+    Without a budget, the combination that the mixture needs most sets the scale: the
+    expected shares are exactly the fitted ones, but a single small combination can
+    leave little of all others.
+
+    Whether a document is sampled depends on its key, its text, its probability and the
+    seed alone.
 
     Null sources and languages are groups of their own, named ''. Documents without words
     have no weight in the fit and take their combination's probability, or 1 where all
@@ -99,8 +123,13 @@ def mix_documents(df: DataFrame, powers: dict[str, float], key: str = "doc_id",
     for name in names:
         fitted = fitted.join(damped_targets(cells, f"_{name}", powers[name]), f"_{name}")
     fitted = rake(fitted, [f"_{n}" for n in names]).withColumn("_need", F.col("weight") / F.col("tokens"))
-    most = fitted.agg(F.max("_need").alias("_most"))
-    chances = fitted.join(F.broadcast(most)).select(*(f"_{n}" for n in names), (F.col("_need") / F.col("_most")).alias("probability"))
+    if budget is None:
+        most = fitted.agg(F.max("_need").alias("_most"))
+        chance = F.col("_need") / F.col("_most")
+        fitted = fitted.join(F.broadcast(most))
+    else:
+        chance = F.least(F.lit(1.0), F.col("_need") * scale_of(fitted, budget))
+    chances = fitted.select(*(f"_{n}" for n in names), chance.alias("probability"))
     if cells.count() <= MOST_SENT:
         chances = F.broadcast(chances)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 40)) / float(1 << 40)

@@ -59,11 +59,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Sources and languages are evened out somewhat, topics keep their shares.
 MIXTURE = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: The share of all tokens that the mixture keeps.
+MIXTURE_BUDGET = 2 / 3
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's sampling probability for the target mixture, and whether it is drawn."""
-    return mix_documents(table(spark, folder, "documents"), MIXTURE).drop("text", "n_chars")
+    return mix_documents(table(spark, folder, "documents"), MIXTURE, budget=MIXTURE_BUDGET).drop("text", "n_chars")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
