@@ -4,12 +4,13 @@ Every vector first gets its nearest neighbours among those close to it on a few
 lines. Then the neighbours of each vector, in both directions, are compared with each
 other, and whoever finds a nearer one takes it, until hardly anyone does. A vector whose
 whole list lies above the threshold is saturated: it may have more links than the list
-holds. Lists are not searched further for it; instead its list is enlarged to all
-vectors that such links connect it with, which are compared exactly, block by block.
+holds. All vectors that links connect are compared exactly, block by block, so only links
+that lead out of them are still of interest. Saturated vectors are therefore searched again
+for neighbours outside their component, until no such link turns up.
 
 Copies of a vector are one node of the graph. A sample of vectors is compared with all
-others at the end, and as long as too many of their links were missed, the search is
-repeated with longer lists.
+others at the end, and as long as too many of them miss a link, the search is repeated with
+longer lists.
 """
 
 from __future__ import annotations
@@ -45,10 +46,10 @@ def unit(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def nearest(node: np.ndarray, vectors: np.ndarray, floor: np.ndarray, size: int) -> list[np.ndarray]:
-    """(a, b, nearness) for each node's nearest others that are nearer than its floor."""
+def nearest(node: np.ndarray, vectors: np.ndarray, floor: np.ndarray, component: np.ndarray, size: int) -> list[np.ndarray]:
+    """(a, b, nearness) for each node's nearest ones of other components that are nearer than its floor."""
     near = vectors @ vectors.T
-    np.fill_diagonal(near, -2)
+    near[component[:, None] == component] = -2
     size = min(size, len(node) - 1)
     best = np.argpartition(-near, size - 1, axis=1)[:, :size]
     value = np.take_along_axis(near, best, 1)
@@ -57,15 +58,15 @@ def nearest(node: np.ndarray, vectors: np.ndarray, floor: np.ndarray, size: int)
 
 
 def compare(columns: list[str], size: int):
-    """A kernel that looks for nearer neighbours within each group of rows (node, packed, floor)."""
+    """A kernel that looks for nearer neighbours within each group of rows (node, packed, floor, component)."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, edges in whole_groups(batches, columns):
-            node, floor = rows["node"].to_numpy(), rows["floor"].to_numpy()
+            node, floor, component = (rows[c].to_numpy() for c in ("node", "floor", "component"))
             vectors, found = unpacked(rows["packed"]), []
             for start, end in zip(edges, edges[1:]):
                 parts = np.array_split(np.arange(start, end), -(-(end - start) // BLOCK))
-                found += [nearest(node[p], vectors[p], floor[p], size) for p in parts if len(p) > 1]
+                found += [nearest(node[p], vectors[p], floor[p], component[p], size) for p in parts if len(p) > 1]
             if found:
                 a, b, near = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(near, pa.float32())], names=["a", "b", "near"])
@@ -79,12 +80,15 @@ def best_of(graph: DataFrame, size: int) -> DataFrame:
             .where(F.col("place") <= size).drop("place").checkpoint())
 
 
-def neighbour_graph(nodes: DataFrame, threshold: float, size: int, rounds: int = 8) -> DataFrame:
-    """(a, b, near): up to ``size`` near neighbours of each node (node, label, packed, line)."""
+def neighbour_graph(nodes: DataFrame, threshold: float, size: int, paths: DataFrame | None = None, rounds: int = 8) -> DataFrame:
+    """(a, b, near): up to ``size`` near neighbours in other components of each node (node, label, packed, line, component).
+
+    The search also follows ``paths`` (a, b), which may stay within a component.
+    """
     graph = None
     for i in range(LINES):
         # successive rows on a line within a label, dealt into blocks as they come
-        rows = (nodes.select("node", "packed", "label", F.lit(-2.0).cast("float").alias("floor"), F.col("line")[i].alias("at"))
+        rows = (nodes.select("node", "packed", "component", "label", F.lit(-2.0).cast("float").alias("floor"), F.col("line")[i].alias("at"))
                 .repartitionByRange("label", "at").sortWithinPartitions("label", "at"))
         found = rows.mapInArrow(compare(["label"], size), GRAPH)
         graph = found if graph is None else graph.unionByName(found)
@@ -92,9 +96,11 @@ def neighbour_graph(nodes: DataFrame, threshold: float, size: int, rounds: int =
     for _ in range(rounds):
         floors = graph.groupBy("a").agg(F.min("near").alias("least"), F.count("*").alias("n"))
         floor = F.when(F.col("n") < size, -2.0).when(F.col("least") >= threshold, 2.0).otherwise(F.col("least"))
-        known = nodes.join(floors.select(F.col("a").alias("node"), floor.cast("float").alias("floor")), "node")
-        both = graph.select("a", "b").unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-        found = (both.withColumnRenamed("b", "node").join(known.select("node", "packed", "floor"), "node")
+        known = (nodes.join(floors.select(F.col("a").alias("node"), floor.cast("float").alias("floor")), "node", "left")
+                 .withColumn("floor", F.coalesce("floor", F.lit(-2.0).cast("float"))))
+        ways = graph.select("a", "b") if paths is None else graph.select("a", "b").unionByName(paths.select("a", "b"))
+        both = ways.unionByName(ways.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+        found = (both.withColumnRenamed("b", "node").join(known.select("node", "packed", "floor", "component"), "node")
                  .repartition("a").sortWithinPartitions("a").mapInArrow(compare(["a"], size), GRAPH).distinct())
         new = found.join(graph.select("a", "b"), ["a", "b"], "left_anti").checkpoint()
         graph = best_of(graph.unionByName(new), size)
@@ -103,6 +109,28 @@ def neighbour_graph(nodes: DataFrame, threshold: float, size: int, rounds: int =
     return graph
 
 
+def near_components(nodes: DataFrame, threshold: float, size: int) -> DataFrame:
+    """(node, component) for the nodes that links connect, as far as the search finds them.
+
+    A link is lost only if both its ends have full lists of nearer ones. These nodes are
+    searched again, each time for neighbours outside the components found so far.
+    """
+    paths = neighbour_graph(nodes.withColumn("component", F.col("node")), threshold, size)
+    found = links = paths.where(F.col("near") >= threshold - ROUNDING)
+    while True:
+        near = connected_components(links)
+        full = found.groupBy(F.col("a").alias("node")).count().where(F.col("count") >= size).select("node")
+        full = nodes.join(full, "node").join(near, "node")
+        several = full.groupBy("label").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        full = full.join(several.select("label"), "label", "left_semi").checkpoint()
+        if full.isEmpty():
+            return near
+        found = neighbour_graph(full, threshold, size, paths).where(F.col("near") >= threshold - ROUNDING)
+        if found.isEmpty():
+            return near
+        links = links.unionByName(found)
+
+
 def exact_links(members: DataFrame, threshold: float) -> DataFrame:
     """(node, n, root) from rows (component, node, vector, copies).
 
@@ -143,7 +171,7 @@ def exact_links(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def missed_links(nodes: DataFrame, counts: DataFrame, threshold: float, asked: int = 200) -> float:
-    """The share of links that a sample of ``asked`` nodes has with all others but not in ``counts``."""
+    """The share of nodes that miss a link in ``counts``, among those of a sample of ``asked`` that have any."""
     sample = nodes.orderBy(F.xxhash64("node", F.lit(5))).limit(asked).select("node", "label", "vector").toArrow()
     if not sample.num_rows:
         return 0.0
@@ -157,8 +185,8 @@ def missed_links(nodes: DataFrame, counts: DataFrame, threshold: float, asked: i
                 yield pa.RecordBatch.from_arrays([pa.array(asks), pa.array(linked @ batch["copies"].to_numpy())], names=["node", "true"])
 
     true = nodes.select("node", "label", "vector", "copies").mapInArrow(kernel, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    row = true.join(counts, "node", "left").agg(F.sum("true"), F.sum(F.coalesce("n", F.lit(0)))).first()
-    return 1 - row[1] / row[0] if row[0] else 0.0
+    row = true.where(F.col("true") > 0).join(counts, "node", "left").agg(F.count("*"), F.count_if(F.coalesce("n", F.lit(0)) < F.col("true"))).first()
+    return row[1] / row[0] if row[0] else 0.0
 
 
 def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
@@ -190,8 +218,7 @@ def link_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     nodes = nodes.mapInArrow(prepare, f"{fields}, packed binary, line array<double>").checkpoint()
     size, most = NEIGHBOURS, nodes.count()
     while True:
-        graph = neighbour_graph(nodes, threshold, size)
-        near = connected_components(graph.where(F.col("near") >= threshold - ROUNDING))
+        near = near_components(nodes, threshold, size)
         links = exact_links(near.join(nodes.select("node", "vector", "copies"), "node"), threshold).checkpoint()
         counts = links.groupBy("node").agg(F.sum("n").alias("n"))
         if missed_links(nodes, counts, threshold) <= most_missed or size >= most:
