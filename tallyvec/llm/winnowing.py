@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 16, 96
+#: Texts from 46 characters on share a hash with any text that has their first two thirds.
+GRAM, WINDOW = 16, 16
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2 ** 64)
 
