@@ -11,9 +11,11 @@ from tallyvec.llm.language import fit_languages, identify_language
 from tallyvec.llm.main_text import extract_main_text
 from tallyvec.llm.mixing import mix_documents
 from tallyvec.llm.near_duplicates import near_duplicate_groups
+from tallyvec.llm.nearest import nearest_vectors
 from tallyvec.llm.neighbours import link_vectors
 from tallyvec.llm.packing import pack_documents
 from tallyvec.llm.personal_data import FORMS, find_personal_data, spelled
+from tallyvec.llm.phrases import collocations
 from tallyvec.llm.repeats import remove_repeats
 from tallyvec.llm.token_counts import count_tokens
 from tallyvec.llm.winnowing import fingerprint_documents
@@ -94,3 +96,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    return nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language of the documents."""
+    return collocations(table(spark, folder, "documents"))
