@@ -27,6 +27,8 @@ from tallyvec.llm.winnowing import Powers
 LONGEST = 5
 #: A filter has 64 bits for each of so many leading bits' values of a hash: 16 MB, however large the corpus.
 CELL_BITS = 21
+#: Bytes of text that a task works on at once; longer texts come alone.
+SLICE = 1 << 20
 #: The best of a language are first sought in so many parts of its phrases.
 PARTS = 64
 
@@ -93,7 +95,7 @@ def filter_of(runs: DataFrame) -> np.ndarray:
 
 def parts_of(batches: Iterator[pa.RecordBatch], powers: Powers) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE):
             yield part, words_of(texts_of(part["text"]), powers), part["language"].to_numpy().view(np.uint64)
 
 
