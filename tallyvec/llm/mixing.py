@@ -122,7 +122,8 @@ def mix_documents(df: DataFrame, powers: dict[str, float], key: str = "doc_id",
     fitted = cells
     for name in names:
         fitted = fitted.join(damped_targets(cells, f"_{name}", powers[name]), f"_{name}")
-    fitted = rake(fitted, [f"_{n}" for n in names]).withColumn("_need", F.col("weight") / F.col("tokens"))
+    # stored first, as each step of the fit reads the table twice
+    fitted = rake(fitted.checkpoint(), [f"_{n}" for n in names]).withColumn("_need", F.col("weight") / F.col("tokens"))
     if budget is None:
         most = fitted.agg(F.max("_need").alias("_most"))
         chance = F.col("_need") / F.col("_most")
