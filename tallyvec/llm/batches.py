@@ -38,6 +38,14 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[shift + np.arange(total)]
 
 
+def in_one(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """All rows in one batch. Its texts and bytes get 64-bit offsets, as together they may exceed 2 GB."""
+    large = {pa.binary(): pa.large_binary(), pa.string(): pa.large_string()}
+    schema = pa.schema([f.with_type(large.get(f.type, f.type)) for f in batches[0].schema])
+    [rows] = pa.Table.from_batches(batches).cast(schema).combine_chunks().to_batches()
+    return rows
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches that hold whole groups, and where each group begins (and the last ends).
 
@@ -57,15 +65,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Itera
         if not batch.num_rows:
             continue
         if held and any(held[-1][c][-1] != batch[c][0] for c in columns):
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            rows = in_one(held)
             yield rows, edges(rows)
             held = []
         last = int(edges(batch)[-2])
         if last:
-            rows = pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()[0]
+            rows = in_one([*held, batch.slice(0, last)])
             yield rows, edges(rows)
             held = []
         held.append(batch.slice(last))
     if held:
-        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        rows = in_one(held)
         yield rows, edges(rows)

@@ -48,17 +48,20 @@ def fillings(counts: np.ndarray, room: int, width: int = 3) -> list[tuple[int, .
         room -= top * times
     if not len(lengths):
         return [tuple(taken)]
-    largest = np.maximum.accumulate(np.where(counts[: room + 1] > 0, np.arange(room + 1), 0))
     found = {room - int(lengths[-1]): (int(lengths[-1]),)}
 
+    def without(used: tuple[int, ...]) -> np.ndarray:
+        left = counts.copy()
+        np.subtract.at(left, list(used), 1)
+        return left
+
     def pairs(room: int, first: tuple[int, ...]) -> None:
-        a = lengths[lengths <= room]
-        b = np.minimum(largest[room - a], a)
-        used = np.zeros(len(counts), np.int64)
-        np.add.at(used, list(first), 1)
-        ok = (b > 0) & (counts[a] > used[a]) & (counts[b] > used[b] + (a == b))
-        if ok.any():
-            waste = np.where(ok, room - a - b, room + 1)
+        left = without(first)
+        largest = np.maximum.accumulate(np.where(left > 0, np.arange(len(left)), 0))
+        a = np.flatnonzero(left[: room + 1])
+        b = largest[np.minimum(room - a, a - (left[a] < 2))]
+        if b.any():
+            waste = np.where(b > 0, room - a - b, room + 1)
             i = len(a) - 1 - int(np.argmin(waste[::-1]))
             found.setdefault(int(waste[i]), (*first, int(a[i]), int(b[i])))
 
@@ -68,7 +71,14 @@ def fillings(counts: np.ndarray, room: int, width: int = 3) -> list[tuple[int, .
         if 0 in found:
             break
         pairs(room - int(a), (int(a),))
-    return [(*taken, *sorted(found[w], reverse=True)) for w in sorted(found)[:width]]
+    chosen = []
+    for waste in sorted(found)[:width]:
+        filling = found[waste]
+        # where large pieces are few, more than three may fit
+        while waste and (rest := np.flatnonzero(without(filling)[: waste + 1])).size:
+            filling, waste = (*filling, int(rest[-1])), waste - int(rest[-1])
+        chosen.append((*taken, *sorted(filling, reverse=True)))
+    return sorted(set(chosen), key=lambda filling: (-sum(filling), len(filling)))
 
 
 def complete_bins(counts: np.ndarray, size: int, branches: int = 5_000) -> list[Filling]:

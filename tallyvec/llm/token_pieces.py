@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -15,6 +16,9 @@ from tallyvec.llm.batches import slices, texts_of
 
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The fast loop can't split longer runs of white space; it takes some 600,000.
+MOST_BLANKS = 100_000
+LONG_BLANKS = re.compile(rf"\s{{{MOST_BLANKS}}}")
 PIECE_FIELDS = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -23,7 +27,7 @@ class TextEncoder:
 
     In such a vocabulary the ids of merged tokens follow the order of the merges, so it
     can be read as a table of ranks. Texts that hold the string of a special token go
-    through the tokenizer itself, which gives them that token.
+    through the tokenizer itself, which gives them that token, and so do those with very long runs of white space.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -39,7 +43,7 @@ class TextEncoder:
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
-        if any(special in text for special in self.specials):
+        if any(special in text for special in self.specials) or len(text) >= MOST_BLANKS and LONG_BLANKS.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self.fast.encode_ordinary(text), np.uint32)
 

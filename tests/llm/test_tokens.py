@@ -95,3 +95,8 @@ def test_bins_hold_all_pieces(lengths):
         else:
             first_fit[room] += x
     assert sum(t for _, t in packing) <= len(first_fit)
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "x" + "\n" * 300_000 + "y"])
+def test_long_runs_of_white_space(encoder, text):
+    assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
