@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import histories as H
 from ..sources import landing as S
 from ..sources import tables as TB
 
@@ -77,3 +78,29 @@ def load_points(point_lines: DataFrame, out: str) -> dict:
     TB.append_new(valid, pts, ["point_id"], sort_by=["dataset", "point_id"])
     TB.append_new(bad, rejects, ["point_line_id"])
     return {"points": pts, "rejects": rejects}
+
+
+def update_current_classes(label_lines: DataFrame, out: str) -> None:
+    """Load the landed lines, then refresh the current class of the record ids they touch.
+
+    Only the time spans that got new lines are summed up again, from the records table, and merged with the
+    stored summaries. Lines may land in any order, and again: the tables come out the same.
+    """
+    spark = label_lines.sparkSession
+    loaded = load_label_records(label_lines, out)
+    spans, current = os.path.join(out, "record_spans"), os.path.join(out, "current_classes")
+    landed = S.load_label_records(label_lines.select("entry_id", "line", *S.RECORD_EXTRAS))
+    touched = H.with_span(landed).select("record_id", "span").distinct()
+    records = H.with_span(spark.read.parquet(loaded["records"])).join(touched, ["record_id", "span"], "left_semi")
+    before = TB.latest_snapshot(spark, spans, H.SPAN_SCHEMA)
+    epochs = TB.committed_epochs(spark, spans)
+    epoch = (epochs[-1] + 1) if epochs else 0
+    merged = before.join(touched, ["record_id", "span"], "left_anti").unionByName(H.span_summaries(records.drop("span")))
+    TB.write_snapshot(merged, spans, epoch)
+    TB.write_snapshot(H.current_labels(TB.latest_snapshot(spark, spans, H.SPAN_SCHEMA)), current, epoch)
+
+
+def current_classes(spark: SparkSession, out: str) -> DataFrame:
+    """The table of current classes written by ``update_current_classes``."""
+    return TB.latest_snapshot(spark, os.path.join(out, "current_classes"),
+                              "record_id long, label string, since_batch long, n_records long, n_changes long")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_SEED, POINT_LINE_DIMS, POINT_VECTOR_DIMS, part_of
 from ..functions.kernels import sqdist
+from ..operators import clusters, extremes, outliers
 from ..operators import pairs as P
 from ..operators import selection as Sel
 from ..operators.counting import check_positive
@@ -147,7 +148,7 @@ def sample_points(spark: SparkSession, folder: str, k: int = K_DEFAULT,
 
 def diameter_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact diameter per dataset."""
-    return exact_pairs(vector_points(spark, folder)).select("dataset", "diameter")
+    return extremes.farthest_pairs(vector_points(spark, folder), G).select("dataset", F.sqrt("d2").alias("diameter"))
 
 
 def diameter_sampled(spark: SparkSession, folder: str, k: int = K_DEFAULT,
@@ -158,8 +159,8 @@ def diameter_sampled(spark: SparkSession, folder: str, k: int = K_DEFAULT,
 
 def farthest_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The farthest pair of points per dataset with two or more points."""
-    return (exact_pairs(vector_points(spark, folder)).where(F.col("id_a").isNotNull())
-            .select("dataset", "id_a", "id_b", "dist"))
+    return (extremes.farthest_pairs(vector_points(spark, folder), G).where(F.col("id_a").isNotNull())
+            .select("dataset", "id_a", "id_b", F.sqrt("d2").alias("dist")))
 
 
 def nearest_center_distance(spark: SparkSession, folder: str, k: int = K_DEFAULT,
@@ -185,15 +186,14 @@ DIAMETER_METHODS = ("exact", "sampled", "kcenter")
 
 
 def _diameter_rows(points: DataFrame, k: int, seed: int, methods=DIAMETER_METHODS) -> list:
-    """(dataset, method, k, diameter) rows; leave 'exact' out of ``methods`` to skip the quadratic pass."""
+    """(dataset, method, k, diameter) rows; leave 'exact' out of ``methods`` to skip the costliest."""
     unknown = set(methods) - set(DIAMETER_METHODS)
     if unknown:
         raise ValueError(f"unknown diameter methods {sorted(unknown)}")
     sizes = P.group_sizes(points, G)
     found: dict = {}
     if "exact" in methods:
-        found["exact"] = {r["dataset"]: r["diameter"]
-                          for r in exact_pairs(points, sizes).select("dataset", "diameter").collect()}
+        found["exact"] = {r["dataset"]: math.sqrt(r["d2"]) for r in extremes.farthest_pairs(points, G).collect()}
     if "sampled" in methods:
         found["sampled"] = {r["dataset"]: r["diameter"]
                             for r in sampled_diameter(points, k, seed, sizes).collect()}
@@ -352,6 +352,47 @@ def diameter_report(spark: SparkSession, folder: str, k: int = K_DEFAULT,
     return _rows_df(spark, rows, "dataset string, method string, k int, diameter double")
 
 
+def diameter_blocked_bound(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Exact diameter per text point set, and how many of its pairs had to be measured.
+
+    Invalid lines go to the table ``rejects`` in ``out``, by default a new folder in shared storage.
+    """
+    point_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'diameter_blocked_bound')}/rejects")
+    return extremes.farthest_pairs(line_points(spark, folder), G).select("dataset", F.sqrt("d2").alias("diameter"), "n_pairs", "pairs_measured")
+
+
+def clustering_report(spark: SparkSession, folder: str, k: int = K_DEFAULT, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """The text points around k farthest-first centers: each cluster's size, spread and separation.
+
+    cover_radius is the largest distance of any point to the closest of the centers chosen so far. Writes two tables into
+    ``out``, by default a new folder in shared storage: ``rejects`` and ``clusters`` (dataset, point_id, center_id).
+    ``out`` must not hold them yet. Each dataset needs more than k points.
+    """
+    k = check_positive("k", k)
+    out = out or new_folder(spark, "clustering_report")
+    point_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
+    with Materialized(line_points(spark, folder)) as pts:
+        Sel.require_more_than(P.group_sizes(pts, G), G, k)
+        picks = Sel.farthest_first(pts, G, k + 1, seed, strict=False)
+        centers = collect_refs(picks.where(F.col("rank") <= k), G)
+        with Materialized(clusters.assign_to_centers(pts, centers, G)) as assigned:
+            assigned.select("dataset", F.col("id").alias("point_id"), "center_id").write.parquet(f"{out}/clusters")
+            found = clusters.silhouettes(assigned, centers, G).collect()
+    cover = picks.select("dataset", (F.col("rank") - 1).alias("rank"), F.sqrt("d2").alias("cover_radius"))
+    figures = _rows_df(spark, found, "dataset string, center_id long, n_points long, radius double, avg_dist double, silhouette double")
+    return (picks.select("dataset", "rank", F.col("id").alias("center_id")).join(cover, ["dataset", "rank"]).join(figures, ["dataset", "center_id"])
+            .select("dataset", "rank", "center_id", "n_points", "radius", "avg_dist", "cover_radius", "silhouette"))
+
+
+def point_outliers(spark: SparkSession, folder: str, m: int = 5, k: int = 20, out: str | None = None) -> DataFrame:
+    """The k text points of each dataset that are farthest from their m-th nearest neighbour.
+
+    Invalid lines go to the table ``rejects`` in ``out``, by default a new folder in shared storage.
+    """
+    point_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'point_outliers')}/rejects")
+    return outliers.most_isolated(line_points(spark, folder), G, m, k).withColumnRenamed("id", "point_id")
+
+
 def diversity_report(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: int = L_DEFAULT,
                      seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
     """Per text point set: points, k, L and the mean distance of the diverse subset.
@@ -705,3 +746,30 @@ SELECT source, dataset,
                      WHEN 'ring2' THEN 2 WHEN 'emb32' THEN 32 END)::INTEGER AS dim,
        n_ids, n_valid
 FROM (SELECT * FROM line_stats UNION ALL SELECT * FROM vector_stats)"""
+
+_LINE_PAIRS = """,
+pairs AS (SELECT a.dataset, a.id AS id_a, b.id AS id_b, list_distance(a.v, b.v) AS d FROM pts a JOIN pts b ON a.dataset = b.dataset AND a.id != b.id)
+"""
+
+POINT_OUTLIERS_SQL = VALID_LINES_SQL + _LINE_PAIRS + """,
+fifth AS (SELECT dataset, id_a AS point_id, d AS isolation FROM pairs QUALIFY row_number() OVER (PARTITION BY dataset, id_a ORDER BY d) = 5)
+SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY isolation DESC, point_id)::INTEGER AS rank, point_id, isolation
+FROM fifth QUALIFY rank <= 20"""
+
+CLUSTERING_REPORT_SQL = _with(_LINE_CHECKS, _groups_cte("dataset"), _traversal_ctes("groups", K_DEFAULT, "centers")) + """,
+chosen AS (SELECT g, unnest(ids) AS id, generate_subscripts(ids, 1)::INTEGER AS rank FROM centers),
+dists AS (SELECT p.g, p.id, p.v, k.rank, k.id AS center_id, CASE WHEN k.id = p.id THEN -1 ELSE list_distance(p.v, c.v) END AS d
+          FROM groups p JOIN chosen k ON k.g = p.g JOIN groups c ON c.g = k.g AND c.id = k.id),
+near AS (SELECT g, id, v, first(center_id ORDER BY d, center_id) AS center_id, greatest(min(d), 0) AS dist FROM dists GROUP BY g, id, v),
+cover AS (SELECT g, rank, max(d) AS cover_radius
+          FROM (SELECT g, rank, min(greatest(d, 0)) OVER (PARTITION BY g, id ORDER BY rank) AS d FROM dists) GROUP BY g, rank),
+means AS (SELECT a.g, a.id, a.center_id AS own, b.center_id AS other,
+                 sum(pow(list_distance(a.v, b.v), 2)) / greatest(count(*) - (a.center_id = b.center_id)::INTEGER, 1) AS m,
+                 a.center_id = b.center_id AND count(*) = 1 AS alone
+          FROM near a JOIN near b ON a.g = b.g GROUP BY a.g, a.id, a.center_id, b.center_id),
+sides AS (SELECT g, id, own, bool_or(alone) AS alone, max(m) FILTER (own = other) AS a, min(m) FILTER (own != other) AS b FROM means GROUP BY ALL),
+scores AS (SELECT g, own, avg(CASE WHEN alone OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END) AS silhouette FROM sides GROUP BY ALL)
+SELECT n.g AS dataset, k.rank, n.center_id, count(*)::BIGINT AS n_points, max(dist) AS radius, avg(dist) AS avg_dist,
+       any_value(cover_radius) AS cover_radius, any_value(silhouette) AS silhouette
+FROM near n JOIN chosen k ON k.g = n.g AND k.id = n.center_id JOIN cover c ON c.g = k.g AND c.rank = k.rank JOIN scores s ON s.g = n.g AND s.own = n.center_id
+GROUP BY n.g, k.rank, n.center_id"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyvec.plans import documents, points, quality, records, shared
+from tallyvec.plans import classes, documents, points, quality, records, shared
 
 from .helpers import duck_for, duck_rows, spark_rows
 
@@ -14,6 +14,7 @@ CASES = [
     (records, "partition_sizes"), (records, "max_partition_size"), (records, "record_stats"),
     (records, "class_count_report"), (records, "class_count_by_batch"),
     (records, "load_label_records"), (records, "label_line_rejects"),
+    (classes, "current_record_classes"), (classes, "class_transitions"), (classes, "class_count_drift"),
     (documents, "load_documents"), (documents, "document_stats"),
     (documents, "tokenize_documents"), (documents, "tokenize_single_spaces"),
     (documents, "doc_term_counts"), (documents, "word_count"), (documents, "distinct_words"),
@@ -23,6 +24,7 @@ CASES = [
     (points, "assign_parts"), (points, "sample_points"), (points, "diameter_exact"),
     (points, "diameter_sampled"), (points, "farthest_pair"), (points, "nearest_center_distance"),
     (points, "avg_pairwise_distance"), (points, "embedding_pair_stats"),
+    (points, "clustering_report"), (points, "point_outliers"),
     (points, "kcenter"), (points, "diameter_kcenter"), (points, "kcenter_clusters"),
     (points, "kcenter_radius"), (points, "kcenter_coreset"), (points, "kcenter_two_round"),
     (points, "diverse_matching"), (points, "diverse_subset"), (points, "vector_diversity_report"),
