@@ -1,43 +1,34 @@
-"""Spreading rows over partitions and measuring how even the spread is.
-
-``rebalance`` places rows either round-robin or, given an id column, by the
-reproducible part(id), so a partition's content depends only on the data and
-the seed. ``physical_partition_sizes`` counts the rows Spark actually holds in
-each partition, empty ones included, as a skew figure.
-"""
+"""Spreading rows over partitions and measuring how even the spread is."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import DEFAULT_SEED, bucket_of, part_of, salt_of
 from .counting import check_positive
+from .ranking import rank_rows
 
 
-def rebalance(df: DataFrame, K: int, id_col: str | None = None, seed: int = DEFAULT_SEED,
-              cache: bool = False) -> DataFrame:
-    """Spread rows over K partitions; with ``id_col``, row r goes to partition part(r.id).
+def rebalance(df: DataFrame, K: int, part: Column | str | None = None, cache: bool = False) -> DataFrame:
+    """Spread rows over K partitions, evenly or with every row in partition ``part``, 0 to K - 1.
 
     ``cache`` keeps the result in memory and on disk for repeated use.
     """
     K = check_positive("K", K)
-    out = df.repartitionById(K, part_of(id_col, K, seed)) if id_col else df.repartition(K)
+    out = df.repartition(K) if part is None else df.repartitionById(K, F.col(part) if isinstance(part, str) else part)
     return out.persist(StorageLevel.MEMORY_AND_DISK) if cache else out
 
 
-def bucket_by_id(df: DataFrame, K: int, id_col: str = "record_id") -> DataFrame:
-    """Add bucket, the non-negative remainder of the integer id divided by K."""
-    K = check_positive("K", K)
-    return df.withColumn("bucket", bucket_of(id_col, K))
-
+def balanced_parts(df: DataFrame, K: int, weight: str, key: str) -> DataFrame:
+    """Adds part, 0 to K - 1, so that the parts' sums of ``weight`` differ by no more than the largest weight.
 
-def salt(df: DataFrame, K: int, seed: int = DEFAULT_SEED,
-         cols: tuple[str, ...] = ("doc_id", "word")) -> DataFrame:
-    """Add bucket in [0, K), a seeded hash of ``cols``: stable across runs and task retries."""
+    Rows are numbered from the heaviest down (equal ones by the unique ``key``) and dealt out in turn. A part is
+    ahead of a later one in every round, but never by more than its own next row makes up for.
+    """
     K = check_positive("K", K)
-    return df.withColumn("bucket", salt_of(seed, K, *cols))
+    ranked = rank_rows(df, [F.col(weight).desc(), F.col(key)], "_place", start=0)
+    return ranked.withColumn("part", (F.col("_place") % K).cast("int")).drop("_place")
 
 
 def physical_partition_sizes(df: DataFrame) -> DataFrame:

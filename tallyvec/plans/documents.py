@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import DEFAULT_SEED, words_of
+from ..operators import cooccurrence, keywords
 from ..operators import counting as C
+from ..operators import partitioning as PT
 from ..operators import words as W
 from ..session import new_folder
 from ..sources import landing as S
@@ -118,6 +120,31 @@ def word_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT,
     return W.corpus_stats(docs, counts)
 
 
+def word_cooccurrence_top(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k pairs of different words that occur together in most documents."""
+    rows = [(rank, *pair) for rank, pair in enumerate(cooccurrence.top_pairs(_docs(spark, folder), k), 1)]
+    return spark.createDataFrame(rows, "rank int, word_a string, word_b string, n_docs long")
+
+
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k words that set each delivered file apart from the others."""
+    return keywords.top_keywords(load_documents(spark, folder), k)
+
+
+def rebalance_documents(spark: SparkSession, folder: str, K: int = 16, out: str | None = None) -> DataFrame:
+    """Every document's words and its part, so that K parts hold nearly equal numbers of words.
+
+    Writes the documents, texts included, to the table ``documents`` in ``out``, a folder for each part. By default ``out`` is
+    a new folder in shared storage; it must not hold that table yet.
+    """
+    K = C.check_positive("K", K)
+    docs = load_documents(spark, folder)
+    parts = PT.balanced_parts(docs.select("doc_id", F.size(words_of("text")).cast("long").alias("n_words")), K, "n_words", "doc_id")
+    table = f"{out or new_folder(spark, 'rebalance_documents')}/documents"
+    PT.rebalance(docs.join(parts, "doc_id"), K, "part").write.partitionBy("part").parquet(table)
+    return spark.read.schema("doc_id long, n_words long, part int").parquet(table)
+
+
 # ------------------------------------------------------------ DuckDB statements
 # DuckDB statements over the raw tables, registered as views by name.
 
@@ -147,6 +174,24 @@ SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n
 FROM (SELECT word, count(*)::BIGINT AS n FROM tokens GROUP BY word)
 ORDER BY n DESC, word LIMIT 20"""
 
+WORD_COOCCURRENCE_TOP_SQL = DOCUMENTS_SQL + """,
+present AS (SELECT DISTINCT doc_id, word FROM tokens),
+pairs AS (SELECT a.word AS word_a, b.word AS word_b, count(*)::BIGINT AS n_docs
+          FROM present a JOIN present b ON a.doc_id = b.doc_id AND a.word < b.word GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY n_docs DESC, word_a, word_b)::INTEGER AS rank, word_a, word_b, n_docs
+FROM pairs QUALIFY rank <= 20"""
+
+FILE_KEYWORDS_SQL = DOCUMENTS_SQL + """,
+counts AS (SELECT file_name, word, count(*)::BIGINT AS n FROM tokens JOIN docs USING (doc_id) GROUP BY ALL),
+spread AS (SELECT word, count(*)::BIGINT AS n_files, (SELECT count(DISTINCT file_name) FROM docs) AS files FROM counts GROUP BY word),
+scored AS (SELECT file_name, word, n, n_files, round(n * ln(files / n_files), 6) AS score FROM counts JOIN spread USING (word) WHERE n_files < files)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word)::INTEGER AS rank, word, n, n_files, score
+FROM scored QUALIFY rank <= 10"""
+
+REBALANCE_DOCUMENTS_SQL = DOCUMENTS_SQL + """,
+sizes AS (SELECT docs.doc_id, count(word)::BIGINT AS n_words FROM docs LEFT JOIN tokens ON tokens.doc_id = docs.doc_id GROUP BY docs.doc_id)
+SELECT doc_id, n_words, ((row_number() OVER (ORDER BY n_words DESC, doc_id) - 1) % 16)::INTEGER AS part FROM sizes"""
+
 TOKENIZE_DOCUMENTS_SQL = """
 WITH docs AS (SELECT line_id AS doc_id, text FROM doc_lines
               QUALIFY row_number() OVER (PARTITION BY file_name, line_no

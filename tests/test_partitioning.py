@@ -1,4 +1,4 @@
-"""Rebalancing by id, buckets, salts and physical partition sizes."""
+"""Rebalancing by part and weight, and physical partition sizes."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from tallyvec.operators import partitioning as PT
 
 def test_rebalance_by_id_places_rows_by_part(spark):
     df = spark.range(0, 500).withColumnRenamed("id", "entry_id")
-    placed = PT.rebalance(df, 4, "entry_id").select(
+    placed = PT.rebalance(df, 4, part_of("entry_id", 4)).select(
         "entry_id", F.spark_partition_id().alias("pid"), part_of("entry_id", 4).alias("part"))
     assert placed.where(F.col("pid") != F.col("part")).count() == 0
-    sizes = {r["part"]: r["n"] for r in PT.physical_partition_sizes(PT.rebalance(df, 4, "entry_id")).collect()}
+    sizes = {r["part"]: r["n"] for r in PT.physical_partition_sizes(PT.rebalance(df, 4, part_of("entry_id", 4))).collect()}
     want = {r["part"]: r["n"] for r in C.partition_sizes(df, "entry_id", 4).collect()}
     assert sizes == want
 
@@ -26,9 +26,11 @@ def test_physical_sizes_include_empty_partitions(spark):
     assert C.row_count(df).first()["n"] == 3
 
 
-def test_buckets_and_salts(spark):
-    df = spark.createDataFrame([(-5, 1, "a"), (7, 2, "b")], "record_id long, doc_id long, word string")
-    assert [r["bucket"] for r in PT.bucket_by_id(df, 4).orderBy("record_id").collect()] == [3, 3]
-    salted = PT.salt(df, 3, seed=9).orderBy("record_id").collect()
-    assert all(0 <= r["bucket"] < 3 for r in salted)
-    assert salted == PT.salt(df.repartition(2), 3, seed=9).orderBy("record_id").collect()
+def test_parts_are_balanced(spark):
+    weights = [1000, 0, 0, 7, 7, 7, 500, *range(60)]
+    df = spark.createDataFrame(list(enumerate(weights)), "doc_id long, n_words long")
+    for K in (1, 4, 16, 100):
+        sums = [0] * K
+        for r in PT.balanced_parts(df, K, "n_words", "doc_id").collect():
+            sums[r.part] += r.n_words
+        assert max(sums) - min(sums) <= 1000 and sum(sums) == sum(weights)

@@ -15,6 +15,7 @@ CASES = [
     (records, "class_count_report"), (records, "class_count_by_batch"),
     (records, "load_label_records"), (records, "label_line_rejects"),
     (classes, "current_record_classes"), (classes, "class_transitions"), (classes, "class_count_drift"),
+    (documents, "word_cooccurrence_top"), (documents, "file_keywords"), (documents, "rebalance_documents"),
     (documents, "load_documents"), (documents, "document_stats"),
     (documents, "tokenize_documents"), (documents, "tokenize_single_spaces"),
     (documents, "doc_term_counts"), (documents, "word_count"), (documents, "distinct_words"),
