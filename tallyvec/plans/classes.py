@@ -25,7 +25,7 @@ def class_association_rules(spark: SparkSession, folder: str, support: Fraction
     Writes the tables ``rejects`` (invalid lines with the reason) and ``label_sets`` (items, support).
     """
     out = out or new_folder(spark, "class_association_rules")
-    label_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
+    label_line_rejects(spark, folder, out)
     records = S.load_label_records(S.read_table(spark, folder, "label_lines"), ())
     baskets = records.select(F.col("record_id").alias("basket"), F.col("label").alias("item")).distinct().checkpoint()
     n = baskets.select("basket").distinct().count()
@@ -48,7 +48,7 @@ def class_transitions(spark: SparkSession, folder: str, out: str | None = None)
 
     Writes the table ``rejects``.
     """
-    label_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'class_transitions')}/rejects")
+    label_line_rejects(spark, folder, out or new_folder(spark, "class_transitions"))
     return histories.transitions(S.load_label_records(S.read_table(spark, folder, "label_lines")))
 
 

@@ -17,6 +17,7 @@ from ..operators import partitioning as PT
 from ..operators import words as W
 from ..session import new_folder
 from ..sources import landing as S
+from . import loads
 
 K_DEFAULT = 4
 TOP_K = 20
@@ -26,9 +27,13 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return S.document_texts(S.read_table(spark, folder, "doc_lines"))
 
 
-def load_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per document, the earliest-loaded copy of each file line."""
-    return S.load_documents(S.read_table(spark, folder, "doc_lines"))
+def load_documents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per document, the earliest-loaded copy of each file line.
+
+    Adds what is new to the table ``documents`` in ``out``, by default a new folder in shared storage.
+    """
+    loaded = loads.load_documents(S.read_table(spark, folder, "doc_lines"), out or new_folder(spark, "load_documents"))
+    return spark.read.parquet(loaded["documents"])
 
 
 def document_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +133,7 @@ def word_cooccurrence_top(spark: SparkSession, folder: str, k: int = TOP_K) -> D
 
 def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k words that set each delivered file apart from the others."""
-    return keywords.top_keywords(load_documents(spark, folder), k)
+    return keywords.top_keywords(S.load_documents(S.read_table(spark, folder, "doc_lines")), k)
 
 
 def rebalance_documents(spark: SparkSession, folder: str, K: int = 16, out: str | None = None) -> DataFrame:
@@ -138,7 +143,7 @@ def rebalance_documents(spark: SparkSession, folder: str, K: int = 16, out: str
     a new folder in shared storage; it must not hold that table yet.
     """
     K = C.check_positive("K", K)
-    docs = load_documents(spark, folder)
+    docs = S.load_documents(S.read_table(spark, folder, "doc_lines"))
     parts = PT.balanced_parts(docs.select("doc_id", F.size(words_of("text")).cast("long").alias("n_words")), K, "n_words", "doc_id")
     table = f"{out or new_folder(spark, 'rebalance_documents')}/documents"
     PT.rebalance(docs.join(parts, "doc_id"), K, "part").write.partitionBy("part").parquet(table)

@@ -23,6 +23,7 @@ from ..operators.counting import check_positive
 from ..operators.distances import against_refs, collect_refs
 from ..session import Materialized, new_folder
 from ..sources import landing as S
+from . import loads
 
 K_DEFAULT = 8
 L_DEFAULT = 4
@@ -312,14 +313,24 @@ def kcenter_two_round(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: i
 
 # ------------------------------------------------------------- text jobs
 
-def load_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid text points: point_id, dataset, v."""
-    return S.load_points(S.read_table(spark, folder, "point_lines"))
+def load_points(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid text points: point_id, dataset, v.
 
+    Adds what is new to the tables ``points`` and ``rejects`` in ``out``, by default a new folder in shared storage.
+    """
+    loaded = loads.load_points(S.read_table(spark, folder, "point_lines"), out or new_folder(spark, "load_points"))
+    return spark.read.parquet(loaded["points"])
+
+
+def point_line_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Point lines that cannot become points, with the reason.
 
-def point_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Point lines that cannot become points, with the reason."""
-    return S.point_line_rejects(S.read_table(spark, folder, "point_lines"))
+    They are written to the table ``rejects`` in ``out``, by default a new folder in shared storage, and read from
+    there. ``out`` must not hold that table yet.
+    """
+    table = f"{out or new_folder(spark, 'point_line_rejects')}/rejects"
+    S.point_line_rejects(S.read_table(spark, folder, "point_lines")).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def point_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +357,7 @@ def diameter_report(spark: SparkSession, folder: str, k: int = K_DEFAULT,
     Invalid lines go to the table ``rejects`` in ``out``, by default a new folder in shared
     storage. ``out`` must not hold that table yet.
     """
-    point_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'diameter_report')}/rejects")
+    point_line_rejects(spark, folder, out or new_folder(spark, "diameter_report"))
     with Materialized(line_points(spark, folder)) as pts:
         rows = _diameter_rows(pts, k, seed, methods)
     return _rows_df(spark, rows, "dataset string, method string, k int, diameter double")
@@ -357,7 +368,7 @@ def diameter_blocked_bound(spark: SparkSession, folder: str, out: str | None = N
 
     Invalid lines go to the table ``rejects`` in ``out``, by default a new folder in shared storage.
     """
-    point_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'diameter_blocked_bound')}/rejects")
+    point_line_rejects(spark, folder, out or new_folder(spark, "diameter_blocked_bound"))
     return extremes.farthest_pairs(line_points(spark, folder), G).select("dataset", F.sqrt("d2").alias("diameter"), "n_pairs", "pairs_measured")
 
 
@@ -370,7 +381,7 @@ def clustering_report(spark: SparkSession, folder: str, k: int = K_DEFAULT, seed
     """
     k = check_positive("k", k)
     out = out or new_folder(spark, "clustering_report")
-    point_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
+    point_line_rejects(spark, folder, out)
     with Materialized(line_points(spark, folder)) as pts:
         Sel.require_more_than(P.group_sizes(pts, G), G, k)
         picks = Sel.farthest_first(pts, G, k + 1, seed, strict=False)
@@ -389,7 +400,7 @@ def point_outliers(spark: SparkSession, folder: str, m: int = 5, k: int = 20, ou
 
     Invalid lines go to the table ``rejects`` in ``out``, by default a new folder in shared storage.
     """
-    point_line_rejects(spark, folder).write.parquet(f"{out or new_folder(spark, 'point_outliers')}/rejects")
+    point_line_rejects(spark, folder, out or new_folder(spark, "point_outliers"))
     return outliers.most_isolated(line_points(spark, folder), G, m, k).withColumnRenamed("id", "point_id")
 
 
@@ -404,7 +415,7 @@ def diversity_report(spark: SparkSession, folder: str, k: int = K_DEFAULT, L: in
     k = check_positive("k", k)
     L = check_positive("L", L)
     out = out or new_folder(spark, "diversity_report")
-    point_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
+    point_line_rejects(spark, folder, out)
     with Materialized(line_points(spark, folder)) as pts:
         rows, chosen = diversity_rows(pts, k, L, seed)
     chosen.write.parquet(f"{out}/chosen_points")

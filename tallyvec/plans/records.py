@@ -14,6 +14,7 @@ from ..functions.columns import DEFAULT_SEED, part_of
 from ..operators import counting as C
 from ..session import Materialized, new_folder
 from ..sources import landing as S
+from . import loads
 
 K_DEFAULT = 4
 
@@ -22,14 +23,24 @@ def _records(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     return S.load_label_records(S.read_table(spark, folder, "label_lines"), keep)
 
 
-def load_label_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed records, one per entry with a valid line."""
-    return _records(spark, folder, S.RECORD_EXTRAS)
+def load_label_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed records, one per entry with a valid line.
 
+    Adds what is new to the tables ``records`` and ``rejects`` in ``out``, by default a new folder in shared storage.
+    """
+    loaded = loads.load_label_records(S.read_table(spark, folder, "label_lines"), out or new_folder(spark, "load_label_records"))
+    return spark.read.parquet(loaded["records"])
+
+
+def label_line_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Entries whose line cannot be parsed, with the reason.
 
-def label_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Entries whose line cannot be parsed, with the reason."""
-    return S.label_line_rejects(S.read_table(spark, folder, "label_lines"))
+    They are written to the table ``rejects`` in ``out``, by default a new folder in shared storage, and read from
+    there. ``out`` must not hold that table yet.
+    """
+    table = f"{out or new_folder(spark, 'label_line_rejects')}/rejects"
+    S.label_line_rejects(S.read_table(spark, folder, "label_lines")).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def class_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +123,7 @@ def class_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT,
     """
     C.check_positive("K", K)
     out = out or new_folder(spark, "class_count_report")
-    label_line_rejects(spark, folder).write.parquet(f"{out}/rejects")
+    label_line_rejects(spark, folder, out)
     by_part = (_records(spark, folder).groupBy("label", part_of("entry_id", K).alias("part"))
                .agg(F.count(F.lit(1)).alias("n")))
     with Materialized(by_part) as cells:
@@ -121,10 +132,14 @@ def class_count_report(spark: SparkSession, folder: str, K: int = K_DEFAULT,
     return C.class_report(spark.read.parquet(f"{out}/class_counts"))
 
 
-def class_count_by_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Class counts per hourly batch; late lines count in their own batch."""
-    recs = _records(spark, folder, ("batch_id",))
-    return recs.groupBy("batch_id", "label").agg(F.count(F.lit(1)).alias("n"))
+def class_count_by_batch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Class counts per hourly batch; late lines count in their own batch.
+
+    Updates the tables of ``loads.update_batch_counts`` in ``out``, by default a new folder in shared storage.
+    """
+    out = out or new_folder(spark, "class_count_by_batch")
+    loads.update_batch_counts(S.read_table(spark, folder, "label_lines"), out)
+    return loads.batch_counts(spark, out)
 
 
 # ------------------------------------------------------------ DuckDB statements
