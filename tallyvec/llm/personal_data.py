@@ -1,10 +1,10 @@
 """Finding personal data: fixed forms first, then what stands where such data usually stands.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their
-form. These finds are the seeds of a bootstrap. Wherever a label stands before a value
-("tel: ...", "card=..."), label and value are joined in a graph. A label scores by how many
-of its values are known identifiers of a kind, a value by the labels it appears under,
-and as values repeat under other labels, the scores spread in a few rounds. Labels
+form. These finds are the seeds of a bootstrap. The words around each value that could be an identifier
+give it patterns ("call me at ...", "tel: ...", "from ... port"), and patterns and values are joined
+in a graph. A pattern scores by how many of its values are known identifiers of a kind, a value by its
+best pattern, and as values repeat in other patterns, the scores spread in a few rounds. Patterns
 that score high then mark their remaining values as identifiers of that kind, though
 these have no valid form: numbers without a country code, mistyped addresses and so on.
 
@@ -13,8 +13,6 @@ Everything is built from Spark's own functions. Positions are code points.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +27,13 @@ FORMS = {
 }
 #: What a text must contain, checked first as it is much cheaper.
 HINTS = {"email": "@", "ip": ".", "phone": "+"}
-LABEL = r"(?<!\p{L})(\p{L}[\p{L}_-]{1,24})[ ]?[:=][ ]?[\"']?"
-VALUE = r"([+(]?[0-9][0-9() .-]{5,24}[0-9]|[^\s\"',;/]*[0-9@][^\s\"',;]*[^\s\"',;.])"
+#: What could be an identifier: a number of several parts, or a run of characters with a digit or @.
+VALUE = (r"""(?<![^\s"',;/:=<>])(?:[+(]?[0-9][0-9() .-]{5,24}[0-9](?![0-9])|[^\s"',;/:=<>0-9@]*+[0-9@][^\s"',;<>]*(?<![.:]))""")
+#: Words around a value, up to three other characters from it and from each other.
+TWO_BEFORE, LABEL = r"""(\p{L}++[^\p{L}]{1,3}\p{L}++[^\p{L}]{1,3})$""", r"""(\p{L}[\p{L}_-]*+ ?[:=] ?["']?)$"""
+ONE_BEFORE, ONE_AFTER = r"(\p{L}++[^\p{L}]{1,3})$", r"^([^\p{L}]{1,3}\p{L}++)"
+#: Up to so many texts' finds are sent to all tasks; beyond that, texts are shuffled to them.
+MOST_SENT = 100_000
 SPAN = "struct<start int, end int, kind int, value string>"
 
 
@@ -77,62 +80,89 @@ def known_forms(text: Column) -> Column:
     return F.array_sort(F.concat(*found), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]))
 
 
-def labelled(text: Column) -> Column:
-    """Values with a label before them: structs of label and the value's span (kind -1)."""
-    pattern = LABEL + VALUE
-    both = F.when(text.rlike("[:=]"), spans(text, pattern, -1))
+def candidates(text: Column) -> Column:
+    """Everything that could be an identifier: structs of start, end, value, and the characters before and after."""
+    gaps = F.split(text, VALUE, -1)
+    parts = F.zip_with(gaps, F.regexp_extract_all(text, F.lit(VALUE), F.lit(0)), lambda gap, found: F.struct(
+        F.length(gap).alias("gap"), F.right(gap, F.lit(60)).alias("before"), found.alias("found")))
+    parts = F.zip_with(parts, F.slice(gaps, F.lit(2), F.size(gaps)), lambda part, after: F.struct(part.alias("part"), F.left(after, F.lit(30)).alias("after")))
 
-    def split(s: Column) -> Column:
-        value = F.regexp_extract(s["value"], pattern, 2)
-        return F.struct(F.lower(F.regexp_extract(s["value"], pattern, 1)).alias("label"),
-                        (s["end"] - F.length(value)).alias("start"), s["end"].alias("end"), value.alias("value"))
+    def add(done: Column, next_part: Column) -> Column:
+        part = next_part["part"]
+        start = done["at"] + part["gap"]
+        end = start + F.length(part["found"])
+        one = F.struct(start.alias("start"), end.alias("end"), part["found"].alias("value"), part["before"].alias("before"), next_part["after"].alias("after"))
+        return F.struct(end.alias("at"), F.array_append(done["all"], one).alias("all"))
 
-    return F.coalesce(F.transform(both, split), F.array().cast("array<struct<label string, start int, end int, value string>>"))
+    kind = "array<struct<start int, end int, value string, before string, after string>>"
+    none = F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), kind).alias("all"))
+    return F.aggregate(F.filter(parts, lambda p: p["part"]["found"].isNotNull()), none, add, lambda done: done["all"])
 
 
-def learn_labels(df: DataFrame, text: str = "text", rounds: int = 3, confidence: float = 0.6,
-                 least_seeds: int = 3, least_share: float = 1e-4) -> dict[str, int]:
-    """Labels that mark a kind of identifier, from all texts.
+def patterns_of(value: Column, before: Column, after: Column) -> Column:
+    """The patterns that a value stands in. Long numbers and other values have patterns of their own; short values have none."""
+    before, after = (F.regexp_replace(F.lower(c), r"\s+", " ") for c in (before, after))
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    shape = F.when(value.rlike(r"^[+(]?[0-9][0-9() .-]*$"), F.when(digits >= 6, "#")).when(F.length(value) >= 6, "@")
+    one, follows = F.regexp_extract(before, ONE_BEFORE, 1), F.regexp_extract(after, ONE_AFTER, 1)
+    around = F.when((one != "") & (follows != ""), F.concat(one, shape, follows))
+    alone = (F.concat(F.nullif(F.regexp_extract(before, p, 1), F.lit("")), shape) for p in (TWO_BEFORE, LABEL))
+    return F.array_distinct(F.array_compact(F.array(*alone, around)))
 
-    A label needs ``confidence``, ``least_seeds`` different known identifiers, and
-    ``least_share`` of all those that stand behind any label; the last bounds the number of
-    labels by its inverse, so that they fit on the driver.
-    """
-    rows = (df.where(F.col(text).rlike(LABEL + VALUE))
-            .select(known_forms(F.col(text)).alias("known"), F.explode(labelled(F.col(text))).alias("at")))
+
+def placed_values(df: DataFrame, text: str) -> DataFrame:
+    """(text_id, start, end, value, seed, pattern) for each candidate in each pattern; seed is its kind if it has a valid form."""
+    rows = (df.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
+            .select(F.xxhash64("text").alias("text_id"), known_forms(F.col("text")).alias("known"), F.explode(candidates(F.col("text"))).alias("at")))
     same = F.filter("known", lambda k: (k["start"] < F.col("at.end")) & (F.col("at.start") < k["end"]))
-    edges = rows.select("at.label", "at.value", F.get(same, F.lit(0))["kind"].alias("seed")).distinct().checkpoint()
-    sizes = edges.groupBy("label").agg(F.count_distinct("value").alias("values"))
+    return rows.select("text_id", "at.start", "at.end", "at.value", F.get(same, F.lit(0))["kind"].alias("seed"),
+                       F.explode(patterns_of(F.col("at.value"), F.col("at.before"), F.col("at.after"))).alias("pattern"))
+
+
+def learn_patterns(placed: DataFrame, rounds: int = 3, confidence: float = 0.6, least_seeds: int = 5) -> DataFrame:
+    """(pattern, kind) of the patterns that mark a kind of identifier, from ``placed_values`` of all texts.
+
+    A pattern needs ``least_seeds`` different known identifiers of the kind and a score of ``confidence``, whatever else the texts hold.
+    """
+    edges = placed.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    seeded = edges.where("seed is not null").groupBy("pattern").count().where(F.col("count") >= least_seeds).select("pattern")
+    edges = edges.join(seeded, "pattern", "left_semi").checkpoint()
+    sizes = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     seeds = edges.where("seed is not null").groupBy("value", F.col("seed").alias("kind")).agg(F.lit(1.0).alias("score"))
     values = seeds
     for _ in range(rounds):
-        labels = (edges.select("label", "value").distinct().join(values, "value").groupBy("label", "kind")
-                  .agg(F.sum("score").alias("sum"), F.sum((F.col("score") == 1).cast("int")).alias("seeds"))
-                  .join(sizes, "label").withColumn("score", F.col("sum") / (F.col("values") + 1)).checkpoint())
-        spread = edges.select("label", "value").distinct().join(labels.select("label", "kind", "score"), "label")
-        values = (spread.unionByName(seeds.withColumn("label", F.lit(""))).groupBy("value", "kind")
-                  .agg(F.max("score").alias("score")))
-    every = labels.agg(F.sum("seeds")).first()[0] or 0
-    strong = labels.where((F.col("score") >= confidence) & (F.col("seeds") >= max(least_seeds, least_share * every)))
-    return {r["label"]: r["kind"] for r in strong.orderBy("score", "kind").collect()}
+        patterns = (edges.join(values, "value").groupBy("pattern", "kind")
+                    .agg(F.sum("score").alias("sum"), F.count_if(F.col("score") == 1).alias("seeds"))
+                    .join(sizes, "pattern").withColumn("score", F.col("sum") / (F.col("values") + 1)).checkpoint())
+        spread = edges.select("pattern", "value").join(patterns.select("pattern", "kind", "score"), "pattern").drop("pattern")
+        values = spread.unionByName(seeds).groupBy("value", "kind").agg(F.max("score").alias("score"))
+    strong = patterns.where((F.col("score") >= confidence) & (F.col("seeds") >= least_seeds))
+    return strong.groupBy("pattern").agg(F.max(F.struct("score", "kind"))["kind"].alias("kind")).checkpoint()
 
 
-def find_personal_data(df: DataFrame, text: str = "text", labels: dict[str, int] | None = None) -> DataFrame:
-    """Adds ``known``, spans with a valid form, and ``found``, those and the ones their labels reveal.
+def find_personal_data(df: DataFrame, text: str = "text", learn: bool = True) -> DataFrame:
+    """Adds ``known``, spans with a valid form, and ``found``, those and the ones that learned patterns reveal.
 
     Spans are structs of start, end (exclusive), kind (place in ``FORMS``) and value, by start and
-    kind. Spans from labels never replace or overlap those with a valid form. ``labels``
-    are learned from ``df`` itself unless given. Null and empty texts have no spans; every row
+    kind. Revealed spans never replace or overlap those with a valid form. Patterns are learned
+    from ``df`` itself, unless ``learn`` is false. Null and empty texts have no spans; every row
     stays, and columns named known or found are replaced.
     """
-    labels = learn_labels(df, text) if labels is None else labels
-    kinds = F.from_json(F.lit(json.dumps(labels)), "map<string, int>")
-    marked = F.filter(labelled(F.col(text)), lambda s: kinds[s["label"]].isNotNull() & ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    more = F.transform(marked, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                                  kinds[s["label"]].alias("kind"), s["value"].alias("value")))
-    df = df.withColumn("known", known_forms(F.col(text)))
-    return df.withColumn("found", F.array_sort(F.concat("known", more)) if labels else F.col("known"))
+    known = df.withColumn("known", known_forms(F.col(text)))
+    if not learn:
+        return known.withColumn("found", F.col("known"))
+    placed = placed_values(df, text).checkpoint()
+    revealed = (placed.where("seed is null").join(learn_patterns(placed), "pattern").groupBy("text_id", "start", "end", "value").agg(F.min("kind").alias("kind"))
+                .groupBy("text_id").agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more")).checkpoint())
+    n = revealed.count()
+    if not n:
+        return known.withColumn("found", F.col("known"))
+    names = [c for c in known.columns if c != "found"]
+    # apart from the other columns, so that none of them can have the same name
+    rows = known.select(F.struct(*names).alias("row"), F.xxhash64(text).alias("text_id"))
+    rows = rows.join(F.broadcast(revealed) if n <= MOST_SENT else revealed, "text_id", "left")
+    every = F.array_sort(F.concat("row.known", F.coalesce("more", F.from_json(F.lit("[]"), f"array<{SPAN}>"))))
+    return rows.select(*(F.col("row")[c].alias(c) for c in names), every.alias("found"))
 
 
 def spelled(spans: Column) -> Column:
