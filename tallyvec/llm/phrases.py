@@ -25,8 +25,10 @@ from tallyvec.llm.repeats import range_hashes, running
 from tallyvec.llm.winnowing import Powers
 
 LONGEST = 5
-#: A filter has 64 bits for each of so many leading bits' values of a hash: 16 MB, however large the corpus.
+#: A filter has a cell of 64 bits for each of so many leading bits' values of a hash: 16 MB, however large the corpus.
 CELL_BITS = 21
+#: Bits that are set for each hash.
+BITS = 4
 #: Bytes of text that a task works on at once; longer texts come alone.
 SLICE = 1 << 20
 #: The best of a language are first sought in so many parts of its phrases.
@@ -81,13 +83,17 @@ def runs_of(words: Words, languages: np.ndarray, joined: np.ndarray, longest: in
 
 
 def found_in(hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return (cells[hashes >> np.uint64(64 - CELL_BITS)] >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+    bits = np.zeros(len(hashes), np.uint64)
+    for i in range(BITS):
+        bits |= np.uint64(1) << (hashes >> np.uint64(6 * i) & np.uint64(63))
+    return cells[hashes >> np.uint64(64 - CELL_BITS)] & bits == bits
 
 
-def filter_of(runs: DataFrame) -> np.ndarray:
-    """Bits that are set for every hash in ``runs``, and for few others."""
-    bits = F.expr("shiftleft(1L, cast(run & 63 as int))")
-    found = (runs.groupBy(F.shiftrightunsigned("run", 64 - CELL_BITS).alias("cell")).agg(F.bit_or(bits).alias("bits"))).toArrow()
+def filter_of(hashes: DataFrame) -> np.ndarray:
+    """Cells in which ``found_in`` finds every value of the only column of ``hashes``, and few others."""
+    hashes = hashes.toDF("x")
+    bits = F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned(x, {6 * i}) & 63 as int))" for i in range(BITS)))
+    found = hashes.groupBy(F.shiftrightunsigned("x", 64 - CELL_BITS).alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
     cells = np.zeros(1 << CELL_BITS, np.uint64)
     cells[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return cells
@@ -99,27 +105,37 @@ def parts_of(batches: Iterator[pa.RecordBatch], powers: Powers) -> Iterator[tupl
             yield part, words_of(texts_of(part["text"]), powers), part["language"].to_numpy().view(np.uint64)
 
 
-def counted(runs: list[np.ndarray]) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(runs), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], names=["run", "n"])
+def text_ids(part: pa.RecordBatch, words: Words) -> np.ndarray:
+    return part["text_id"].to_numpy().view(np.uint64)[words.text]
 
 
 def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair of neighbours occurs, and how many words each language has."""
-    for _, words, languages in parts_of(batches, Powers()):
+    """How often each word and each pair of neighbours occurs, how many words each language has, and a text that has them."""
+    for part, words, languages in parts_of(batches, Powers()):
         hashes, there = runs_of(words, languages, words.joined, 2)
-        yield counted([h[t] for h, t in zip(hashes, there)])
+        found, first, n = np.unique(np.concatenate([h[t] for h, t in zip(hashes, there)]), return_index=True, return_counts=True)
+        texts = text_ids(part, words)
+        texts = np.concatenate([texts[t] for t in there])[first]
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64)), pa.array(texts.view(np.int64))],
+                                         names=["run", "n", "text_id"])
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """(run, n) of all runs of up to five words that occur ``least`` times, and of no words for each language."""
+    """(run, n, text_id) of all runs of up to five words that occur ``least`` times, and of no words for each language.
+
+    text_id is one of the texts that have the run.
+    """
     sent = docs.sparkSession.sparkContext.broadcast
-    short = docs.mapInArrow(count_pairs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
-    pairs = sent(filter_of(short))
+
+    def often(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("run").agg(F.sum("n").alias("n"), F.min("text_id").alias("text_id")).where(F.col("n") >= least)
+
+    short = often(docs.mapInArrow(count_pairs, "run long, n long, text_id long")).checkpoint()
+    pairs = sent(filter_of(short.select("run")))
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each longest run of three words or more, as the hashes of its first three, four and five words."""
-        for _, words, languages in parts_of(batches, Powers()):
+        for part, words, languages in parts_of(batches, Powers()):
             hashes, _ = runs_of(words, languages, words.joined, LONGEST)
             _, there = runs_of(words, languages, words.joined & found_in(hashes[2], pairs.value), LONGEST)
             whole = np.select(there[:2:-1], hashes[:2:-1], np.uint64(0))
@@ -127,11 +143,11 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
             _, first, n = np.unique(whole[at], return_index=True, return_counts=True)
             at = at[first]
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(hashes[i][at].view(np.int64), mask=~there[i][at]) for i in range(3, LONGEST + 1)), pa.array(n.astype(np.int64))],
-                names=["three", "four", "five", "n"])
+                [*(pa.array(hashes[i][at].view(np.int64), mask=~there[i][at]) for i in range(3, LONGEST + 1)), pa.array(n.astype(np.int64)),
+                 pa.array(text_ids(part, words)[at].view(np.int64))], names=["three", "four", "five", "n", "text_id"])
 
-    flow = docs.mapInArrow(edges, "three long, four long, five long, n long").select(F.explode(F.array("three", "four", "five")).alias("run"), "n")
-    longer = flow.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    flow = docs.mapInArrow(edges, "three long, four long, five long, n long, text_id long")
+    longer = often(flow.select(F.explode(F.array("three", "four", "five")).alias("run"), "n", "text_id").where("run is not null"))
     counts = short.unionByName(longer).checkpoint()
     pairs.unpersist()
     return counts
@@ -141,16 +157,17 @@ def spelled_phrases(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """(run, lang, words, phrase, cuts) of the phrases in ``counts``, and of few others.
 
     words is the hash under which the language's words are counted; cuts has the hashes of the first words and the rest.
+    Each phrase is read from the text that ``counts`` names, not from all that have it.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(counts))
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(counts.select(F.col("run").bitwiseXOR(F.col("text_id")))))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for part, words, languages in parts_of(batches, Powers()):
             hashes, there = runs_of(words, languages, words.joined, LONGEST)
-            data, rows = words.data.tobytes(), []
+            data, rows, texts = words.data.tobytes(), [], text_ids(part, words)
             for n in range(2, LONGEST + 1):
-                at = np.flatnonzero(there[n] & found_in(hashes[n], wanted.value))
+                at = np.flatnonzero(there[n] & found_in(hashes[n] ^ texts, wanted.value))
                 new, first = np.unique(hashes[n][at], return_index=True)
                 fresh = ~np.isin(new, seen, assume_unique=True)
                 seen = np.concatenate([seen, new[fresh]])
@@ -166,7 +183,7 @@ def spelled_phrases(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     schema = "run long, lang string, words long, phrase string, cuts array<struct<first: long, rest: long>>"
     spelled = docs.mapInArrow(spell, schema).groupBy("run").agg(F.min(F.struct("lang", "words", "phrase", "cuts")).alias("p"))
-    spelled = spelled.join(counts, "run").select("run", "p.*", F.col("n").alias("a")).checkpoint()
+    spelled = spelled.join(counts.drop("text_id"), "run").select("run", "p.*", F.col("n").alias("a")).checkpoint()
     wanted.unpersist()
     return spelled
 
@@ -186,7 +203,7 @@ def collocations(df: DataFrame, least: int = 100, top: int = 2000, text: str = "
     Words are told apart by 64-bit hashes.
     """
     docs = df.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
-    docs = docs.withColumn("language", F.xxhash64("lang"))
+    docs = docs.withColumn("language", F.xxhash64("lang")).withColumn("text_id", F.xxhash64("text"))
     counts = frequent_phrases(docs, least)
     phrases = spelled_phrases(docs, counts)
 
