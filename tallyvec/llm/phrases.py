@@ -30,7 +30,7 @@ CELL_BITS = 21
 #: Bits that are set for each hash.
 BITS = 4
 #: Bytes of text that a task works on at once; longer texts come alone.
-SLICE = 1 << 20
+SLICE = 1 << 19
 #: The best of a language are first sought in so many parts of its phrases.
 PARTS = 64
 
