@@ -1,16 +1,19 @@
 """All-pairs statistics over point sets, computed in blocks.
 
 The work is quadratic, so it is spread and never stored: the points of each
-group are hashed into B blocks of at most ``block_size`` points, every point is
-sent to the B block pairs it belongs to, and each block pair is one
-``applyInArrow`` group whose NumPy kernel reduces its pairs to a single row
-(farthest pair, distance sum, pair count) or to each point's best partners.
-A block pair holds at most 2 * block_size points, whatever the input size.
+group are hashed into B blocks of about ``BLOCK_BYTES`` of coordinates, every point
+is sent to the B block pairs it belongs to, and each block pair is one
+``applyInArrow`` group. Its NumPy kernel measures ``TILE`` by ``TILE`` points at a
+time and reduces them to a single row (farthest pair, distance sum, pair count)
+or to the few pairs that can decide a matching. Large blocks keep the copies of a
+point few, small tiles keep the distances of a task within a few megabytes.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,14 @@ from pyspark.sql import types as T
 
 from ..functions.kernels import matrix_of, sqdist, top_columns
 
-DEFAULT_BLOCK = 2048
+BLOCK_BYTES = 8 << 20
+TILE = 1024
 
 
 def group_sizes(points: DataFrame, group_cols: list[str]) -> list:
-    """(group values..., n) per group: one small row per group, to the driver."""
-    return points.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()
+    """(group values..., n, dim) per group: one small row per group, to the driver."""
+    return (points.groupBy(*group_cols)
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.size("v")).alias("dim")).collect())
 
 
 def block_count(n: int, block_size: int, spread: int, min_block: int = 256) -> int:
@@ -37,13 +42,13 @@ def block_count(n: int, block_size: int, spread: int, min_block: int = 256) -> i
     return max(1, need, wide)
 
 
-def _blocked(points: DataFrame, group_cols: list[str], block_size: int, sizes=None):
+def _blocked(points: DataFrame, group_cols: list[str], block_size: int | None, sizes: list) -> DataFrame:
     spark = points.sparkSession
-    sizes = sizes if sizes is not None else group_sizes(points, group_cols)
     schema = T.StructType([points.schema[c] for c in group_cols]
                           + [T.StructField("_nb", T.IntegerType(), False)])
     spread = max(1, math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism)))
-    rows = [tuple(r[c] for c in group_cols) + (block_count(r["n"], block_size, spread),)
+    rows = [tuple(r[c] for c in group_cols)
+            + (block_count(r["n"], block_size or max(1, BLOCK_BYTES // (8 * max(1, r["dim"]))), spread),)
             for r in sizes]
     n_blocks = spark.createDataFrame(rows, schema)
     blk = F.pmod(F.xxhash64(F.col("id")), F.col("_nb")).cast("int")
@@ -73,29 +78,38 @@ def _sides(table: pa.Table):
     return (a, a, True) if bi == bj else (a, side(bj), False)
 
 
-def _pair_summary(table: pa.Table, group_cols: list[str]) -> dict:
+def _tiles(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(ids, other ids, squared distances) of a block pair, tile by tile.
+
+    Each unordered pair has one finite entry; the others of a tile are -inf.
+    """
     (ia, xa), (ib, xb), same = _sides(table)
-    out = {c: table.column(c)[0].as_py() for c in group_cols}
-    out.update(d2=None, id_a=None, id_b=None, dist_sum=0.0, n_pairs=0)
-    if len(ia) == 0 or len(ib) == 0:
-        return out
-    d2 = sqdist(xa, xb)
-    if same:
-        mask = np.triu(np.ones(d2.shape, dtype=bool), k=1)
-    else:
-        mask = np.ones(d2.shape, dtype=bool)
-    n_pairs = int(mask.sum())
-    if n_pairs == 0:
-        return out
-    vals = d2[mask]
-    top = vals.max()
-    ri, rj = np.nonzero(mask & (d2 == top))
-    lo = np.minimum(ia[ri], ib[rj])
-    hi = np.maximum(ia[ri], ib[rj])
-    pick = np.lexsort((hi, lo))[0]
-    out.update(d2=float(top), id_a=int(lo[pick]), id_b=int(hi[pick]),
-               dist_sum=float(np.sqrt(vals).sum()), n_pairs=n_pairs)
-    return out
+    for i in range(0, len(ia), TILE):
+        for j in range(i if same else 0, len(ib), TILE):
+            d2 = sqdist(xa[i:i + TILE], xb[j:j + TILE])
+            if same and i == j:
+                d2[np.tril_indices(len(d2))] = -np.inf
+            yield ia[i:i + TILE], ib[j:j + TILE], d2
+
+
+def _pair_summary(table: pa.Table, group_cols: list[str]) -> dict:
+    best, dist_sum, n_pairs = None, 0.0, 0
+    for ia, ib, d2 in _tiles(table):
+        top = d2.max()
+        if top < 0:
+            continue
+        values = d2[d2 >= 0]
+        dist_sum += float(np.sqrt(values).sum())
+        n_pairs += len(values)
+        if best is None or top >= -best[0]:
+            ri, rj = np.nonzero(d2 == top)
+            lo, hi = np.minimum(ia[ri], ib[rj]), np.maximum(ia[ri], ib[rj])
+            pick = np.lexsort((hi, lo))[0]
+            found = (-float(top), int(lo[pick]), int(hi[pick]))
+            best = found if best is None else min(best, found)
+    d2, id_a, id_b = (-best[0], *best[1:]) if best else (None, None, None)
+    return {c: table.column(c)[0].as_py() for c in group_cols} | {
+        "d2": d2, "id_a": id_a, "id_b": id_b, "dist_sum": dist_sum, "n_pairs": n_pairs}
 
 
 def _summary_schema(points: DataFrame, group_cols: list[str]) -> T.StructType:
@@ -105,12 +119,13 @@ def _summary_schema(points: DataFrame, group_cols: list[str]) -> T.StructType:
         T.StructField("n_pairs", T.LongType())])
 
 
-def pair_stats(points: DataFrame, group_cols: list[str], block_size: int = DEFAULT_BLOCK,
+def pair_stats(points: DataFrame, group_cols: list[str], block_size: int | None = None,
                sizes=None) -> DataFrame:
     """Per group with at least one point: n, max_d2, id_a < id_b of the farthest pair
     (ties to the smallest id_a, then id_b), dist_sum and n_pairs over unordered pairs.
 
     ``points`` has the group columns, ``id`` (unique) and ``v`` (array<double>).
+    ``block_size`` sets the points of a block, ``sizes`` (of ``group_sizes``) saves counting them.
     """
     sizes = sizes if sizes is not None else group_sizes(points, group_cols)
     schema = _summary_schema(points, group_cols)
@@ -136,47 +151,72 @@ def pair_stats(points: DataFrame, group_cols: list[str], block_size: int = DEFAU
                     F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs")))
 
 
-def far_partners(points: DataFrame, group_cols: list[str], m: int,
-                 block_size: int = DEFAULT_BLOCK, sizes=None) -> DataFrame:
-    """For every point a, its m farthest partners b with b > a (ties to the smaller b).
+def deciding_pairs(d2: np.ndarray, a: np.ndarray, b: np.ndarray, m: int) -> list[int]:
+    """Positions of the pairs (a < b) that can be farthest once fewer than m points are taken.
 
-    Returns (group..., a, b, d2). Each block pair keeps m partners per point; a
-    window with a group limit then keeps the best m per point overall.
+    Pairs are visited from the farthest on (ties to the smaller a, then b). One is hopeless if
+    either end already has m better partners, as one of these is still free, and so are all after
+    m pairs without a common end. At most about 2 m^2 pairs remain.
     """
+    partners: Counter = Counter()
+    apart: set = set()
+    kept = []
+    for i in np.lexsort((b, a, -d2)).tolist():
+        x, y = int(a[i]), int(b[i])
+        if partners[x] >= m or partners[y] >= m:
+            continue
+        kept.append(i)
+        partners.update((x, y))
+        if x not in apart and y not in apart:
+            apart.update((x, y))
+            if len(apart) == 2 * m:
+                break
+    return kept
+
+
+def far_pairs(points: DataFrame, group_cols: list[str], m: int, block_size: int | None = None,
+              sizes=None) -> DataFrame:
+    """Pairs (group..., a, b, d2), a < b, that hold the farthest free pair of each group
+    whichever fewer than m points are taken; ties go to the smaller a, then b.
+
+    Each block pair contributes about 2 m^2 pairs, however many points it has.
+    """
+    sizes = sizes if sizes is not None else group_sizes(points, group_cols)
     schema = T.StructType([points.schema[c] for c in group_cols] + [
         T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
         T.StructField("d2", T.DoubleType())])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
-    def best_of(d2, ids_rows, ids_cols):
-        d2 = np.where(ids_cols[None, :] > ids_rows[:, None], d2, -np.inf)
-        r, c = np.nonzero(top_columns(d2, m))
-        return ids_rows[r], ids_cols[c], d2[r, c]
-
     def kernel(table: pa.Table) -> pa.Table:
-        (ia, xa), (ib, xb), same = _sides(table)
-        a_ids, b_ids, vals = [], [], []
-        if len(ia) and len(ib):
-            d2 = sqdist(xa, xb)
-            for rows, cols, mat in ([(ia, ib, d2)] if same else [(ia, ib, d2), (ib, ia, d2.T)]):
-                r, c, v = best_of(mat, rows, cols)
-                a_ids.append(np.asarray(r, dtype=np.int64))
-                b_ids.append(np.asarray(c, dtype=np.int64))
-                vals.append(np.asarray(v, dtype=np.float64))
-        a_all = np.concatenate(a_ids) if a_ids else np.zeros(0, np.int64)
-        b_all = np.concatenate(b_ids) if b_ids else np.zeros(0, np.int64)
-        v_all = np.concatenate(vals) if vals else np.zeros(0, np.float64)
-        cols = {c: pa.array([table.column(c)[0].as_py()] * len(a_all),
-                            type=arrow_schema.field(c).type) for c in group_cols}
-        cols.update(a=pa.array(a_all, pa.int64()), b=pa.array(b_all, pa.int64()),
-                    d2=pa.array(v_all, pa.float64()))
-        return pa.table(cols, schema=arrow_schema)
-
-    from pyspark.sql import Window
+        a, b, best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        bound = -np.inf  # pairs below it lose to those found so far
+        for ia, ib, d2 in _tiles(table):
+            if d2.max() < max(bound, 0.0):
+                continue
+            d2[d2 < bound] = -np.inf
+            r, c = np.nonzero(top_columns(d2, m))
+            a = np.concatenate([a, np.minimum(ia[r], ib[c])])
+            b = np.concatenate([b, np.maximum(ia[r], ib[c])])
+            best = np.concatenate([best, d2[r, c]])
+            kept = deciding_pairs(best, a, b, m)
+            a, b, best = a[kept], b[kept], best[kept]
+            if _disjoint(a, b) >= m:
+                bound = best[-1]
+        cols = {c: pa.array([table.column(c)[0].as_py()] * len(a), type=arrow_schema.field(c).type)
+                for c in group_cols}
+        return pa.table(cols | {"a": a, "b": b, "d2": best}, schema=arrow_schema)
+
     blocks = _blocked(points, group_cols, block_size, sizes)
-    cands = blocks.groupBy(*group_cols, "_bi", "_bj").applyInArrow(kernel, schema)
-    w = Window.partitionBy(*group_cols, "a").orderBy(F.col("d2").desc(), F.col("b").asc())
-    return cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m).drop("_r")
+    return blocks.groupBy(*group_cols, "_bi", "_bj").applyInArrow(kernel, schema)
+
+
+def _disjoint(a: np.ndarray, b: np.ndarray) -> int:
+    """How many of the pairs, taken in order, share no end with those taken before."""
+    seen: set = set()
+    for x, y in zip(a.tolist(), b.tolist()):
+        if x not in seen and y not in seen:
+            seen.update((x, y))
+    return len(seen) // 2
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

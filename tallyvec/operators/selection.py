@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions.columns import DEFAULT_SEED, seeded_hash, squared_distance
 from ..session import Materialized
 from .counting import check_positive
-from .pairs import DEFAULT_BLOCK, far_partners, group_sizes
+from .pairs import far_pairs, group_sizes
 
 
 def _selection_df(spark, points: DataFrame, group_cols: list[str], picks: dict,
@@ -120,17 +120,17 @@ def coreset(points: DataFrame, group_cols: list[str], k: int, L: int,
 
 
 def matching(points: DataFrame, group_cols: list[str], k: int,
-             block_size: int = DEFAULT_BLOCK, sizes=None) -> dict:
+             block_size: int | None = None, sizes=None) -> dict:
     """Greedy farthest-pair matching per group: {group: [id, ...]} in rank order.
 
     floor(k/2) times the farthest pair of unchosen points (ties to the smallest
     smaller id, then larger id), smaller id first; odd k adds the smallest
     unchosen id; a group of at most k points is returned whole by id.
 
-    One blocked pass keeps, for every point a, its k - 1 farthest partners above
-    a. At most k - 2 points are removed before the last pair is taken, so each
-    winning pair is always among these candidates; the rounds then scan only
-    them. ``sizes`` (rows of group values and n) saves counting the points.
+    One blocked pass keeps the pairs that can still be farthest after at most
+    k - 2 points are taken, about 2 k^2 per pair of blocks. No more are taken before
+    the last pair is chosen, so the rounds scan only these.
+    ``sizes`` (of ``group_sizes``) saves counting the points.
     """
     k = check_positive("k", k)
     spark = points.sparkSession
@@ -159,7 +159,7 @@ def matching(points: DataFrame, group_cols: list[str], k: int,
         if big and k >= 2:
             big_pts = _only_groups(pts, group_cols, big)
             big_sizes = [r for r in sizes if tuple(r[c] for c in group_cols) in set(big)]
-            cands = Materialized(far_partners(big_pts, group_cols, k - 1, block_size, big_sizes))
+            cands = Materialized(far_pairs(big_pts, group_cols, k - 1, block_size, big_sizes))
             try:
                 _greedy_pairs(spark, pts, cands.df, group_cols, picks, big, k // 2)
             finally:
@@ -228,7 +228,7 @@ def _taken_df(spark, points: DataFrame, group_cols: list[str], picks: dict):
 
 
 def diverse_matching(points: DataFrame, group_cols: list[str], k: int,
-                     block_size: int = DEFAULT_BLOCK, id_name: str = "point_id") -> DataFrame:
+                     block_size: int | None = None, id_name: str = "point_id") -> DataFrame:
     """(group..., rank, id) of the greedy farthest-pair matching."""
     picks = matching(points, group_cols, k, block_size)
     return _selection_df(points.sparkSession, points, group_cols, picks, id_name)
