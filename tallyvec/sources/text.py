@@ -2,9 +2,10 @@
 
 Line numbers are deterministic and do not depend on how files are split into
 tasks. Each input split is numbered locally (rows of one split are consecutive
-in its task), the splits of a file are ordered by their byte offset, and a
-split's first line number is the number of lines in the splits before it. Only
-one small row per split is aggregated; lines are never gathered in one task.
+in its task), the splits are ordered by file name and byte offset, and a split's
+first line number is the number of lines in the splits before it. Those numbers
+take one small row per split. Lines meet them by broadcast or, beyond
+``BROADCAST_SPLITS`` splits, by a join on the split, so no task ever gathers a file.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import POINT_LINE_DIMS
+from ..operators.ranking import running_total
 from .landing import parse_point_lines, parse_record_lines
 
 ON_ERROR = ("fail", "drop")
+BROADCAST_SPLITS = 50_000
 
 
 class InvalidLinesError(ValueError):
@@ -23,7 +26,8 @@ class InvalidLinesError(ValueError):
 
 
 def read_lines(spark: SparkSession, folder: str, strip_cr: bool = False) -> DataFrame:
-    """Every line of the text files under ``folder``: file (relative path), line_no from 1, text.
+    """Every line of the text files under ``folder``: file (relative path), line_no from 1,
+    position (from 0 over all files in file, line order), text.
 
     Lines end at line feeds only; with ``strip_cr`` one carriage return right
     before the line feed is dropped too. Tabs and every other character are kept.
@@ -35,20 +39,23 @@ def read_lines(spark: SparkSession, folder: str, strip_cr: bool = False) -> Data
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_start"),
                    F.monotonically_increasing_id().alias("_mid")))
+    # paths come percent-encoded, where a plus sign stands for itself
+    decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
     splits = (raw.groupBy("_path", "_start")
-              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
-    before = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+              .withColumn("file", F.substring(decoded, len(root) + 2, 1 << 30)))
+    splits = running_total(splits, ["file", "_start"], "_cnt", "_before")
+    in_file = F.col("_before") - F.min("_before").over(Window.partitionBy("file"))
+    offsets = splits.select("_path", "_start", "_first", "file", "_before", in_file.alias("_in_file"))
+    if splits.count() <= BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     text = F.col("text")
     if strip_cr:
         text = F.regexp_replace(text, "\r\\z", "")
-    # paths come percent-encoded, where a plus sign stands for itself
-    decoded = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
-    rel = F.substring(decoded, len(root) + 2, 1 << 30)
-    return (raw.join(offsets.select("_path", "_start", "_first", "_off"), ["_path", "_start"])
-            .select(rel.alias("file"),
-                    (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
-                    text.alias("text")))
+    in_split = F.col("_mid") - F.col("_first")
+    return (raw.join(offsets, ["_path", "_start"])
+            .select("file", (F.col("_in_file") + in_split + 1).alias("line_no"),
+                    (F.col("_before") + in_split).alias("position"), text.alias("text")))
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
@@ -59,23 +66,10 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
-def number_across_files(lines: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: position of each line from 0 over all files in (file, line_no) order.
-
-    A file's first number is the count of lines in the files before it, taken
-    from one small row per file.
-    """
-    per_file = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_file.withColumn("_base", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    return (lines.join(starts.select("file", "_base"), "file")
-            .withColumn(name, F.col("_base") + F.col("line_no") - 1).drop("_base"))
-
-
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, one per line: doc_id (from 0 in file, line order), file, line_no, text."""
     lines = read_lines(spark, folder, strip_cr=True)
-    return number_across_files(lines, "doc_id").select("doc_id", "file", "line_no", "text")
+    return lines.select(F.col("position").alias("doc_id"), "file", "line_no", "text")
 
 
 def _check_errors(rejects: DataFrame, on_error: str, what: str) -> None:
@@ -94,8 +88,8 @@ def read_record_files(spark: SparkSession, folder: str, on_error: str = "fail"):
     rejects: line_index, line and reason, for lines that are not records.
     With on_error='fail' any invalid line raises InvalidLinesError.
     """
-    lines = number_across_files(read_lines(spark, folder), "line_index")
-    parsed = parse_record_lines(lines.withColumnRenamed("text", "line"))
+    lines = read_lines(spark, folder).withColumnsRenamed({"position": "line_index", "text": "line"})
+    parsed = parse_record_lines(lines)
     records = parsed.where(F.col("reason").isNull()).select("line_index", "record_id", "label")
     rejects = parsed.where(F.col("reason").isNotNull()).select("line_index", "line", "reason")
     _check_errors(rejects, on_error, folder)
