@@ -7,7 +7,9 @@ around equal anchors need comparing, and there are few anchors.
 
 Successive strings with one anchor form a run. If a run's whole context occurs twice,
 all its strings do. Where only the anchor is shared, as at the edge of a passage or around
-an edited word, the contexts are brought together and compared string by string.
+an edited word, the contexts are brought together and compared string by string. An anchor
+with more than ``CROWD`` contexts would fill a task, so the strings around it are spread by
+their own hashes instead and counted.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyvec.llm.batches import whole_groups
 from tallyvec.llm.winnowing import Powers
 
 LENGTH, GRAM = 400, 32
+CROWD = 1_000
 BYTES = np.random.RandomState(11).randint(1, 1 << 62, 256).astype(np.uint64)
 LOW = np.uint64(0xFFFFFFFF)
 
@@ -87,6 +90,27 @@ def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=["anchor", "row", "first", "bytes"])
 
 
+def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, start, hash) of every string in the ``open`` runs of each text."""
+    powers = Powers()
+    for batch in batches:
+        for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"].to_pylist(), batch["open"].to_pylist()):
+            sums = running(np.frombuffer(text.encode(), np.uint8), powers)
+            for some in range(0, len(wanted), 1_000):
+                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in wanted[some:some + 1_000]])
+                hashes = range_hashes(sums, at, at + LENGTH, powers).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at), pa.array(hashes)], names=["row", "start", "hash"])
+
+
+def spread_strings(texts: DataFrame) -> DataFrame:
+    """(row, start, end) of the strings that occur twice in the ``open`` runs, joined where they follow each other."""
+    strings = texts.mapInArrow(hash_strings, "row long, start long, hash long").checkpoint()
+    twice = strings.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    place = F.dense_rank().over(Window.partitionBy("row").orderBy("start"))
+    return (strings.join(twice, "hash").select("row", "start", (F.col("start") - place).alias("stretch"))
+            .groupBy("row", "stretch").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("stretch"))
+
+
 def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, start, end) of the strings that two contexts of one anchor share."""
     powers = Powers()
@@ -143,10 +167,15 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     anchors = contexts.groupBy("anchor").agg(F.sum("times").alias("all"), F.count("*").alias("contexts")).where("all > 1")
     repeated = found.join(contexts.join(anchors.drop("all"), "anchor"), ["anchor", "context"]).checkpoint()
     whole = repeated.where("times > 1").select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    unsure = (repeated.where((F.col("contexts") > 1) & (F.struct("row", "first") == F.col("one"))).groupBy("row")
-              .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("open")))
-    shared = (docs.select("row", "text").join(unsure, "row").mapInArrow(cut_contexts, "anchor long, row long, first long, bytes binary")
+    unsure = repeated.where((F.col("contexts") > 1) & (F.struct("row", "first") == F.col("one")))
+
+    def opened(runs: DataFrame) -> DataFrame:
+        runs = runs.groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("open"))
+        return docs.select("row", "text").join(runs, "row")
+
+    shared = (opened(unsure.where(F.col("contexts") <= CROWD)).mapInArrow(cut_contexts, "anchor long, row long, first long, bytes binary")
               .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(shared_strings, "row long, start long, end long"))
+    shared = shared.unionByName(spread_strings(opened(unsure.where(F.col("contexts") > CROWD))))
     spans = whole.unionByName(shared).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
