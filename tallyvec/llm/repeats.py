@@ -15,10 +15,12 @@ their own hashes instead and counted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyvec.llm.batches import whole_groups
@@ -77,44 +79,58 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, row, first, bytes) for every run in ``open`` of each text."""
+    """(anchor, row, first, bytes) for every run in ``open`` of each text.
+
+    A crowded run gives one row for each of its strings instead, with the hash of the string in
+    place of the anchor and no bytes.
+    """
+    powers, names = Powers(), ["anchor", "row", "first", "bytes"]
     for batch in batches:
         out = []
         for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"].to_pylist(), batch["open"].to_pylist()):
             data = text.encode()
-            out += [(r["anchor"], row, r["first"], data[r["first"]:r["last"] + LENGTH]) for r in wanted]
+            out += [(r["anchor"], row, r["first"], data[r["first"]:r["last"] + LENGTH]) for r in wanted if not r["crowded"]]
+            crowded = [r for r in wanted if r["crowded"]]
+            sums = running(np.frombuffer(data, np.uint8), powers) if crowded else None
+            for some in range(0, len(crowded), 1_000):
+                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in crowded[some:some + 1_000]])
+                hashes = range_hashes(sums, at, at + LENGTH, powers).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(at), row)), pa.array(at), pa.nulls(len(at), pa.binary())], names=names)
             if len(out) > 5_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=["anchor", "row", "first", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=names)
                 out = []
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=["anchor", "row", "first", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names=names)
 
 
-def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, start, hash) of every string in the ``open`` runs of each text."""
-    powers = Powers()
+def equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, start, end) of the strings whose hash occurs twice. They come sorted by it, so a batch needs one row of the last."""
+    before = []
     for batch in batches:
-        for row, text, wanted in zip(batch["row"].to_pylist(), batch["text"].to_pylist(), batch["open"].to_pylist()):
-            sums = running(np.frombuffer(text.encode(), np.uint8), powers)
-            for some in range(0, len(wanted), 1_000):
-                at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in wanted[some:some + 1_000]])
-                hashes = range_hashes(sums, at, at + LENGTH, powers).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), row)), pa.array(at), pa.array(hashes)], names=["row", "start", "hash"])
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*before, batch.select(["anchor", "row", "first"])]).combine_chunks()
+        hashes = rows["anchor"].to_numpy()
+        same = hashes[1:] == hashes[:-1]
+        hit = np.append(same, False) | np.insert(same, 0, False)
+        row, first = rows["row"].to_numpy()[hit], rows["first"].to_numpy()[hit]
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(first), pa.array(first + LENGTH)], names=["row", "start", "end"])
+        before = rows.slice(len(rows) - 1).to_batches()
 
 
-def spread_strings(texts: DataFrame) -> DataFrame:
-    """(row, start, end) of the strings that occur twice in the ``open`` runs, joined where they follow each other."""
-    strings = texts.mapInArrow(hash_strings, "row long, start long, hash long").checkpoint()
-    twice = strings.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
-    place = F.dense_rank().over(Window.partitionBy("row").orderBy("start"))
-    return (strings.join(twice, "hash").select("row", "start", (F.col("start") - place).alias("stretch"))
-            .groupBy("row", "stretch").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("stretch"))
+def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, start, end) of the strings that two contexts of one anchor share. Strings without bytes come last."""
+    powers, bare = Powers(), []
 
+    def contexts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = pc.is_valid(batch["bytes"])
+            yield batch.filter(known)
+            if pc.any(pc.invert(known)).as_py():
+                bare.append(batch.filter(pc.invert(known)))
+                return
 
-def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, start, end) of the strings that two contexts of one anchor share."""
-    powers = Powers()
-    for rows, edges in whole_groups(batches, ["anchor"]):
+    for rows, edges in whole_groups(contexts(), ["anchor"]):
         lengths = np.array([len(x.as_buffer()) for x in rows["bytes"]])
         starts = np.cumsum(lengths) - lengths
         group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
@@ -139,6 +155,7 @@ def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 first = rows["first"].to_numpy()[owner[hit]] + within[hit]
                 yield pa.RecordBatch.from_arrays([pa.array(rows["row"].to_numpy()[owner[hit[begins]]]), pa.array(first[begins]),
                                                   pa.array(first[ends] + LENGTH)], names=["row", "start", "end"])
+    yield from equal_neighbours(chain(bare, batches))
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -167,15 +184,10 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     anchors = contexts.groupBy("anchor").agg(F.sum("times").alias("all"), F.count("*").alias("contexts")).where("all > 1")
     repeated = found.join(contexts.join(anchors.drop("all"), "anchor"), ["anchor", "context"]).checkpoint()
     whole = repeated.where("times > 1").select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    unsure = repeated.where((F.col("contexts") > 1) & (F.struct("row", "first") == F.col("one")))
-
-    def opened(runs: DataFrame) -> DataFrame:
-        runs = runs.groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("open"))
-        return docs.select("row", "text").join(runs, "row")
-
-    shared = (opened(unsure.where(F.col("contexts") <= CROWD)).mapInArrow(cut_contexts, "anchor long, row long, first long, bytes binary")
-              .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(shared_strings, "row long, start long, end long"))
-    shared = shared.unionByName(spread_strings(opened(unsure.where(F.col("contexts") > CROWD))))
+    unsure = (repeated.where((F.col("contexts") > 1) & (F.struct("row", "first") == F.col("one"))).groupBy("row")
+              .agg(F.collect_set(F.struct("anchor", "first", "last", (F.col("contexts") > CROWD).alias("crowded"))).alias("open")))
+    shared = (docs.select("row", "text").join(unsure, "row").mapInArrow(cut_contexts, "anchor long, row long, first long, bytes binary")
+              .repartition("anchor").sortWithinPartitions(F.isnull("bytes"), "anchor").mapInArrow(shared_strings, "row long, start long, end long"))
     spans = whole.unionByName(shared).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
