@@ -186,7 +186,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     whole = repeated.where("times > 1").select("row", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
     unsure = (repeated.where((F.col("contexts") > 1) & (F.struct("row", "first") == F.col("one"))).groupBy("row")
               .agg(F.collect_set(F.struct("anchor", "first", "last", (F.col("contexts") > CROWD).alias("crowded"))).alias("open")))
-    shared = (docs.select("row", "text").join(unsure, "row").mapInArrow(cut_contexts, "anchor long, row long, first long, bytes binary")
+    # all columns of docs are kept here, so that the last join reuses this shuffle of the texts
+    shared = (docs.join(unsure, "row").mapInArrow(cut_contexts, "anchor long, row long, first long, bytes binary")
               .repartition("anchor").sortWithinPartitions(F.isnull("bytes"), "anchor").mapInArrow(shared_strings, "row long, start long, end long"))
     spans = whole.unionByName(shared).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
