@@ -59,7 +59,7 @@ def _rows_df(spark: SparkSession, rows: list, schema: str) -> DataFrame:
 def exact_pairs(points: DataFrame, sizes=None) -> DataFrame:
     """Per dataset: n, diameter, farthest pair, mean distance over all pairs.
 
-    ``sizes`` (rows of dataset, n) saves counting the points again.
+    ``sizes`` (rows of dataset, n, dim) saves counting the points again.
     """
     stats = P.pair_stats(points, G, sizes=sizes)
     return stats.select(
@@ -259,15 +259,15 @@ def _subset_avg(points: DataFrame, selection: DataFrame, counts=None) -> dict:
 def diversity_rows(points: DataFrame, k: int, L: int, seed: int):
     """(dataset, n_points, k, L, avg_dist) rows and the chosen selection."""
     spark = points.sparkSession
-    sizes = {r["dataset"]: int(r["n"]) for r in P.group_sizes(points, G)}
+    sizes = {r["dataset"]: r for r in P.group_sizes(points, G)}
     sel = Sel.diverse_subset(_with_parts(points, L, seed), G, k, L, seed)
     sel_rows = sel.collect()
     sel = spark.createDataFrame(sel_rows, sel.schema)
     picked: dict = {}
     for r in sel_rows:
         picked[r["dataset"]] = picked.get(r["dataset"], 0) + 1
-    avg = _subset_avg(points, sel, [{"dataset": d, "n": n} for d, n in picked.items()])
-    rows = [(d, n, k, L, avg.get(d)) for d, n in sorted(sizes.items())]
+    avg = _subset_avg(points, sel, [{"dataset": d, "n": n, "dim": sizes[d]["dim"]} for d, n in picked.items()])
+    rows = [(d, int(sizes[d]["n"]), k, L, avg.get(d)) for d in sorted(sizes)]
     return rows, sel
 
 

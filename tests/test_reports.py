@@ -47,3 +47,10 @@ def test_point_report_tables(spark, sf0001, tmp_path):
     want = _rows(points.point_line_rejects(spark, sf0001))
     for job in ("diversity", "diameter"):
         assert _rows(spark.read.parquet(f"{tmp_path}/{job}/rejects")) == want
+
+
+def test_diversity_report_measures_the_chosen_points(spark, tmp_path):
+    lines = [(i, "grid2", f"{x},{y}", 0) for i, (x, y) in enumerate([(0, 0), (3, 4), (1, 1), (1, 2)])]
+    spark.createDataFrame(lines, "point_line_id long, dataset string, line string, arrived_at long").write.parquet(f"{tmp_path}/point_lines.parquet")
+    report = points.diversity_report(spark, str(tmp_path), k=2, L=1, out=f"{tmp_path}/out")
+    assert _rows(report) == [("grid2", 4, 2, 1, 5.0)]
