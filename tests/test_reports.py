@@ -60,3 +60,9 @@ def test_embedding_diverse_subset_measures_the_chosen_vectors(spark, tmp_path):
     rows = [(i, [float(x)] + [0.0] * 63) for i, x in enumerate([0, 7, 2, 3])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert _rows(points.embedding_diverse_subset(spark, str(tmp_path), k=2, L=1)) == [(1, 0, 7.0), (2, 1, 7.0)]
+
+
+def test_vector_diversity_report_measures_the_chosen_points(spark, tmp_path):
+    rows = [(i, "ring2", [float(x), 0.0]) for i, x in enumerate([0, 7, 2, 3])]
+    spark.createDataFrame(rows, "point_id long, dataset string, coords array<double>").write.parquet(f"{tmp_path}/point_vectors.parquet")
+    assert _rows(points.vector_diversity_report(spark, str(tmp_path), k=2, L=1)) == [("ring2", 4, 2, 1, 7.0)]
