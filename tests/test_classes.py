@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,12 @@ def test_late_lines_fit_in(spark, sf0001, tmp_path):
         loads.update_current_classes(parts.where(F.col("load") == load).drop("load"), str(tmp_path))
     want = classes.current_record_classes(spark, sf0001)
     assert sorted(loads.current_classes(spark, str(tmp_path)).collect()) == sorted(want.collect())
+
+
+def test_baskets_are_stored_once(spark):
+    """Whatever the number of sets, nothing but the baskets is written while they are counted."""
+    df = spark.createDataFrame([(i, f"item {j}") for i in range(20) for j in range(6) if i % 6 != j], "basket long, item string")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert frequent_sets(df, 20, Fraction(1, 10)).where(F.size("items") == 5).count() == 6
+    assert len(set(folder.iterdir()) - before) == 1
