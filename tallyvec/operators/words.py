@@ -127,9 +127,20 @@ def corpus_stats(docs: DataFrame, counts: DataFrame) -> DataFrame:
                     F.floor("avg_len").cast("long").alias("avg_len_floor")))
 
 
+def count_doc_terms(docs: DataFrame) -> DataFrame:
+    """One row: n_doc_terms, the number of distinct (doc_id, word) pairs.
+
+    The distinct words of a document are counted where it is read. Only documents that share their id
+    with another one are split into rows, as they may have words in common.
+    """
+    sizes = (docs.select("doc_id", F.size(F.array_distinct(words_of("text"))).alias("n"))
+             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")))
+    shared = sizes.where("rows > 1").select(F.col("doc_id").alias("_id"))
+    several = words(docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")).distinct()
+    parts = sizes.where("rows = 1").select("n").unionByName(several.agg(F.count(F.lit(1)).alias("n")))
+    return parts.agg(F.sum("n").alias("n_doc_terms"))
+
+
 def corpus_term_stats(docs: DataFrame) -> DataFrame:
-    """corpus_stats plus n_doc_terms, all from one per-document term count."""
-    terms = doc_term_counts(docs)
-    counts = terms.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
-    n_terms = terms.agg(F.count(F.lit(1)).alias("n_doc_terms"))
-    return side_by_side(corpus_stats(docs, counts), n_terms)
+    """corpus_stats plus n_doc_terms."""
+    return side_by_side(corpus_stats(docs, word_count(docs)), count_doc_terms(docs))
