@@ -31,6 +31,33 @@ def sqdist(x: np.ndarray, y: np.ndarray, rows: int = 128) -> np.ndarray:
     return out
 
 
+def rough_sqdist(x: np.ndarray, y: np.ndarray, kind: type = np.float32) -> tuple[np.ndarray, float]:
+    """Squared distances by one matrix product, many times faster than ``sqdist``, and the most any of them is off.
+
+    Callers use them to rule pairs out and measure those that are left with ``measured``.
+    """
+    centre = y.mean(axis=0)
+    x0, y0 = x - centre, y - centre
+    xx, yy = (x0 * x0).sum(axis=1), (y0 * y0).sum(axis=1)
+    span = (np.sqrt(xx.max()) + np.sqrt(yy.max())) ** 2
+    if not 1e-25 < span < 1e30:  # products would leave the range of ``kind``
+        return sqdist(x, y), 0.0
+    left = np.column_stack([x0, xx, np.ones(len(x))]).astype(kind)
+    right = np.column_stack([-2 * y0, np.ones(len(y)), yy]).astype(kind)
+    return left @ right.T, float(2 * (x.shape[1] + 4) * np.finfo(kind).eps * span)
+
+
+def measured(x: np.ndarray, y: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, squared distance) of the wanted pairs, with the bits that ``sqdist`` gives."""
+    r, c = np.nonzero(wanted)
+    if len(r) > wanted.size // 32:
+        return r, c, sqdist(x, y)[r, c]
+    d2 = np.zeros(len(r))
+    for j in range(x.shape[1]):
+        d2 += (x[r, j] - y[c, j]) ** 2
+    return r, c, d2
+
+
 def matrix_of(arr: pa.Array, rows: np.ndarray | None = None) -> np.ndarray:
     """Dense (n, d) float64 matrix of a list<double> Arrow column of equal lengths."""
     if isinstance(arr, pa.ChunkedArray):

@@ -3,8 +3,8 @@
 The work is quadratic, so it is spread and never stored: the points of each
 group are hashed into B blocks of about ``BLOCK_BYTES`` of coordinates, every point
 is sent to the B block pairs it belongs to, and each block pair is one
-``applyInArrow`` group. Its NumPy kernel measures ``TILE`` by ``TILE`` points at a
-time and reduces them to a single row (farthest pair, distance sum, pair count)
+``applyInArrow`` group. Its NumPy kernel takes ``TILE`` by ``TILE`` points at a
+time, by a matrix product where that is close enough, and reduces them to a single row (farthest pair, distance sum, pair count)
 or to the few pairs that can decide a matching. Large blocks keep the copies of a
 point few, small tiles keep the distances of a task within a few megabytes.
 """
@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.kernels import matrix_of, sqdist, top_columns
+from ..functions.kernels import matrix_of, measured, rough_sqdist, top_columns
 
 BLOCK_BYTES = 8 << 20
 TILE = 1024
+#: Distances of a matrix product count as they are if they exceed its largest error this many times.
+SURE = 1e6
 
 
 def group_sizes(points: DataFrame, group_cols: list[str]) -> list:
@@ -78,35 +80,41 @@ def _sides(table: pa.Table):
     return (a, a, True) if bi == bj else (a, side(bj), False)
 
 
-def _tiles(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(ids, other ids, squared distances) of a block pair, tile by tile.
+def _tiles(table: pa.Table, kind: type) -> Iterator[tuple]:
+    """(ids, points, other ids, other points, squared distances, their largest error) of a block pair, tile by tile.
 
     Each unordered pair has one finite entry; the others of a tile are -inf.
     """
     (ia, xa), (ib, xb), same = _sides(table)
     for i in range(0, len(ia), TILE):
         for j in range(i if same else 0, len(ib), TILE):
-            d2 = sqdist(xa[i:i + TILE], xb[j:j + TILE])
+            x, y = xa[i:i + TILE], xb[j:j + TILE]
+            d2, off = rough_sqdist(x, y, kind)
             if same and i == j:
                 d2[np.tril_indices(len(d2))] = -np.inf
-            yield ia[i:i + TILE], ib[j:j + TILE], d2
+            yield ia[i:i + TILE], x, ib[j:j + TILE], y, d2, off
 
 
 def _pair_summary(table: pa.Table, group_cols: list[str]) -> dict:
     best, dist_sum, n_pairs = None, 0.0, 0
-    for ia, ib, d2 in _tiles(table):
+    for ia, x, ib, y, d2, off in _tiles(table, np.float64):
         top = d2.max()
-        if top < 0:
+        if top == -np.inf:
             continue
-        values = d2[d2 >= 0]
-        dist_sum += float(np.sqrt(values).sum())
-        n_pairs += len(values)
-        if best is None or top >= -best[0]:
-            ri, rj = np.nonzero(d2 == top)
-            lo, hi = np.minimum(ia[ri], ib[rj]), np.maximum(ia[ri], ib[rj])
+        least = top - off if best is None else max(top - off, -best[0])
+        if top + off >= least:
+            r, c, exact = measured(x, y, (d2 >= least - off) & (d2 > -np.inf))
+            at = exact == exact.max()
+            lo, hi = np.minimum(ia[r[at]], ib[c[at]]), np.maximum(ia[r[at]], ib[c[at]])
             pick = np.lexsort((hi, lo))[0]
-            found = (-float(top), int(lo[pick]), int(hi[pick]))
+            found = (-float(exact.max()), int(lo[pick]), int(hi[pick]))
             best = found if best is None else min(best, found)
+        if off and d2.min() < SURE * off:
+            r, c, exact = measured(x, y, (d2 < SURE * off) & (d2 > -np.inf))
+            d2[r, c] = exact
+        values = d2[d2 >= 0] if d2.min() < 0 else d2
+        dist_sum += float(np.sqrt(values).sum())
+        n_pairs += values.size
     d2, id_a, id_b = (-best[0], *best[1:]) if best else (None, None, None)
     return {c: table.column(c)[0].as_py() for c in group_cols} | {
         "d2": d2, "id_a": id_a, "id_b": id_b, "dist_sum": dist_sum, "n_pairs": n_pairs}
@@ -190,11 +198,16 @@ def far_pairs(points: DataFrame, group_cols: list[str], m: int, block_size: int
     def kernel(table: pa.Table) -> pa.Table:
         a, b, best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         bound = -np.inf  # pairs below it lose to those found so far
-        for ia, ib, d2 in _tiles(table):
-            if d2.max() < max(bound, 0.0):
+        for ia, x, ib, y, rough, off in _tiles(table, np.float32):
+            if rough.max() + off < max(bound, 0.0):
                 continue
-            d2[d2 < bound] = -np.inf
-            r, c = np.nonzero(top_columns(d2, m))
+            r, c, exact = measured(x, y, (rough >= bound - off) & (rough > -np.inf))
+            d2 = np.full(rough.shape, -np.inf)
+            d2[r, c] = np.where(exact >= bound, exact, -np.inf)
+            if len(r) > TILE:
+                r, c = np.nonzero(top_columns(d2, m))
+            else:
+                r, c = r[exact >= bound], c[exact >= bound]
             a = np.concatenate([a, np.minimum(ia[r], ib[c])])
             b = np.concatenate([b, np.maximum(ia[r], ib[c])])
             best = np.concatenate([best, d2[r, c]])
