@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.kernels import group_codes, matrix_of, sqdist
+from ..functions.kernels import group_codes, matrix_of, measured, rough_sqdist, sqdist
 from ..session import Materialized
 from .distances import collect_refs
 from .selection import sample_points
 
 PIVOTS = 16
-#: Coordinates of one side of a block pair.
-BLOCK_BYTES = 1 << 20
-#: Points measured at once against a block.
-BAND = 256
+#: Coordinates of one side of a block pair. Large blocks keep the copies of a point few.
+BLOCK_BYTES = 32 << 20
+#: Points compared at once with this many points of a block.
+BAND, WIDTH = 512, 2048
 #: Room for rounding when two rounded distances are added up and compared with a third.
 SLACK = 1 - 1e-9
 
@@ -45,7 +45,7 @@ def _picked(batch: pa.RecordBatch, rows: np.ndarray, columns: list[str], **more:
 
 
 def farthest_of(ids: np.ndarray, x: np.ndarray, other_ids: np.ndarray, y: np.ndarray, least: float) -> tuple:
-    """(-d2, smaller id, larger id, pairs measured) of the farthest pair of two blocks; nulls without a pair of at least ``least``.
+    """(-d2, smaller id, larger id, pairs compared) of the farthest pair of two blocks; nulls without a pair of at least ``least``.
 
     With the same ids on both sides, each pair is measured once.
     """
@@ -56,22 +56,29 @@ def farthest_of(ids: np.ndarray, x: np.ndarray, other_ids: np.ndarray, y: np.nda
     ids, x, away = ids[order], x[order], away[order]
     if same:
         other_ids, y = ids, x
-    best, measured = (-least, np.inf, np.inf), 0
+    best, compared = (-least, np.inf, np.inf), 0
     for a in range(0, len(x), BAND):
         if away[a] + radius < np.sqrt(-best[0]) * SLACK:
             break
-        first = a if same else 0
-        d2 = sqdist(x[a:a + BAND], y[first:])
-        if same:
-            d2[np.tril_indices(len(d2), 0, d2.shape[1])] = -1.0
-        measured += int((d2 >= 0).sum())
-        top = d2.max()
-        if top >= max(-best[0], 0.0):
-            i, j = np.nonzero(d2 == top)
-            low, high = np.minimum(ids[a + i], other_ids[first + j]), np.maximum(ids[a + i], other_ids[first + j])
-            pick = np.lexsort((high, low))[0]
-            best = min(best, (-float(top), int(low[pick]), int(high[pick])))
-    return (*best, measured) if best[1] < np.inf else (None, None, None, measured)
+        band = x[a:a + BAND]
+        for b in range(a if same else 0, len(y), WIDTH):
+            part = y[b:b + WIDTH]
+            rough, off = rough_sqdist(band, part)
+            compared += rough.size
+            if same and b == a:
+                rough[np.tril_indices(len(rough), 0, rough.shape[1])] = -np.inf
+                compared -= len(rough) * (len(rough) + 1) // 2
+            top = float(rough.max())
+            if top + off < -best[0] or top == -np.inf:
+                continue
+            i, j, d2 = measured(band, part, (rough >= max(top - off, -best[0]) - off) & (rough > -np.inf))
+            at = d2 == d2.max()
+            if d2[at][0] >= -best[0]:
+                i, j = ids[a + i[at]], other_ids[b + j[at]]
+                low, high = np.minimum(i, j), np.maximum(i, j)
+                pick = np.lexsort((high, low))[0]
+                best = min(best, (-float(d2.max()), int(low[pick]), int(high[pick])))
+    return (*best, compared) if best[1] < np.inf else (None, None, None, compared)
 
 
 def farthest_pairs(points: DataFrame, group_cols: list[str], pivots: int = PIVOTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
