@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.kernels import group_codes, matrix_of, sqdist
+from ..functions.kernels import group_codes, matrix_of, measured, rough_sqdist, sqdist
 from ..session import Materialized
 from .clusters import assign_to_centers
 from .counting import check_positive
@@ -23,7 +23,7 @@ from .selection import sample_points
 
 PIVOTS, BLOCK_ROWS, FIRST = 32, 4096, 64
 #: Points compared at once with all others never exceed this number for each group.
-MOST = 4096
+MOST = 16_384
 
 
 def _bounds(points: DataFrame, group_cols: list[str], m: int, block_rows: int) -> DataFrame:
@@ -47,7 +47,10 @@ def _bounds(points: DataFrame, group_cols: list[str], m: int, block_rows: int) -
 
 
 def _isolation(points: DataFrame, asked: dict, group_cols: list[str], m: int) -> list:
-    """(group..., asked, d2) rows: the exact squared distance of each asked point to its m-th nearest other point."""
+    """(group..., asked, d2) rows: the exact squared distance of each asked point to its m-th nearest other point.
+
+    ``asked`` has the ids, coordinates and bounds of each group's points; only neighbours within the bound are measured.
+    """
 
     def nearest(batches):
         for batch in batches:
@@ -59,13 +62,19 @@ def _isolation(points: DataFrame, asked: dict, group_cols: list[str], m: int) ->
                 if key not in asked:
                     continue
                 rows = np.flatnonzero(codes == code)
-                asked_ids, x = asked[key]
-                d2 = sqdist(x, matrix_of(batch.column("v"), rows))
-                d2[asked_ids[:, None] == ids[rows]] = np.inf
-                k = min(m, d2.shape[1])
-                best = np.partition(d2, k - 1, axis=1)[:, :k].ravel()
-                taken = batch.select(group_cols).take(pa.array(np.full(len(best), rows[0])))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(np.repeat(asked_ids, k)), pa.array(best)], names=[*group_cols, "asked", "d2"])
+                y = matrix_of(batch.column("v"), rows)
+                for a in range(0, len(asked[key][0]), 512):
+                    asked_ids, x, bounds = (part[a:a + 512] for part in asked[key])
+                    rough, off = rough_sqdist(x, y)
+                    i, j, d2 = measured(x, y, rough <= (bounds + off)[:, None])
+                    other = asked_ids[i] != ids[rows[j]]
+                    i, d2 = i[other], d2[other]
+                    order = np.lexsort((d2, i))
+                    i, d2 = i[order], d2[order]
+                    nearest = np.arange(len(i)) - np.searchsorted(i, i) < m
+                    taken = batch.select(group_cols).take(pa.array(np.full(nearest.sum(), rows[0])))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(asked_ids[i[nearest]]), pa.array(d2[nearest])],
+                                                     names=[*group_cols, "asked", "d2"])
 
     schema = T.StructType([*(points.schema[c] for c in group_cols), *T.StructType.fromDDL("asked long, d2 double").fields])
     by = Window.partitionBy(*group_cols, "asked").orderBy("d2")
@@ -105,9 +114,9 @@ def most_isolated(points: DataFrame, group_cols: list[str], m: int, k: int, bloc
                     if r["place"] > size:
                         upcoming[key] = (-r["bound"], r["id"])
                     else:
-                        asked.setdefault(key, []).append((r["id"], r["v"]))
+                        asked.setdefault(key, []).append((r["id"], r["v"], r["bound"]))
                         last[key] = (r["bound"], r["id"])
-                refs = {key: (np.array([i for i, _ in rows]), np.array([v for _, v in rows])) for key, rows in asked.items()}
+                refs = {key: tuple(map(np.array, zip(*rows))) for key, rows in asked.items()}
                 for r in _isolation(points, refs, group_cols, m):
                     known.setdefault(tuple(r[c] for c in group_cols), []).append((-r["d2"], r["asked"]))
                 for key in list(open_groups):
