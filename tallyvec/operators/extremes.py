@@ -25,7 +25,7 @@ PIVOTS = 16
 #: Coordinates of one side of a block pair. Large blocks keep the copies of a point few.
 BLOCK_BYTES = 32 << 20
 #: Points compared at once with this many points of a block.
-BAND, WIDTH = 512, 2048
+BAND, WIDTH = 512, 512
 #: Room for rounding when two rounded distances are added up and compared with a third.
 SLACK = 1 - 1e-9
 

@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from ..functions.kernels import matrix_of, measured, rough_sqdist, top_columns
 
 BLOCK_BYTES = 8 << 20
-TILE = 1024
+TILE = 512
+MOST_PARTITIONS = 5_000
 #: Distances of a matrix product count as they are if they exceed its largest error this many times.
 SURE = 1e6
 
@@ -53,6 +54,7 @@ def _blocked(points: DataFrame, group_cols: list[str], block_size: int | None, s
             + (block_count(r["n"], block_size or max(1, BLOCK_BYTES // (8 * max(1, r["dim"]))), spread),)
             for r in sizes]
     n_blocks = spark.createDataFrame(rows, schema)
+    n_pairs = sum(r[-1] * (r[-1] + 1) // 2 for r in rows)
     blk = F.pmod(F.xxhash64(F.col("id")), F.col("_nb")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
     return (points.join(F.broadcast(n_blocks), group_cols)
@@ -60,7 +62,9 @@ def _blocked(points: DataFrame, group_cols: list[str], block_size: int | None, s
             .select(*group_cols, "id", "v", "_blk", other.alias("_other"))
             .withColumn("_bi", F.least("_blk", "_other"))
             .withColumn("_bj", F.greatest("_blk", "_other"))
-            .drop("_other"))
+            .drop("_other")
+            # a block pair is little data but much work: a fixed number of partitions keeps Spark from merging them by size
+            .repartition(min(max(1, n_pairs), MOST_PARTITIONS), *group_cols, "_bi", "_bj"))
 
 
 def _sides(table: pa.Table):

@@ -6,9 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyvec.functions.kernels import sqdist
-from tallyvec.operators.pairs import deciding_pairs, pair_stats
+from tallyvec.operators.pairs import _blocked, deciding_pairs, group_sizes, pair_stats
 from tallyvec.operators.selection import matching
 
 
@@ -38,3 +39,9 @@ def test_blocks_of_several_tiles(spark):
         want += map(int, np.unravel_index(d2.argmax(), d2.shape))
         d2[want[-2:]] = d2[:, want[-2:]] = -1
     assert matching(df, ["dataset"], 6) == {("s",): want}
+
+
+def test_block_pairs_are_spread_over_tasks(spark):
+    df = spark.range(3_000).selectExpr("'s' as dataset", "id", "array(double(id)) as v")
+    parts = _blocked(df, ["dataset"], 300, group_sizes(df, ["dataset"])).select("_bi", "_bj", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(parts) == 55 and len({r.task for r in parts}) > 25
