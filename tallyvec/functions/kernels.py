@@ -31,20 +31,29 @@ def sqdist(x: np.ndarray, y: np.ndarray, rows: int = 128) -> np.ndarray:
     return out
 
 
-def rough_sqdist(x: np.ndarray, y: np.ndarray, kind: type = np.float32) -> tuple[np.ndarray, float]:
-    """Squared distances by one matrix product, many times faster than ``sqdist``, and the most any of them is off.
+def product_sides(x: np.ndarray, y: np.ndarray, kind: type = np.float32) -> tuple:
+    """(left, right, error): the rows of ``left @ right.T`` are squared distances of x to y, each off by at most ``error``.
 
-    Callers use them to rule pairs out and measure those that are left with ``measured``.
+    Both are None where products would leave the range of ``kind``.
     """
     centre = y.mean(axis=0)
     x0, y0 = x - centre, y - centre
     xx, yy = (x0 * x0).sum(axis=1), (y0 * y0).sum(axis=1)
     span = (np.sqrt(xx.max()) + np.sqrt(yy.max())) ** 2
-    if not 1e-25 < span < 1e30:  # products would leave the range of ``kind``
-        return sqdist(x, y), 0.0
+    if not 1e-25 < span < 1e30:
+        return None, None, 0.0
     left = np.column_stack([x0, xx, np.ones(len(x))]).astype(kind)
     right = np.column_stack([-2 * y0, np.ones(len(y)), yy]).astype(kind)
-    return left @ right.T, float(2 * (x.shape[1] + 4) * np.finfo(kind).eps * span)
+    return left, right, float(2 * (x.shape[1] + 4) * np.finfo(kind).eps * span)
+
+
+def rough_sqdist(x: np.ndarray, y: np.ndarray, kind: type = np.float32) -> tuple[np.ndarray, float]:
+    """Squared distances by one matrix product, many times faster than ``sqdist``, and the most any of them is off.
+
+    Callers use them to rule pairs out and measure those that are left with ``measured``.
+    """
+    left, right, off = product_sides(x, y, kind)
+    return (sqdist(x, y), off) if left is None else (left @ right.T, off)
 
 
 def measured(x: np.ndarray, y: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -186,6 +186,36 @@ def deciding_pairs(d2: np.ndarray, a: np.ndarray, b: np.ndarray, m: int) -> list
     return kept
 
 
+class FarPairs:
+    """The pairs (a, b, d2), a < b, of the tiles seen so far that ``deciding_pairs`` keeps. Pairs below ``bound`` are hopeless.
+
+    Ids must ascend on both sides of a tile.
+    """
+
+    def __init__(self, m: int, bound: float = -np.inf):
+        self.m, self.bound = m, np.float64(bound)
+        self.a, self.b, self.d2 = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def add(self, ia: np.ndarray, x: np.ndarray, ib: np.ndarray, y: np.ndarray, rough: np.ndarray, off: float) -> None:
+        """Takes in a tile: ids and points of both sides, their squared distances and the most these are off."""
+        if rough.max() + off < max(self.bound, 0.0):
+            return
+        r, c, exact = measured(x, y, (rough >= self.bound - off) & (rough > -np.inf))
+        d2 = np.full(rough.shape, -np.inf)
+        d2[r, c] = np.where(exact >= self.bound, exact, -np.inf)
+        if len(r) > TILE:
+            r, c = np.nonzero(top_columns(d2, self.m))
+        else:
+            r, c = r[exact >= self.bound], c[exact >= self.bound]
+        a = np.concatenate([self.a, np.minimum(ia[r], ib[c])])
+        b = np.concatenate([self.b, np.maximum(ia[r], ib[c])])
+        best = np.concatenate([self.d2, d2[r, c]])
+        kept = deciding_pairs(best, a, b, self.m)
+        self.a, self.b, self.d2 = a[kept], b[kept], best[kept]
+        if _disjoint(self.a, self.b) >= self.m:
+            self.bound = self.d2[-1]
+
+
 def far_pairs(points: DataFrame, group_cols: list[str], m: int, block_size: int | None = None,
               sizes=None) -> DataFrame:
     """Pairs (group..., a, b, d2), a < b, that hold the farthest free pair of each group
@@ -200,28 +230,12 @@ def far_pairs(points: DataFrame, group_cols: list[str], m: int, block_size: int
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
     def kernel(table: pa.Table) -> pa.Table:
-        a, b, best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        bound = -np.inf  # pairs below it lose to those found so far
-        for ia, x, ib, y, rough, off in _tiles(table, np.float32):
-            if rough.max() + off < max(bound, 0.0):
-                continue
-            r, c, exact = measured(x, y, (rough >= bound - off) & (rough > -np.inf))
-            d2 = np.full(rough.shape, -np.inf)
-            d2[r, c] = np.where(exact >= bound, exact, -np.inf)
-            if len(r) > TILE:
-                r, c = np.nonzero(top_columns(d2, m))
-            else:
-                r, c = r[exact >= bound], c[exact >= bound]
-            a = np.concatenate([a, np.minimum(ia[r], ib[c])])
-            b = np.concatenate([b, np.maximum(ia[r], ib[c])])
-            best = np.concatenate([best, d2[r, c]])
-            kept = deciding_pairs(best, a, b, m)
-            a, b, best = a[kept], b[kept], best[kept]
-            if _disjoint(a, b) >= m:
-                bound = best[-1]
-        cols = {c: pa.array([table.column(c)[0].as_py()] * len(a), type=arrow_schema.field(c).type)
+        found = FarPairs(m)
+        for tile in _tiles(table, np.float32):
+            found.add(*tile)
+        cols = {c: pa.array([table.column(c)[0].as_py()] * len(found.a), type=arrow_schema.field(c).type)
                 for c in group_cols}
-        return pa.table(cols | {"a": a, "b": b, "d2": best}, schema=arrow_schema)
+        return pa.table(cols | {"a": found.a, "b": found.b, "d2": found.d2}, schema=arrow_schema)
 
     blocks = _blocked(points, group_cols, block_size, sizes)
     return blocks.groupBy(*group_cols, "_bi", "_bj").applyInArrow(kernel, schema)

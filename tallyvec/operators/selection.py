@@ -8,6 +8,7 @@ the smallest id, and no id is ever picked twice.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,13 @@ from pyspark.sql import types as T
 from ..functions.columns import DEFAULT_SEED, seeded_hash, squared_distance
 from ..session import Materialized
 from .counting import check_positive
+from .distances import collect_refs
+from .far_apart import SAMPLE, far_apart
 from .pairs import far_pairs, group_sizes
 
+#: Up to this many points in a group, comparing all pairs takes less time than finding out which to leave out.
+FEW = 10_000
+
 
 def _selection_df(spark, points: DataFrame, group_cols: list[str], picks: dict,
                   id_name: str = "point_id") -> DataFrame:
@@ -127,9 +133,10 @@ def matching(points: DataFrame, group_cols: list[str], k: int,
     smaller id, then larger id), smaller id first; odd k adds the smallest
     unchosen id; a group of at most k points is returned whole by id.
 
-    One blocked pass keeps the pairs that can still be farthest after at most
+    One pass over pairs of blocks keeps the pairs that can still be farthest after at most
     k - 2 points are taken, about 2 k^2 per pair of blocks. No more are taken before
-    the last pair is chosen, so the rounds scan only these.
+    the last pair is chosen, so the rounds scan only these. In large groups, pairs
+    that cannot be among them are left out unmeasured, unless ``block_size`` is given.
     ``sizes`` (of ``group_sizes``) saves counting the points.
     """
     k = check_positive("k", k)
@@ -159,11 +166,14 @@ def matching(points: DataFrame, group_cols: list[str], k: int,
         if big and k >= 2:
             big_pts = _only_groups(pts, group_cols, big)
             big_sizes = [r for r in sizes if tuple(r[c] for c in group_cols) in set(big)]
-            cands = Materialized(far_pairs(big_pts, group_cols, k - 1, block_size, big_sizes))
-            try:
-                _greedy_pairs(spark, pts, cands.df, group_cols, picks, big, k // 2)
-            finally:
-                cands.release()
+            with ExitStack() as stack:
+                if block_size or max(r["n"] for r in big_sizes) <= FEW:
+                    cands = far_pairs(big_pts, group_cols, k - 1, block_size, big_sizes)
+                else:
+                    sample = collect_refs(sample_points(big_pts, group_cols, SAMPLE), group_cols)
+                    cands = stack.enter_context(far_apart(big_pts, group_cols, k - 1, sample))[0].where("a is not null")
+                cands = stack.enter_context(Materialized(cands))
+                _greedy_pairs(spark, pts, cands, group_cols, picks, big, k // 2)
         if big and k % 2 == 1:
             taken = _taken_df(spark, pts, group_cols, {key: picks[key] for key in big})
             rest = _only_groups(pts, group_cols, big)
