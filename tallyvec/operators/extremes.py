@@ -1,202 +1,35 @@
-"""The farthest pair of every group, without measuring pairs that cannot be the farthest.
-
-A few pivots are chosen in each group, half of them at random and half far away from
-those. Each point belongs to its closest pivot's cell. The largest distance between a pivot and
-a point is a first answer. A point can only be in a farther pair with the points of a cell if
-its distance to that cell's pivot, plus the cell's radius, reaches this answer. Points that
-fail for every cell, usually nearly all, drop out before anything is shuffled. The others are
-compared in blocks, where a better answer rules out further points.
-"""
+"""The farthest pair of every group, without measuring pairs that cannot be the farthest."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.kernels import group_codes, matrix_of, measured, rough_sqdist, sqdist
 from ..session import Materialized
 from .distances import collect_refs
+from .far_apart import BLOCK_BYTES, CELLS, SAMPLE, far_apart
 from .selection import sample_points
 
-PIVOTS = 16
-#: Coordinates of one side of a block pair. Large blocks keep the copies of a point few.
-BLOCK_BYTES = 32 << 20
-#: Points compared at once with this many points of a block.
-BAND, WIDTH = 512, 512
-#: Room for rounding when two rounded distances are added up and compared with a third.
-SLACK = 1 - 1e-9
-
-
-def _groups(batch: pa.RecordBatch, group_cols: list[str]):
-    """(key, row numbers, matrix) of each group in the batch."""
-    if batch.num_rows:
-        codes, keys = group_codes(batch, group_cols)
-        for code, key in enumerate(keys):
-            rows = np.flatnonzero(codes == code)
-            yield key, rows, matrix_of(batch.column("v"), rows)
-
-
-def _picked(batch: pa.RecordBatch, rows: np.ndarray, columns: list[str], **more: np.ndarray) -> pa.RecordBatch:
-    taken = batch.select(columns).take(pa.array(rows))
-    return pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, more.values())], names=[*columns, *more])
-
 
-def farthest_of(ids: np.ndarray, x: np.ndarray, other_ids: np.ndarray, y: np.ndarray, least: float) -> tuple:
-    """(-d2, smaller id, larger id, pairs compared) of the farthest pair of two blocks; nulls without a pair of at least ``least``.
-
-    With the same ids on both sides, each pair is measured once.
-    """
-    same = ids is other_ids
-    centre = y.mean(axis=0)
-    away, radius = np.sqrt(((x - centre) ** 2).sum(axis=1)), np.sqrt(((y - centre) ** 2).sum(axis=1)).max()
-    order = np.argsort(-away, kind="stable")
-    ids, x, away = ids[order], x[order], away[order]
-    if same:
-        other_ids, y = ids, x
-    best, compared = (-least, np.inf, np.inf), 0
-    for a in range(0, len(x), BAND):
-        if away[a] + radius < np.sqrt(-best[0]) * SLACK:
-            break
-        band = x[a:a + BAND]
-        for b in range(a if same else 0, len(y), WIDTH):
-            part = y[b:b + WIDTH]
-            rough, off = rough_sqdist(band, part)
-            compared += rough.size
-            if same and b == a:
-                rough[np.tril_indices(len(rough), 0, rough.shape[1])] = -np.inf
-                compared -= len(rough) * (len(rough) + 1) // 2
-            top = float(rough.max())
-            if top + off < -best[0] or top == -np.inf:
-                continue
-            i, j, d2 = measured(band, part, (rough >= max(top - off, -best[0]) - off) & (rough > -np.inf))
-            at = d2 == d2.max()
-            if d2[at][0] >= -best[0]:
-                i, j = ids[a + i[at]], other_ids[b + j[at]]
-                low, high = np.minimum(i, j), np.maximum(i, j)
-                pick = np.lexsort((high, low))[0]
-                best = min(best, (-float(d2.max()), int(low[pick]), int(high[pick])))
-    return (*best, compared) if best[1] < np.inf else (None, None, None, compared)
-
-
-def farthest_pairs(points: DataFrame, group_cols: list[str], pivots: int = PIVOTS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def farthest_pairs(points: DataFrame, group_cols: list[str], pivots: int = CELLS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per group: n, d2, id_a < id_b, n_pairs, pairs_measured.
 
     d2 is the largest squared distance and (id_a, id_b) its pair, ties to the smallest id_a, then
-    id_b; a single point has d2 = 0 and no pair. pairs_measured counts the distances computed, those to the pivots
-    included. ``points`` has the group columns, a unique integer ``id`` and ``v`` (array<double>). Groups should be
-    few, like datasets, as their pivots are sent to all tasks; each may have any number of points.
+    id_b; a single point has d2 = 0 and no pair. pairs_measured counts the pairs whose distance was
+    computed. ``points`` has the group columns, a unique integer ``id`` and ``v`` (array<double>). Each group is
+    divided around ``pivots`` centres, which are sent to all tasks, so groups should be few, like datasets; each may have any number of points.
     """
-    spark = points.sparkSession
-    keys = [points.schema[c] for c in group_cols]
-    row = [*keys, points.schema["id"], points.schema["v"]]
-
-    def schema(start: list, fields: str) -> T.StructType:
-        return T.StructType([*start, *T.StructType.fromDDL(fields).fields])
-
     with Materialized(points.select(*group_cols, "id", "v")) as points:
-        refs = collect_refs(sample_points(points, group_cols, pivots), group_cols)
-        first = {key: x for key, (_, x) in refs.items()}
-
-        def lonely(batches):
-            for batch in batches:
-                for key, rows, x in _groups(batch, group_cols):
-                    near = sqdist(x, first[key]).min(axis=1)
-                    top = np.argsort(-near, kind="stable")[:pivots]
-                    yield _picked(batch, rows[top], [*group_cols, "id", "v"], near=near[top])
-
-        by = Window.partitionBy(*group_cols).orderBy(F.col("near").desc(), "id")
-        outer = (points.mapInArrow(lonely, schema(row, "near double")).withColumn("place", F.row_number().over(by))
-                 .where(F.col("place") <= pivots))
-        centres = dict(first)
-        for key, (ids, x) in collect_refs(outer, group_cols).items():
-            centres[key] = np.concatenate([first[key], x[~np.isin(ids, refs[key][0])]])
-
-        def cells(batches):
-            for batch in batches:
-                for key, rows, x in _groups(batch, group_cols):
-                    d2 = sqdist(x, centres[key])
-                    cell, near = d2.argmin(axis=1), d2.min(axis=1)
-                    radius = np.zeros(len(centres[key]))
-                    np.maximum.at(radius, cell, near)
-                    n = np.bincount(cell, minlength=len(radius))
-                    there = np.flatnonzero(n)
-                    yield _picked(batch, np.full(len(there), rows[0]), group_cols, cell=there, n=n[there], radius=radius[there],
-                                  far=np.full(len(there), d2.max()))
-
-        found = (points.mapInArrow(cells, schema(keys, "cell long, n long, radius double, far double")).groupBy(*group_cols, "cell")
-                 .agg(F.sum("n").alias("n"), F.max("radius").alias("radius"), F.max("far").alias("far")).collect())
-        sizes: dict = {}
-        radii = {key: np.full(len(x), -np.inf) for key, x in centres.items()}
-        least: dict = {}
-        for r in found:
-            key = tuple(r[c] for c in group_cols)
-            sizes[key] = sizes.get(key, 0) + r["n"]
-            least[key] = max(least.get(key, 0.0), r["far"])
-            radii[key][r["cell"]] = np.sqrt(r["radius"])
-
-        def promising(batches):
-            for batch in batches:
-                for key, rows, x in _groups(batch, group_cols):
-                    d2 = sqdist(x, centres[key])
-                    point, other = np.nonzero(np.sqrt(d2) + radii[key] >= np.sqrt(least[key]) * SLACK)
-                    own = d2.argmin(axis=1)[point]
-                    yield _picked(batch, rows[point], [*group_cols, "id", "v"], low=np.minimum(own, other), high=np.maximum(own, other), right=own > other)
-
-        cell_pair = [*group_cols, "low", "high"]
-        # of points with equal coordinates only the one with the smallest id can win
-        left = (points.mapInArrow(promising, schema(row, "low long, high long, right boolean"))
-                .groupBy(*cell_pair, "right", "v").agg(F.min("id").alias("id")))
-        with Materialized(left) as left:
-            bytes_of = {name: F.sum(F.when(F.col("right") == side, F.size("v") * 8)) for name, side in (("lefts", False), ("rights", True))}
-            counts = left.groupBy(*cell_pair).agg(*(F.coalesce(F.ceil(b / block_bytes), F.lit(1)).alias(name) for name, b in bytes_of.items()))
-            same = F.col("low") == F.col("high")
-            own = F.pmod(F.xxhash64("id"), F.when(F.col("right"), F.col("rights")).otherwise(F.col("lefts")))
-            others = F.when(same | F.col("right"), F.col("lefts")).otherwise(F.col("rights"))
-            dealt = left.join(counts, cell_pair).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
-            dealt = (dealt.withColumn("a", F.when(same, F.least("own", "other")).when(F.col("right"), F.col("other")).otherwise(F.col("own")))
-                     .withColumn("b", F.when(same, F.greatest("own", "other")).when(F.col("right"), F.col("own")).otherwise(F.col("other")))
-                     .withColumn("right", F.when(same, (F.col("own") == F.col("b")) & (F.col("a") != F.col("b"))).otherwise(F.col("right"))))
-
-            def compare(table: pa.Table) -> pa.Table:
-                key = tuple(table.column(c)[0].as_py() for c in group_cols)
-                right, ids = table.column("right").to_numpy(), table.column("id").to_numpy()
-                sides = [(ids[rows], matrix_of(table.column("v"), rows)) for rows in (np.flatnonzero(~right), np.flatnonzero(right))]
-                if table.column("low")[0] == table.column("high")[0] and table.column("a")[0] == table.column("b")[0]:
-                    sides[1] = sides[0]
-                best = farthest_of(*sides[0], *sides[1], least[key]) if all(len(s[0]) for s in sides) else (None, None, None, 0)
-                one = table.select(group_cols).slice(0, 1)
-                for name, value, kind in zip(("down", "id_a", "id_b", "measured"), best, (pa.float64(), *[pa.int64()] * 3)):
-                    one = one.append_column(name, pa.array([value], kind))
-                return one
-
-            best = F.min(F.when(F.col("id_a").isNotNull(), F.struct("down", "id_a", "id_b"))).alias("best")
-            rows = (dealt.select(*cell_pair, "a", "b", "right", "id", "v").groupBy(*cell_pair, "a", "b")
-                    .applyInArrow(compare, schema(keys, "down double, id_a long, id_b long, measured long"))
-                    .groupBy(*group_cols).agg(best, F.sum("measured").alias("measured")).collect())
-        measured = {tuple(r[c] for c in group_cols): r for r in rows}
-        flat = [key for key, d2 in least.items() if d2 == 0 and sizes[key] > 1]
-        pairs = _two_smallest(points, group_cols, flat) if flat else {}
-
+        sample = collect_refs(sample_points(points, group_cols, SAMPLE), group_cols)
+        with far_apart(points, group_cols, 1, sample, pivots, block_bytes) as (pairs, sizes, compared):
+            best = F.min(F.when(F.col("a").isNotNull(), F.struct((-F.col("d2")).alias("down"), "a", "b"))).alias("best")
+            rows = pairs.groupBy(*group_cols).agg(best, F.sum("measured").alias("measured")).collect()
+    found = {tuple(r[c] for c in group_cols): r for r in rows}
     out = []
     for key, n in sizes.items():
-        r = measured.get(key)
-        pair = pairs.get(key) or (tuple(r["best"][1:]) if r and r["best"] else (None, None))
-        d2 = -r["best"]["down"] if r and r["best"] else 0.0
-        all_pairs = n * (n - 1) // 2
-        out.append((*key, n, d2, *pair, all_pairs, min(all_pairs, n * len(centres[key]) + (r["measured"] if r else 0))))
-    return spark.createDataFrame(out, schema(keys, "n long, d2 double, id_a long, id_b long, n_pairs long, pairs_measured long"))
-
-
-def _two_smallest(points: DataFrame, group_cols: list[str], keys: list[tuple]) -> dict:
-    """The two smallest ids of groups whose points are all equal."""
-    by = Window.partitionBy(*group_cols).orderBy("id")
-    wanted = points.sparkSession.createDataFrame(keys, T.StructType([points.schema[c] for c in group_cols]))
-    rows = (points.join(F.broadcast(wanted), group_cols).select(*group_cols, "id", F.row_number().over(by).alias("place"))
-            .where("place <= 2").orderBy("place").collect())
-    out: dict = {}
-    for r in rows:
-        out[tuple(r[c] for c in group_cols)] = (*out.get(tuple(r[c] for c in group_cols), ()), r["id"])
-    return out
+        r, all_pairs = found.get(key), n * (n - 1) // 2
+        down, *pair = r["best"] if r and r["best"] else (0.0, None, None)
+        out.append((*key, n, abs(down), *pair, all_pairs, min(all_pairs, compared[key] + (r["measured"] if r else 0))))
+    fields = T.StructType.fromDDL("n long, d2 double, id_a long, id_b long, n_pairs long, pairs_measured long").fields
+    return points.sparkSession.createDataFrame(out, T.StructType([*(points.schema[c] for c in group_cols), *fields]))
