@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyvec.operators.extremes import farthest_pairs
+from tallyvec.session import Materialized
 
 
 def brute(groups: dict) -> dict:
@@ -47,3 +49,11 @@ def test_equals_all_pairs(spark, pivots, block_bytes):
     if pivots == 16:
         assert got["blobs"].pairs_measured < got["blobs"].n_pairs / 5
     assert farthest_pairs(df.limit(0), ["dataset"]).count() == 0
+
+
+def test_cached_points_stay_cached(spark):
+    points = spark.range(40).select(F.lit("line").alias("dataset"), "id", F.array(F.col("id").cast("double")).alias("v"))
+    with Materialized(points) as held:
+        assert farthest_pairs(held, ["dataset"]).first().d2 == 39.0 ** 2
+        assert held.storageLevel.useMemory
+    assert not points.storageLevel.useMemory
